@@ -66,15 +66,23 @@ single_faces AS (
     SELECT mesh_id, face_id, min(node_a) AS node_a, min(node_b) AS node_b, min(node_c) AS node_c
     FROM face_rows GROUP BY mesh_id, face_id HAVING count(*) = 1
 ),
+face_vertex_rows AS (
+    SELECT mesh_id, face_id, node_a, node_b, node_c,
+           unnest([node_a, node_b, node_c]) AS node_id, unnest([1, 2, 3]) AS k
+    FROM single_faces
+),
+face_vertex_points AS (
+    SELECT f.*, v.lon, v.lat FROM face_vertex_rows f JOIN valid_nodes v USING (mesh_id, node_id)
+),
 loaded_faces AS (
-    SELECT f.mesh_id, f.face_id, f.node_a, f.node_b, f.node_c,
-           a.lon AS ax, a.lat AS ay, b.lon AS bx, b.lat AS by_, c.lon AS cx, c.lat AS cy,
-           least(a.lon, b.lon, c.lon) AS xmin, least(a.lat, b.lat, c.lat) AS ymin,
-           greatest(a.lon, b.lon, c.lon) AS xmax, greatest(a.lat, b.lat, c.lat) AS ymax
-    FROM single_faces f
-    JOIN valid_nodes a ON a.mesh_id = f.mesh_id AND a.node_id = f.node_a
-    JOIN valid_nodes b ON b.mesh_id = f.mesh_id AND b.node_id = f.node_b
-    JOIN valid_nodes c ON c.mesh_id = f.mesh_id AND c.node_id = f.node_c
+    SELECT mesh_id, face_id, node_a, node_b, node_c,
+           max(lon) FILTER (WHERE k = 1) AS ax, max(lat) FILTER (WHERE k = 1) AS ay,
+           max(lon) FILTER (WHERE k = 2) AS bx, max(lat) FILTER (WHERE k = 2) AS by_,
+           max(lon) FILTER (WHERE k = 3) AS cx, max(lat) FILTER (WHERE k = 3) AS cy,
+           min(lon) AS xmin, min(lat) AS ymin, max(lon) AS xmax, max(lat) AS ymax
+    FROM face_vertex_points
+    GROUP BY mesh_id, face_id, node_a, node_b, node_c
+    HAVING count(*) = 3
 )"""
 
 # DuckDB SQL for the current hindcast values (greatest ingested_at, then
