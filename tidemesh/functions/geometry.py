@@ -267,4 +267,6 @@ def distance_window(lon: Column, lat: Column, radius_km: Column) -> tuple[Column
     wide = polar | (dlon_core * margin + lon > 180) | (lon - dlon_core * margin < -180)
     xmin = F.when(wide, F.lit(-180.0)).otherwise(lon - dlon_core * margin - F.lit(1e-9))
     xmax = F.when(wide, F.lit(180.0)).otherwise(lon + dlon_core * margin + F.lit(1e-9))
-    return xmin, lat - dlat, xmax, lat + dlat
+    ymin = F.greatest(lat - dlat, F.lit(-90.0))
+    ymax = F.least(lat + dlat, F.lit(90.0))
+    return xmin, ymin, xmax, ymax

@@ -168,8 +168,8 @@ def mesh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quality line per mesh: staged and loaded counts, boundary, pieces, orphans."""
     staged = staged_nodes(spark, data_dir)
     raw_faces = read_table(spark, data_dir, "mesh_faces")
-    valid = node_ops.valid_nodes(staged).persist()
-    faces = face_ops.loaded_faces(raw_faces, valid).persist()
+    valid = node_ops.valid_nodes(staged)
+    faces = face_ops.loaded_faces(raw_faces, valid)
     edges = face_ops.edge_counts(faces)
     comps = mesh_components_of(valid, faces)
     used = face_ops.node_face_incidence(faces).select("mesh_id", "node_id")
