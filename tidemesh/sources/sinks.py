@@ -69,3 +69,28 @@ def file_bytes(spark: SparkSession, path: str) -> DataFrame:
         F.max("file_size").alias("size"), F.count("*").alias("rows")
     )
     return per_file.agg(F.sum("size").alias("n_bytes"), F.sum("rows").alias("n_rows"))
+
+
+def write_time_clustered(
+    df: DataFrame, path: str, only_written_partitions: bool = False, time_col: str = "time_utc"
+) -> None:
+    """Write ``df`` in folders by its ``year`` column, rows sorted by time.
+
+    Range partitioning on time gives each task a contiguous span, so each
+    year folder gets few files whose time ranges barely overlap, and the
+    timestamps are stored as microsecond instants, whose min/max statistics
+    Parquet readers use to skip row groups.
+    """
+    refuse_self_overwrite(df, path)
+    spark = df.sparkSession
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        clustered = df.repartitionByRange(time_col).sortWithinPartitions(time_col)
+        writer = clustered.write.mode("overwrite").partitionBy("year")
+        if only_written_partitions:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path)
+    finally:
+        spark.conf.set(key, before)
