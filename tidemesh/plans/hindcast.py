@@ -52,43 +52,44 @@ def unknown_node_rows(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return rows.join(node_ops.known_node_keys(nodes), ["mesh_id", "node_id"], "left_anti")
 
 
-def merge_deliveries(spark: SparkSession, new_rows: DataFrame, table_dir: str) -> None:
+def merge_deliveries(
+    spark: SparkSession, new_rows: DataFrame, table_dir: str, staging_dir: str | None = None
+) -> None:
     """Merge delivered rows into the current-value table at ``table_dir``.
 
     The table is partitioned by UTC year.  Only the years the delivery
     touches are read, merged (latest delivery wins per key) and replaced;
     the merged years are first written to a staging folder so the replace
     never reads the folder it overwrites.  Merging the same or older rows
-    again leaves the table unchanged.
+    again leaves the table unchanged.  A ``staging_dir`` that already holds
+    a finished merge (a replayed batch) is reused instead of recomputed, so
+    a stop between the two writes loses nothing.
     """
+    if staging_dir is not None and sinks.path_exists(spark, staging_dir + "/_SUCCESS"):
+        staged = spark.read.schema(TABLE_SCHEMA).parquet(staging_dir)
+        sinks.write_time_clustered(staged, table_dir, only_written_partitions=True)
+        return
     new_rows = new_rows.select(*hc.COLUMNS).withColumn("year", utc_year(F.col("time_utc")))
     # At most one value per calendar year of the hourly axis.
     years = sorted(r[0] for r in new_rows.select("year").distinct().collect())
     if not years:
         return
     combined = new_rows
-    if _table_exists(spark, table_dir):
-        existing = spark.read.schema(_TABLE_SCHEMA).parquet(table_dir).where(F.col("year").isin(years))
+    if sinks.path_exists(spark, table_dir):
+        existing = spark.read.schema(TABLE_SCHEMA).parquet(table_dir).where(F.col("year").isin(years))
         combined = existing.select(*hc.COLUMNS, "year").unionByName(new_rows)
     merged = hc.current_values(combined).withColumn("year", utc_year(F.col("time_utc")))
-    staging = new_folder(spark, "hindcast_merge_staging")
+    staging = staging_dir or new_folder(spark, "hindcast_merge_staging")
     sinks.write_time_clustered(merged, staging)
-    staged = spark.read.schema(_TABLE_SCHEMA).parquet(staging)
+    staged = spark.read.schema(TABLE_SCHEMA).parquet(staging)
     sinks.write_time_clustered(staged, table_dir, only_written_partitions=True)
 
 
-_TABLE_SCHEMA = T.StructType(
+TABLE_SCHEMA = T.StructType(
     list(SCHEMAS["hindcast_values"].fields) + [T.StructField("year", T.IntegerType())]
 )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def hindcast_upsert(
     spark: SparkSession, data_dir: str, table_dir: str | None = None, report_dir: str | None = None
 ) -> DataFrame:
@@ -102,7 +103,7 @@ def hindcast_upsert(
     sinks.replace_table(unknown_node_rows(rows, staged_nodes(spark, data_dir)), report_dir)
     table_dir = table_dir or new_folder(spark, "hindcast_current")
     merge_deliveries(spark, rows, table_dir)
-    return spark.read.schema(_TABLE_SCHEMA).parquet(table_dir).select(*hc.COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_dir).select(*hc.COLUMNS)
 
 
 HINDCAST_UPSERT_SQL = f"""
@@ -306,7 +307,7 @@ def cluster_hindcast_by_time(
     )
     out_dir = out_dir or new_folder(spark, "hindcast_by_year")
     sinks.write_time_clustered(current, out_dir)
-    return spark.read.schema(_TABLE_SCHEMA).parquet(out_dir).select(*hc.COLUMNS, "year")
+    return spark.read.schema(TABLE_SCHEMA).parquet(out_dir).select(*hc.COLUMNS, "year")
 
 
 CLUSTER_HINDCAST_BY_TIME_SQL = f"""
