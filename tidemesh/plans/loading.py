@@ -26,7 +26,7 @@ from tidemesh.plans.common import (
 from tidemesh.session import new_folder
 from tidemesh.sources import chunks as chunk_ops
 from tidemesh.sources import sinks
-from tidemesh.sources.tables import LOADED_FACES, LOADED_NODES, TIME_AXIS, read_table
+from tidemesh.sources.tables import LOADED_FACES, LOADED_NODES, SCHEMAS, TIME_AXIS, read_table
 from tidemesh.sources.timeaxis import require_time_variable, time_axis
 
 # --------------------------------------------------------------------------
@@ -45,8 +45,8 @@ def convert_node_arrays(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_folder(spark, "staged_nodes")
     rows = chunk_ops.nodes_from_chunks(read_table(spark, data_dir, "coord_chunks"))
     sinks.replace_table(rows, out_dir, partition_by=["mesh_id"], only_written_partitions=True)
-    return spark.read.parquet(out_dir).select(
-        F.col("mesh_id").cast("long"), "node_id", "lon", "lat"
+    return spark.read.schema(SCHEMAS["mesh_nodes"]).parquet(out_dir).select(
+        "mesh_id", "node_id", "lon", "lat"
     )
 
 
@@ -87,8 +87,8 @@ def convert_face_arrays(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_folder(spark, "staged_faces")
     rows = chunk_ops.triangles_from_chunks(read_table(spark, data_dir, "face_chunks"))
     sinks.replace_table(rows, out_dir, partition_by=["mesh_id"], only_written_partitions=True)
-    return spark.read.parquet(out_dir).select(
-        F.col("mesh_id").cast("long"), "face_id", "node_a", "node_b", "node_c"
+    return spark.read.schema(SCHEMAS["mesh_faces"]).parquet(out_dir).select(
+        "mesh_id", "face_id", "node_a", "node_b", "node_c"
     )
 
 

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemesh.operators import hindcast as hc
 from tidemesh.plans.hindcast import TABLE_SCHEMA, merge_deliveries
@@ -19,7 +20,18 @@ from tidemesh.session import new_folder
 from tidemesh.sources import sinks
 from tidemesh.sources.tables import SCHEMAS, table_path
 
-SUMMARY_COLUMNS = ["range_name", "method", "n_nodes", "n_runs", "median_ms", "avg_ms", "last_run_at"]
+SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("range_name", T.StringType()),
+        T.StructField("method", T.StringType()),
+        T.StructField("n_nodes", T.IntegerType()),
+        T.StructField("n_runs", T.LongType()),
+        T.StructField("median_ms", T.DoubleType()),
+        T.StructField("avg_ms", T.DoubleType()),
+        T.StructField("last_run_at", T.TimestampType()),
+    ]
+)
+SUMMARY_COLUMNS = SUMMARY_SCHEMA.fieldNames()
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -120,7 +132,7 @@ def bench_stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summary_dir = new_folder(spark, "bench_summary")
     checkpoint_dir = new_folder(spark, "bench_summary_checkpoint")
     run_bench_summary_stream(spark, table_path(data_dir, "bench_runs"), summary_dir, checkpoint_dir)
-    return spark.read.parquet(summary_dir).select(*SUMMARY_COLUMNS)
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_dir)
 
 
 BENCH_STREAM_SUMMARY_SQL = """
