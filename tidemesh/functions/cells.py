@@ -39,18 +39,19 @@ def point_cell(lon: Column, lat: Column, level: Column) -> Column:
 
 
 def rect_level(xmin: Column, ymin: Column, xmax: Column, ymax: Column, max_cells: int) -> Column:
-    """Finest level at which the rectangle covers at most ``max_cells`` cells."""
-
-    def n_cells(level: Column) -> Column:
-        nx = cell_index(xmax, -180.0, level) - cell_index(xmin, -180.0, level) + 1
-        ny = cell_index(ymax, -90.0, level) - cell_index(ymin, -90.0, level) + 1
-        return nx * ny
-
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(MAX_LEVEL)),
-        F.lit(0),
-        lambda acc, lv: F.when(n_cells(lv) <= max_cells, lv).otherwise(acc),
-    )
+    """A level at which the rectangle covers at most about ``max_cells`` cells.
+
+    With ``c = max(sqrt(max_cells) - 2, 0.5)`` the level is the finest whose
+    cell is at least ``extent / c`` wide, so each side spans at most
+    ``c + 2`` cells.  Any level gives the same join result; the level only
+    sets how many cells a rectangle is cut into.  A point-sized rectangle
+    takes the finest level.
+    """
+    c = max(max_cells**0.5 - 2.0, 0.5)
+    extent = F.greatest(xmax - xmin, ymax - ymin)
+    raw = F.floor(F.log2(F.lit(CELL0 * c) / extent))
+    level = F.least(F.greatest(raw, F.lit(0)), F.lit(MAX_LEVEL))
+    return F.when(extent <= 0, F.lit(MAX_LEVEL)).otherwise(level).cast("int")
 
 
 def rect_cells(xmin: Column, ymin: Column, xmax: Column, ymax: Column, level: Column) -> Column:

@@ -156,27 +156,35 @@ def orient(ax: Column, ay: Column, bx: Column, by: Column, px: Column, py: Colum
 
 
 def point_in_ring(px: Column, py: Column, ring: Column) -> Column:
-    """Point inside a closed ring (even-odd rule) or on its boundary."""
+    """Point inside a closed ring (even-odd rule) or on its boundary.
 
-    def step(acc: Column, i: Column) -> Column:
-        p = F.element_at(ring, i + 1)
-        q = F.element_at(ring, i + 2)
-        x1, y1, x2, y2 = p["x"], p["y"], q["x"], q["y"]
-        on_edge = (
+    Counts the ring edges a rightward ray from the point crosses (odd means
+    inside) and separately looks for an edge the point lies on.  Both are
+    scalar lambdas over the edge indices, with no per-edge struct built.
+    """
+    edges = F.sequence(F.lit(1), F.size(ring) - 1)
+
+    def ends(i: Column):
+        p = F.element_at(ring, i)
+        q = F.element_at(ring, i + 1)
+        return p["x"], p["y"], q["x"], q["y"]
+
+    def crosses(i: Column) -> Column:
+        x1, y1, x2, y2 = ends(i)
+        return ((y1 > py) != (y2 > py)) & (px < (x2 - x1) * (py - y1) / (y2 - y1) + x1)
+
+    def on_edge(i: Column) -> Column:
+        x1, y1, x2, y2 = ends(i)
+        return (
             (orient(x1, y1, x2, y2, px, py) == 0)
             & (px >= F.least(x1, x2))
             & (px <= F.greatest(x1, x2))
             & (py >= F.least(y1, y2))
             & (py <= F.greatest(y1, y2))
         )
-        crosses = ((y1 > py) != (y2 > py)) & (px < (x2 - x1) * (py - y1) / (y2 - y1) + x1)
-        return F.struct(
-            (acc["inside"] != crosses).alias("inside"), (acc["edge"] | on_edge).alias("edge")
-        )
 
-    init = F.struct(F.lit(False).alias("inside"), F.lit(False).alias("edge"))
-    res = F.aggregate(F.sequence(F.lit(0), F.size(ring) - 2), init, step)
-    return res["inside"] | res["edge"]
+    n_crossings = F.size(F.filter(edges, crosses))
+    return (F.pmod(n_crossings, F.lit(2)) == 1) | F.exists(edges, on_edge)
 
 
 def triangle_contains(

@@ -13,12 +13,15 @@ VERTICES = ["node_a", "node_b", "node_c"]
 
 def single_triple_faces(faces: DataFrame) -> DataFrame:
     """Distinct faces; a face id with more than one vertex triple is dropped."""
+    # One triple exactly when each vertex column has equal least and greatest
+    # values; scalar min/max keep this a hash aggregation.
     agg = faces.groupBy(*KEY).agg(
-        F.min(F.struct(*VERTICES)).alias("lo"), F.max(F.struct(*VERTICES)).alias("hi")
-    )
-    return agg.where(F.col("lo") == F.col("hi")).select(
-        *KEY, *[F.col(f"lo.{v}").alias(v) for v in VERTICES]
+        *[F.min(v).alias(v) for v in VERTICES], *[F.max(v).alias(f"{v}_hi") for v in VERTICES]
     )
+    same = F.lit(True)
+    for v in VERTICES:
+        same = same & (F.col(v) == F.col(f"{v}_hi"))
+    return agg.where(same).select(*KEY, *VERTICES)
 
 
 def face_key_conflicts(faces: DataFrame) -> DataFrame:

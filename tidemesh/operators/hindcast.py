@@ -28,8 +28,16 @@ AXIS_STEPS = (AXIS_END_MS - AXIS_START_MS) // AXIS_STEP_MS + 1
 
 
 def current_values(deliveries: DataFrame) -> DataFrame:
-    """One current row per (mesh_id, node_id, time_utc)."""
-    best = deliveries.groupBy(*KEY).agg(F.max(F.struct(*PAYLOAD)).alias("w"))
+    """One current row per (mesh_id, node_id, time_utc).
+
+    A key is delivered about once, so a map-side partial aggregation would
+    reduce almost nothing; and a struct buffer makes the aggregation
+    sort-based.  Hash-partitioning by the key first lets the partial and
+    final steps share one sort after the shuffle instead of sorting on the
+    map side as well.
+    """
+    by_key = deliveries.repartition(*KEY)
+    best = by_key.groupBy(*KEY).agg(F.max(F.struct(*PAYLOAD)).alias("w"))
     return best.select(*KEY, *[F.col(f"w.{c}").alias(c) for c in ("hs", "tp", "dp", "source_file", "ingested_at")])
 
 

@@ -4,8 +4,8 @@ A staged row is *usable* when lon and lat are present and not NaN.  A node
 key (mesh_id, node_id) is *valid* when its usable rows all carry one
 (lon, lat) pair; keys re-exported with other coordinates are rejected whole.
 Validity is decided by one hash aggregation per key holding the least and
-greatest pair, which combines map-side, so a hot mesh or repeated block
-never gathers in one task.
+greatest lon and lat, which combines map-side, so a hot mesh or repeated
+block never gathers in one task.
 """
 
 from __future__ import annotations
@@ -27,11 +27,17 @@ def usable_rows(nodes: DataFrame) -> DataFrame:
 
 
 def _single_pair_keys(rows: DataFrame) -> DataFrame:
+    # All usable rows of a key carry one (lon, lat) pair exactly when lon and
+    # lat each have equal least and greatest values; scalar min/max keep the
+    # aggregation buffer fixed-width, so it runs as a hash aggregation.
     pairs = rows.groupBy(*KEY).agg(
-        F.min(F.struct("lon", "lat")).alias("lo"), F.max(F.struct("lon", "lat")).alias("hi")
+        F.min("lon").alias("lon"),
+        F.max("lon").alias("lon_hi"),
+        F.min("lat").alias("lat"),
+        F.max("lat").alias("lat_hi"),
     )
-    return pairs.where(F.col("lo") == F.col("hi")).select(
-        *KEY, F.col("lo.lon").alias("lon"), F.col("lo.lat").alias("lat")
+    return pairs.where((F.col("lon") == F.col("lon_hi")) & (F.col("lat") == F.col("lat_hi"))).select(
+        *KEY, "lon", "lat"
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemesh.functions import cells
+from tidemesh.session import work_root
 
 
 def usable_rect(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
@@ -48,7 +49,11 @@ def rect_point_candidates(
     x0, y0, x1, y1 = [F.col(c) for c in rect_bounds]
     px, py = F.col(point_xy[0]), F.col(point_xy[1])
 
-    leveled = rects.withColumn("_level", cells.rect_level(x0, y0, x1, y1, max_cells))
+    # The rectangle side is materialised once in the shared checkpoint folder:
+    # its levels are read from it and the join reads it again, instead of
+    # recomputing whatever plan produced the rectangles.
+    work_root(rects.sparkSession)
+    leveled = rects.withColumn("_level", cells.rect_level(x0, y0, x1, y1, max_cells)).checkpoint()
     rect_side = leveled.withColumn(
         "_cell", F.explode(cells.rect_cells(x0, y0, x1, y1, F.col("_level")))
     )

@@ -42,6 +42,9 @@ def local_session(
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    # Small inputs still spread over every core after a shuffle: adaptive
+    # coalescing keeps partitions of at least this size, not the 1 MB default.
+    builder = builder.config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
     if time_zone:
         builder = builder.config("spark.sql.session.timeZone", time_zone)
     spark = builder.getOrCreate()
