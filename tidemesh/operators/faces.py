@@ -26,7 +26,7 @@ def single_triple_faces(faces: DataFrame) -> DataFrame:
 
 def face_key_conflicts(faces: DataFrame) -> DataFrame:
     """Face keys occurring in more than one row, with rows and distinct triples."""
-    per_triple = faces.groupBy(*KEY, *VERTICES).agg(F.count("*").alias("c"))
+    per_triple = faces.repartition(*KEY).groupBy(*KEY, *VERTICES).agg(F.count("*").alias("c"))
     per_key = per_triple.groupBy(*KEY).agg(
         F.sum("c").alias("n_rows"), F.count("*").alias("n_distinct")
     )

@@ -48,7 +48,9 @@ def usable_hs(hs: Column) -> Column:
 
 def key_versions(deliveries: DataFrame) -> DataFrame:
     """Keys delivered with two or more distinct rows, with their arrival span."""
-    distinct_rows = deliveries.select(*COLUMNS).distinct()
+    # Partitioned once by key: the distinct rows and the per-key counts then
+    # share that partitioning instead of shuffling twice.
+    distinct_rows = deliveries.select(*COLUMNS).repartition(*KEY).distinct()
     per_key = distinct_rows.groupBy(*KEY).agg(
         F.count("*").alias("n_versions"),
         F.min("ingested_at").alias("first_ingested_at"),

@@ -344,11 +344,12 @@ FROM e
 def hindcast_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: rows, keys, exact repeats, meshes, hours and arrival span.
 
-    Three combining aggregations - per distinct row, per (file, key), per
-    file - so a file holding a large share of all rows is reduced map-side
-    and never gathered in one task.
+    Rows are hash-partitioned once by (file, key); the per-row and per-key
+    counts then run in that partitioning without another shuffle, and the
+    per-file totals are combined from per-(file, mesh) partial sums, so a
+    file holding a large share of all rows never gathers in one task.
     """
-    rows = deliveries(spark, data_dir)
+    rows = deliveries(spark, data_dir).repartition("source_file", *KEY)
     per_row = rows.groupBy(*hc.COLUMNS).agg(F.count("*").alias("c"))
     per_key = per_row.groupBy("source_file", *KEY).agg(
         F.sum("c").alias("rows"),
@@ -356,20 +357,29 @@ def hindcast_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("ingested_at").alias("first_in"),
         F.max("ingested_at").alias("last_in"),
     )
-    per_file = per_key.groupBy("source_file").agg(
-        F.sum("rows").alias("n_rows"),
-        F.count("*").alias("n_keys"),
+    per_mesh = per_key.groupBy("source_file", "mesh_id").agg(
+        F.sum("rows").alias("rows"),
+        F.count("*").alias("keys"),
         F.sum("distinct_rows").alias("distinct_rows"),
-        F.count_distinct("mesh_id").alias("n_meshes"),
         F.min("time_utc").alias("first_time"),
         F.max("time_utc").alias("last_time"),
+        F.min("first_in").alias("first_in"),
+        F.max("last_in").alias("last_in"),
+    )
+    per_file = per_mesh.groupBy("source_file").agg(
+        F.sum("rows").alias("n_rows"),
+        F.sum("keys").alias("n_keys"),
+        F.sum("distinct_rows").alias("distinct_rows"),
+        F.count("*").alias("n_meshes"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
         F.min("first_in").alias("first_ingested_at"),
         F.max("last_in").alias("last_ingested_at"),
     )
     return per_file.select(
         "source_file",
         F.col("n_rows").cast("long").alias("n_rows"),
-        "n_keys",
+        F.col("n_keys").cast("long").alias("n_keys"),
         (F.col("n_rows") - F.col("distinct_rows")).cast("long").alias("n_repeats"),
         "n_meshes",
         "first_time",

@@ -170,7 +170,10 @@ d AS (
 SELECT point_id, node_id, distance_km FROM d WHERE distance_km <= radius_km
 """
 
-_LEVELS = list(range(0, cells.MAX_LEVEL + 1))
+# Levels probed for a station's first candidate block: every third level
+# (cells 8x apart in size) keeps the per-cell count table small; a coarser
+# pick only adds candidates, never loses one.
+_LEVELS = list(range(0, cells.MAX_LEVEL + 1, 3))
 
 
 def _block_cells(lon: Column, lat: Column, level: Column) -> Column:
