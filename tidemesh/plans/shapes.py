@@ -24,7 +24,13 @@ from tidemesh.functions.geometry import (
 from tidemesh.operators import faces as face_ops
 from tidemesh.operators import nodes as node_ops
 from tidemesh.operators import spatial
-from tidemesh.plans.common import VALID_NODES_CTE, current_hindcast, staged_nodes
+from tidemesh.plans.common import (
+    CURRENT_HINDCAST_CTE,
+    LOADED_FACES_CTE,
+    VALID_NODES_CTE,
+    current_hindcast,
+    staged_nodes,
+)
 from tidemesh.sources.tables import read_table
 
 
@@ -289,6 +295,27 @@ def point_in_face(spark: SparkSession, data_dir: str, max_cells: int = 16) -> Da
     )
 
 
+POINT_IN_FACE_SQL = f"""
+WITH {VALID_NODES_CTE}, {LOADED_FACES_CTE},
+st AS (SELECT point_id, mesh_id, lon AS px, lat AS py FROM query_points
+       WHERE lon IS NOT NULL AND lat IS NOT NULL),
+cand AS (
+    SELECT s.point_id, f.face_id,
+           (f.bx - f.ax) * (s.py - f.ay) - (f.by_ - f.ay) * (s.px - f.ax) AS d1,
+           (f.cx - f.bx) * (s.py - f.by_) - (f.cy - f.by_) * (s.px - f.bx) AS d2,
+           (f.ax - f.cx) * (s.py - f.cy) - (f.ay - f.cy) * (s.px - f.cx) AS d3
+    FROM st s JOIN loaded_faces f ON f.mesh_id = s.mesh_id
+     AND s.px BETWEEN f.xmin AND f.xmax AND s.py BETWEEN f.ymin AND f.ymax
+),
+hits AS (
+    SELECT point_id, face_id FROM cand
+    WHERE NOT ((d1 < 0 OR d2 < 0 OR d3 < 0) AND (d1 > 0 OR d2 > 0 OR d3 > 0))
+)
+SELECT s.point_id, min(h.face_id) AS face_id, count(h.face_id) AS n_faces
+FROM st s LEFT JOIN hits h USING (point_id) GROUP BY s.point_id
+"""
+
+
 def station_series(
     spark: SparkSession, data_dir: str, t0: str | None = None, t1: str | None = None
 ) -> DataFrame:
@@ -314,3 +341,20 @@ def station_series(
     return nearest.join(series, ["mesh_id", "node_id"]).select(
         "point_id", "node_id", "distance_km", "time_utc", "hs", "tp", "dp"
     )
+
+
+STATION_SERIES_SQL = f"""
+WITH {VALID_NODES_CTE}, {CURRENT_HINDCAST_CTE},
+with_values AS (
+    SELECT v.* FROM valid_nodes v
+    WHERE EXISTS (SELECT 1 FROM current_values c WHERE c.mesh_id = v.mesh_id AND c.node_id = v.node_id)
+),
+d AS (
+    SELECT q.point_id, q.mesh_id, v.node_id, {_HAVERSINE_SQL} AS distance_km
+    FROM query_points q JOIN with_values v ON v.mesh_id = q.mesh_id
+    WHERE q.lon IS NOT NULL AND q.lat IS NOT NULL
+),
+best AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY distance_km, node_id) = 1)
+SELECT b.point_id, b.node_id, b.distance_km, c.time_utc, c.hs, c.tp, c.dp
+FROM best b JOIN current_values c ON c.mesh_id = b.mesh_id AND c.node_id = b.node_id
+"""
