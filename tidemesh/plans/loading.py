@@ -414,6 +414,17 @@ def export_faces_wkt(
     )
 
 
+EXPORT_FACES_WKT_SQL = f"""
+WITH {VALID_NODES_CTE}, {LOADED_FACES_CTE}
+SELECT mesh_id, face_id,
+       'POLYGON((' || CAST(ax AS VARCHAR) || ' ' || CAST(ay AS VARCHAR) || ','
+                   || CAST(bx AS VARCHAR) || ' ' || CAST(by_ AS VARCHAR) || ','
+                   || CAST(cx AS VARCHAR) || ' ' || CAST(cy AS VARCHAR) || ','
+                   || CAST(ax AS VARCHAR) || ' ' || CAST(ay AS VARCHAR) || '))' AS wkt
+FROM loaded_faces
+"""
+
+
 # --------------------------------------------------------------------------
 # Extents
 # --------------------------------------------------------------------------

@@ -243,3 +243,13 @@ def faces_intersecting_box(
     return v.where(
         triangle_meets_box(c["ax"], c["ay"], c["bx"], c["by"], c["cx"], c["cy"], box)
     ).select("mesh_id", "face_id")
+
+
+FACES_INTERSECTING_BOX_SQL = f"""
+WITH {VALID_NODES_CTE}, {LOADED_FACES_CTE}
+SELECT mesh_id, face_id FROM loaded_faces
+WHERE xmin <= 114.659994e0 AND xmax >= 113.650220e0 AND ymin <= 22.699814e0 AND ymax >= 22.030046e0
+  AND NOT (greatest(((ay - by_) * ax + (bx - ax) * ay), ((ay - by_) * bx + (bx - ax) * by_), ((ay - by_) * cx + (bx - ax) * cy)) < least(((ay - by_) * 113.650220e0 + (bx - ax) * 22.030046e0), ((ay - by_) * 113.650220e0 + (bx - ax) * 22.699814e0), ((ay - by_) * 114.659994e0 + (bx - ax) * 22.030046e0), ((ay - by_) * 114.659994e0 + (bx - ax) * 22.699814e0)) OR greatest(((ay - by_) * 113.650220e0 + (bx - ax) * 22.030046e0), ((ay - by_) * 113.650220e0 + (bx - ax) * 22.699814e0), ((ay - by_) * 114.659994e0 + (bx - ax) * 22.030046e0), ((ay - by_) * 114.659994e0 + (bx - ax) * 22.699814e0)) < least(((ay - by_) * ax + (bx - ax) * ay), ((ay - by_) * bx + (bx - ax) * by_), ((ay - by_) * cx + (bx - ax) * cy)))
+  AND NOT (greatest(((by_ - cy) * ax + (cx - bx) * ay), ((by_ - cy) * bx + (cx - bx) * by_), ((by_ - cy) * cx + (cx - bx) * cy)) < least(((by_ - cy) * 113.650220e0 + (cx - bx) * 22.030046e0), ((by_ - cy) * 113.650220e0 + (cx - bx) * 22.699814e0), ((by_ - cy) * 114.659994e0 + (cx - bx) * 22.030046e0), ((by_ - cy) * 114.659994e0 + (cx - bx) * 22.699814e0)) OR greatest(((by_ - cy) * 113.650220e0 + (cx - bx) * 22.030046e0), ((by_ - cy) * 113.650220e0 + (cx - bx) * 22.699814e0), ((by_ - cy) * 114.659994e0 + (cx - bx) * 22.030046e0), ((by_ - cy) * 114.659994e0 + (cx - bx) * 22.699814e0)) < least(((by_ - cy) * ax + (cx - bx) * ay), ((by_ - cy) * bx + (cx - bx) * by_), ((by_ - cy) * cx + (cx - bx) * cy)))
+  AND NOT (greatest(((cy - ay) * ax + (ax - cx) * ay), ((cy - ay) * bx + (ax - cx) * by_), ((cy - ay) * cx + (ax - cx) * cy)) < least(((cy - ay) * 113.650220e0 + (ax - cx) * 22.030046e0), ((cy - ay) * 113.650220e0 + (ax - cx) * 22.699814e0), ((cy - ay) * 114.659994e0 + (ax - cx) * 22.030046e0), ((cy - ay) * 114.659994e0 + (ax - cx) * 22.699814e0)) OR greatest(((cy - ay) * 113.650220e0 + (ax - cx) * 22.030046e0), ((cy - ay) * 113.650220e0 + (ax - cx) * 22.699814e0), ((cy - ay) * 114.659994e0 + (ax - cx) * 22.030046e0), ((cy - ay) * 114.659994e0 + (ax - cx) * 22.699814e0)) < least(((cy - ay) * ax + (ax - cx) * ay), ((cy - ay) * bx + (ax - cx) * by_), ((cy - ay) * cx + (ax - cx) * cy)))
+"""

@@ -33,6 +33,9 @@ SUMMARY_SCHEMA = T.StructType(
 )
 SUMMARY_COLUMNS = SUMMARY_SCHEMA.fieldNames()
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_source(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts.
@@ -110,6 +113,11 @@ def run_bench_summary_stream(
     def publish(summary: DataFrame, batch_id: int) -> None:
         summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(summary_dir)
 
+    # The run ids seen and each group's values live in the state store; a
+    # RocksDB store keeps that state on local disk instead of the JVM heap.
+    if not spark.conf.get(STATE_STORE_KEY, None):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
     runs = read_stream(spark, source, "bench_runs", files_per_batch).dropDuplicates(["run_id"])
     summary = runs.groupBy("range_name", "method", "n_nodes").agg(
         F.count("exec_ms").alias("n_runs"),
