@@ -29,6 +29,11 @@ _D = DEFAULT_BOX
 KEY = hc.KEY
 
 
+def _usable_sql(c: str) -> str:
+    """DuckDB expression: the value when present and not NaN, else null."""
+    return f"CASE WHEN {c} IS NOT NULL AND NOT {sql_isnan(c)} THEN {c} END"
+
+
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hindcast_values")
 
@@ -158,6 +163,47 @@ WHERE v.lon BETWEEN 113.650220e0 AND 114.659994e0 AND v.lat BETWEEN 22.030046e0
 """
 
 
+def hindcast_box_series(
+    spark: SparkSession,
+    data_dir: str,
+    mesh_id: int | None = None,
+    xmin: float = _D.xmin,
+    ymin: float = _D.ymin,
+    xmax: float = _D.xmax,
+    ymax: float = _D.ymax,
+    t0: str = "1990-01-01T00:00:00",
+    t1: str = "2000-01-01T00:00:00",
+) -> DataFrame:
+    """Hourly summary of current hs over the valid nodes inside a box.
+
+    One row per (mesh_id, time_utc) with a current value of a node in the
+    box over ``t0 <= time_utc < t1``: n_nodes with a row, n_values with
+    usable hs, their mean and max.  Built on the box extraction, so the box
+    and time bounds are pushed into the scans.
+    """
+    extract = hindcast_box_extract(spark, data_dir, mesh_id, xmin, ymin, xmax, ymax, t0, t1)
+    hs = hc.usable_hs(F.col("hs"))
+    return extract.groupBy("mesh_id", "time_utc").agg(
+        F.count("*").alias("n_nodes"),
+        F.count(hs).alias("n_values"),
+        F.avg(hs).alias("mean_hs"),
+        F.max(hs).alias("max_hs"),
+    )
+
+
+HINDCAST_BOX_SERIES_SQL = f"""
+WITH {VALID_NODES_CTE}, {CURRENT_HINDCAST_CTE},
+e AS (
+    SELECT c.mesh_id, c.time_utc, {_usable_sql('c.hs')} AS uhs
+    FROM current_values c JOIN valid_nodes v USING (mesh_id, node_id)
+    WHERE v.lon BETWEEN 113.650220e0 AND 114.659994e0 AND v.lat BETWEEN 22.030046e0 AND 22.699814e0
+      AND c.time_utc >= TIMESTAMPTZ '1990-01-01 00:00:00+00' AND c.time_utc < TIMESTAMPTZ '2000-01-01 00:00:00+00'
+)
+SELECT mesh_id, time_utc, count(*) AS n_nodes, count(uhs) AS n_values, avg(uhs) AS mean_hs, max(uhs) AS max_hs
+FROM e GROUP BY mesh_id, time_utc
+"""
+
+
 def hindcast_node_series(
     spark: SparkSession, data_dir: str, mesh_id: int = 1, node_id: int | None = None
 ) -> DataFrame:
@@ -189,8 +235,6 @@ def hindcast_node_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return hc.node_hs_stats(hc.current_values(deliveries(spark, data_dir)))
 
 
-def _usable_sql(c: str) -> str:
-    return f"CASE WHEN {c} IS NOT NULL AND NOT {sql_isnan(c)} THEN {c} END"
 
 
 HINDCAST_NODE_STATS_SQL = f"""

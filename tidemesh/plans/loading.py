@@ -240,6 +240,29 @@ SELECT mesh_id, node_id, lon, lat, {{'x': lon, 'y': lat, 'srid': 4326}} AS geom
 """
 
 
+def node_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct staged node rows the node load rejects, with the reason.
+
+    'null' or 'nan' for a missing or NaN coordinate; 'key_conflict' for the
+    usable rows of a key re-exported with other coordinates.
+    """
+    return node_ops.node_quarantine(staged_nodes(spark, data_dir))
+
+
+NODE_QUARANTINE_SQL = f"""
+WITH d AS (SELECT DISTINCT mesh_id, node_id, lon, lat FROM mesh_nodes),
+bad AS (
+    SELECT *, CASE WHEN lon IS NULL OR lat IS NULL THEN 'null' ELSE 'nan' END AS reason FROM d
+    WHERE lon IS NULL OR lat IS NULL OR {sql_isnan('lon')} OR {sql_isnan('lat')}
+),
+ok AS (SELECT * FROM d EXCEPT SELECT mesh_id, node_id, lon, lat FROM bad),
+conflicted AS (SELECT mesh_id, node_id FROM ok GROUP BY ALL HAVING count(*) > 1)
+SELECT * FROM bad
+UNION ALL
+SELECT ok.*, 'key_conflict' FROM ok JOIN conflicted USING (mesh_id, node_id)
+"""
+
+
 def load_faces(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, dropped_dir: str | None = None
 ) -> DataFrame:

@@ -115,7 +115,10 @@ def run_bench_summary_stream(
 
     # The run ids seen and each group's values live in the state store; a
     # RocksDB store keeps that state on local disk instead of the JVM heap.
-    if not spark.conf.get(STATE_STORE_KEY, None):
+    # The provider is recorded in the checkpoint, so the session setting is
+    # put back once the query has run.
+    chosen = spark.conf.get(STATE_STORE_KEY, None)
+    if not chosen:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
 
     runs = read_stream(spark, source, "bench_runs", files_per_batch).dropDuplicates(["run_id"])
@@ -125,14 +128,18 @@ def run_bench_summary_stream(
         F.avg("exec_ms").alias("avg_ms"),
         F.max("run_at").alias("last_run_at"),
     )
-    query = (
-        summary.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    try:
+        query = (
+            summary.writeStream.outputMode("complete")
+            .foreachBatch(publish)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        if not chosen:
+            spark.conf.unset(STATE_STORE_KEY)
 
 
 def bench_stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
