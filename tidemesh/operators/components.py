@@ -2,9 +2,9 @@
 
 Each node starts with the least id among itself and its neighbours.  One
 round hooks every node to the least label among its neighbours, then jumps
-each label to its own label (``L(v) <- L(L(v))``), which doubles the reach
-of a label per round, so a mesh of n nodes settles in about log2(diameter)
-rounds instead of one round per hop.  Labels only decrease, so the sum of
+each label to its own label (``L(v) <- L(L(v))``) twice, which multiplies
+the reach of a label per round, so a mesh settles in a few rounds set by
+its diameter, not its size, instead of one round per hop.  Labels only decrease, so the sum of
 labels is unchanged exactly when no label changed: convergence costs one
 aggregate, not a comparison join.  Every round's labels are checkpointed
 to the shared checkpoint folder, which cuts the lineage and lets a lost
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemesh.session import work_root
 
 
-def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def component_labels(edges: DataFrame, max_rounds: int = 200, jumps: int = 2) -> DataFrame:
     """Least node id of each node's connected piece.
 
     ``edges``: mesh_id, src, dst (undirected, src != dst).  Returns
@@ -49,14 +49,16 @@ def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         hooked = labels.join(offered, ["mesh_id", "node_id"], "left").select(
             "mesh_id", "node_id", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
-        parent = hooked.select(
-            "mesh_id", F.col("node_id").alias("label"), F.col("label").alias("parent_label")
-        )
-        jumped = hooked.join(parent, ["mesh_id", "label"], "left").select(
-            "mesh_id",
-            "node_id",
-            F.least("label", F.coalesce("parent_label", "label")).alias("label"),
-        )
+        jumped = hooked
+        for _ in range(jumps):
+            parent = jumped.select(
+                "mesh_id", F.col("node_id").alias("label"), F.col("label").alias("parent_label")
+            )
+            jumped = jumped.join(parent, ["mesh_id", "label"], "left").select(
+                "mesh_id",
+                "node_id",
+                F.least("label", F.coalesce("parent_label", "label")).alias("label"),
+            )
         labels = jumped.checkpoint()
         new_total = labels.agg(F.sum("label")).first()[0]
         if new_total == total:
