@@ -30,14 +30,12 @@ AXIS_STEPS = (AXIS_END_MS - AXIS_START_MS) // AXIS_STEP_MS + 1
 def current_values(deliveries: DataFrame) -> DataFrame:
     """One current row per (mesh_id, node_id, time_utc).
 
-    A key is delivered about once, so a map-side partial aggregation would
-    reduce almost nothing; and a struct buffer makes the aggregation
-    sort-based.  Hash-partitioning by the key first lets the partial and
-    final steps share one sort after the shuffle instead of sorting on the
-    map side as well.
+    The partial ``max`` runs in every map task before the shuffle, so copies
+    of a row, or many versions of one key, collapse where they are read and
+    a hot key never sends its rows to a single task.  (A struct buffer makes
+    this a sort-based aggregation; it spills instead of failing.)
     """
-    by_key = deliveries.repartition(*KEY)
-    best = by_key.groupBy(*KEY).agg(F.max(F.struct(*PAYLOAD)).alias("w"))
+    best = deliveries.groupBy(*KEY).agg(F.max(F.struct(*PAYLOAD)).alias("w"))
     return best.select(*KEY, *[F.col(f"w.{c}").alias(c) for c in ("hs", "tp", "dp", "source_file", "ingested_at")])
 
 
@@ -48,9 +46,8 @@ def usable_hs(hs: Column) -> Column:
 
 def key_versions(deliveries: DataFrame) -> DataFrame:
     """Keys delivered with two or more distinct rows, with their arrival span."""
-    # Partitioned once by key: the distinct rows and the per-key counts then
-    # share that partitioning instead of shuffling twice.
-    distinct_rows = deliveries.select(*COLUMNS).repartition(*KEY).distinct()
+    # Copies collapse map-side in the distinct before any per-key shuffle.
+    distinct_rows = deliveries.select(*COLUMNS).distinct()
     per_key = distinct_rows.groupBy(*KEY).agg(
         F.count("*").alias("n_versions"),
         F.min("ingested_at").alias("first_ingested_at"),

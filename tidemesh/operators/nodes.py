@@ -86,12 +86,11 @@ def node_quarantine(nodes: DataFrame) -> DataFrame:
 def node_key_conflicts(nodes: DataFrame) -> DataFrame:
     """Keys occurring in more than one row, with rows and distinct pairs.
 
-    Counted in two aggregations - per (key, lon, lat), then per key - instead
-    of a distinct count, so there is no per-key set to hold; partitioned once
-    by key, both run without a second shuffle.  Grouping treats null as null
-    and NaN as NaN.
+    Counted in two combining aggregations - per (key, lon, lat), then per key
+    - instead of a distinct count, so there is no per-key set to hold and
+    copies collapse map-side.  Grouping treats null as null and NaN as NaN.
     """
-    per_pair = nodes.repartition(*KEY).groupBy(*KEY, "lon", "lat").agg(F.count("*").alias("c"))
+    per_pair = nodes.groupBy(*KEY, "lon", "lat").agg(F.count("*").alias("c"))
     per_key = per_pair.groupBy(*KEY).agg(
         F.sum("c").alias("n_rows"), F.count("*").alias("n_distinct")
     )

@@ -388,12 +388,13 @@ FROM e
 def hindcast_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: rows, keys, exact repeats, meshes, hours and arrival span.
 
-    Rows are hash-partitioned once by (file, key); the per-row and per-key
-    counts then run in that partitioning without another shuffle, and the
-    per-file totals are combined from per-(file, mesh) partial sums, so a
-    file holding a large share of all rows never gathers in one task.
+    Every step is a combining aggregation - per distinct row, per (file,
+    key), per (file, mesh), per file - so copies collapse map-side and a
+    file holding a large share of all rows is summed from partial counts,
+    never gathered in one task; the mesh count is a grouping, not an
+    expanded distinct count.
     """
-    rows = deliveries(spark, data_dir).repartition("source_file", *KEY)
+    rows = deliveries(spark, data_dir)
     per_row = rows.groupBy(*hc.COLUMNS).agg(F.count("*").alias("c"))
     per_key = per_row.groupBy("source_file", *KEY).agg(
         F.sum("c").alias("rows"),

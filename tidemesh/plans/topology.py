@@ -10,6 +10,7 @@ from tidemesh.operators import components
 from tidemesh.operators import faces as face_ops
 from tidemesh.operators import nodes as node_ops
 from tidemesh.plans.common import LOADED_FACES_CTE, VALID_NODES_CTE, staged_nodes
+from tidemesh.session import work_root
 from tidemesh.sources.tables import read_table
 
 _D = DEFAULT_BOX
@@ -168,8 +169,11 @@ def mesh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quality line per mesh: staged and loaded counts, boundary, pieces, orphans."""
     staged = staged_nodes(spark, data_dir)
     raw_faces = read_table(spark, data_dir, "mesh_faces")
-    valid = node_ops.valid_nodes(staged)
-    faces = face_ops.loaded_faces(raw_faces, valid)
+    # Valid nodes and loaded faces feed every count below and the component
+    # labelling; they are written once to the shared checkpoint folder.
+    work_root(spark)
+    valid = node_ops.valid_nodes(staged).checkpoint()
+    faces = face_ops.loaded_faces(raw_faces, valid).checkpoint()
     edges = face_ops.edge_counts(faces)
     comps = mesh_components_of(valid, faces)
     used = face_ops.node_face_incidence(faces).select("mesh_id", "node_id")

@@ -87,7 +87,11 @@ def write_time_clustered(
     before = spark.conf.get(key)
     spark.conf.set(key, "TIMESTAMP_MICROS")
     try:
-        clustered = df.repartitionByRange(time_col).sortWithinPartitions(time_col)
+        # mesh and node break ties, so one crowded hour can still be split
+        # across range partitions
+        clustered = df.repartitionByRange(time_col, "mesh_id", "node_id").sortWithinPartitions(
+            time_col, "mesh_id", "node_id"
+        )
         writer = clustered.write.mode("overwrite").partitionBy("year")
         if only_written_partitions:
             writer = writer.option("partitionOverwriteMode", "dynamic")
