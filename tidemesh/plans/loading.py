@@ -34,20 +34,29 @@ from tidemesh.sources.timeaxis import require_time_variable, time_axis
 # --------------------------------------------------------------------------
 
 
-def convert_node_arrays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def convert_node_arrays(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, report_dir: str | None = None
+) -> DataFrame:
     """Convert coordinate chunks into positional node rows and write them.
 
-    Meshes failing the variable or length checks are rejected whole (see
-    :func:`node_conversion_rejects`).  The node table is partitioned by
-    mesh_id and only the converted meshes' partitions are replaced, so a
-    rerun after a stop converts each mesh once and leaves others alone.
+    Meshes failing the variable or length checks are rejected whole and
+    written to ``<report_dir>/rejected`` with their reasons; each converted
+    mesh's lon/lat extent goes to ``<report_dir>/extents``.  The node table
+    is partitioned by mesh_id and only the converted meshes' partitions are
+    replaced, so a rerun after a stop converts each mesh once and leaves
+    others alone.
     """
+    chunks = read_table(spark, data_dir, "coord_chunks")
+    report_dir = report_dir or new_folder(spark, "node_conversion_report")
+    sinks.replace_table(chunk_ops.rejected_coord_meshes(chunks), f"{report_dir}/rejected")
     out_dir = out_dir or new_folder(spark, "staged_nodes")
-    rows = chunk_ops.nodes_from_chunks(read_table(spark, data_dir, "coord_chunks"))
+    rows = chunk_ops.nodes_from_chunks(chunks)
     sinks.replace_table(rows, out_dir, partition_by=["mesh_id"], only_written_partitions=True)
-    return spark.read.schema(SCHEMAS["mesh_nodes"]).parquet(out_dir).select(
+    table = spark.read.schema(SCHEMAS["mesh_nodes"]).parquet(out_dir).select(
         "mesh_id", "node_id", "lon", "lat"
     )
+    sinks.replace_table(mesh_extent_of(table), f"{report_dir}/extents")
+    return table
 
 
 CONVERT_NODE_ARRAYS_SQL = """
@@ -72,20 +81,20 @@ def node_conversion_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk_ops.rejected_coord_meshes(read_table(spark, data_dir, "coord_chunks"))
 
 
-def converted_extents(rows: DataFrame) -> DataFrame:
-    """Per mesh lon/lat extent of converted node rows (NaN and null skipped)."""
-    return mesh_extent_of(rows)
-
-
-def convert_face_arrays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def convert_face_arrays(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, report_dir: str | None = None
+) -> DataFrame:
     """Convert connectivity chunks into numbered triangles and write them.
 
     Meshes with a face row lacking three usable values are rejected whole
-    (see :func:`face_conversion_rejects`); partitions of the converted
-    meshes are replaced.
+    and written to ``report_dir`` with their number of unusable rows;
+    partitions of the converted meshes are replaced.
     """
+    chunks = read_table(spark, data_dir, "face_chunks")
+    report_dir = report_dir or new_folder(spark, "face_conversion_rejects")
+    sinks.replace_table(chunk_ops.rejected_face_meshes(chunks), report_dir)
     out_dir = out_dir or new_folder(spark, "staged_faces")
-    rows = chunk_ops.triangles_from_chunks(read_table(spark, data_dir, "face_chunks"))
+    rows = chunk_ops.triangles_from_chunks(chunks)
     sinks.replace_table(rows, out_dir, partition_by=["mesh_id"], only_written_partitions=True)
     return spark.read.schema(SCHEMAS["mesh_faces"]).parquet(out_dir).select(
         "mesh_id", "face_id", "node_a", "node_b", "node_c"
