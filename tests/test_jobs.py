@@ -190,3 +190,32 @@ def test_converted_tables_replace_only_their_meshes(spark, sf_mid):
     again = rows_of(loading.convert_node_arrays(spark, sf_mid, out_dir=out))
     assert first == again
     assert os.path.basename(out)
+
+
+def test_geojson_lines_parse_back_to_the_valid_nodes(spark, sf_small):
+    import json
+
+    lines = loading.export_nodes_geojson(spark, sf_small).collect()
+    got = set()
+    for r in lines:
+        f = json.loads(r.feature)
+        assert f["type"] == "Feature" and f["geometry"]["type"] == "Point"
+        lon, lat = f["geometry"]["coordinates"]
+        got.add((f["properties"]["mesh_id"], f["properties"]["node_id"], lon, lat))
+    want = {tuple(r) for r in loading.load_nodes(spark, sf_small).select("mesh_id", "node_id", "lon", "lat").collect()}
+    assert got == want
+
+
+def test_clustered_faces_keep_rows_and_let_small_boxes_skip_files(spark, sf_mid):
+    out = new_folder(spark, "faces_clustered")
+    clustered = loading.cluster_faces_by_location(spark, sf_mid, out_dir=out, min_files=8)
+    assert rows_of(clustered) == rows_of(loading.load_faces(spark, sf_mid))
+    ranges = (
+        spark.read.parquet(out)
+        .groupBy("_metadata.file_path")
+        .agg(F.min("xmin").alias("x0"), F.max("xmax").alias("x1"), F.min("ymin").alias("y0"), F.max("ymax").alias("y1"))
+        .collect()
+    )
+    tiny = STANDARD_BOXES["A_tiny"]
+    touching = [r for r in ranges if r.x0 <= tiny.xmax and r.x1 >= tiny.xmin and r.y0 <= tiny.ymax and r.y1 >= tiny.ymin]
+    assert len(ranges) >= 8 and len(touching) <= len(ranges) // 2

@@ -100,6 +100,16 @@ def make_point(x: Column, y: Column, srid: int = WGS84) -> Column:
     )
 
 
+def set_srid(geom: Column, srid: int) -> Column:
+    """The geometry labelled with ``srid``; coordinates are unchanged."""
+    return geom.withField("srid", F.lit(srid).cast("int"))
+
+
+def make_line(*points: Column) -> Column:
+    """Line through the given ``struct<x, y>`` points, in order."""
+    return F.array(*points)
+
+
 def envelope_ring(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
     """Closed five-point ring of a rectangle, clockwise from (xmin, ymin)."""
     return F.array(

@@ -23,7 +23,7 @@ from tidemesh.plans.common import (
     sql_isnan,
     staged_nodes,
 )
-from tidemesh.session import new_folder
+from tidemesh.session import new_folder, work_root
 from tidemesh.sources import chunks as chunk_ops
 from tidemesh.sources import sinks
 from tidemesh.sources.tables import LOADED_FACES, LOADED_NODES, SCHEMAS, TIME_AXIS, read_table
@@ -397,7 +397,8 @@ def cluster_nodes_by_location(
     """
     nodes = node_ops.loaded_nodes(staged_nodes(spark, data_dir))
     nodes = nodes.withColumn("_z", cells.morton_key(F.col("lon"), F.col("lat")))
-    nodes = nodes.persist()
+    work_root(spark)
+    nodes = nodes.checkpoint()
     n_rows = nodes.count()
     files = max(min_files or spark.sparkContext.defaultParallelism, -(-n_rows // rows_per_file))
     clustered = nodes.repartitionByRange(files, "_z", "mesh_id", "node_id").sortWithinPartitions(
@@ -405,13 +406,63 @@ def cluster_nodes_by_location(
     )
     out_dir = out_dir or new_folder(spark, "nodes_clustered")
     sinks.replace_table(clustered.drop("_z"), out_dir)
-    nodes.unpersist()
     return sinks.read_back(spark, out_dir, LOADED_NODES)
 
 
 CLUSTER_NODES_BY_LOCATION_SQL = LOAD_NODES_SQL
 
 
+def cluster_faces_by_location(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rows_per_file: int = 250_000,
+    min_files: int | None = None,
+) -> DataFrame:
+    """Rewrite the loaded face table clustered by the Z-order key of each
+    face's bounding-box centre, so per-file bounds statistics let a box
+    query on faces skip most files.  Rows are unchanged."""
+    faces = face_ops.loaded_faces(
+        read_table(spark, data_dir, "mesh_faces"), node_ops.valid_nodes(staged_nodes(spark, data_dir))
+    )
+    centre_x = (F.col("xmin") + F.col("xmax")) / 2
+    centre_y = (F.col("ymin") + F.col("ymax")) / 2
+    faces = faces.withColumn("_z", cells.morton_key(centre_x, centre_y))
+    out_dir = out_dir or new_folder(spark, "faces_clustered")
+    work_root(spark)
+    faces = faces.checkpoint()
+    n_rows = faces.count()
+    files = max(min_files or spark.sparkContext.defaultParallelism, -(-n_rows // rows_per_file))
+    clustered = faces.repartitionByRange(files, "_z", "mesh_id", "face_id").sortWithinPartitions(
+        "_z", "mesh_id", "face_id"
+    )
+    sinks.replace_table(clustered.drop("_z"), out_dir)
+    return sinks.read_back(spark, out_dir, LOADED_FACES)
+
+
+CLUSTER_FACES_BY_LOCATION_SQL = LOAD_FACES_SQL
+
+
+def export_nodes_geojson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export valid nodes as GeoJSON point features, one feature per text line.
+
+    Each line is ``{"type":"Feature","geometry":{"type":"Point",
+    "coordinates":[lon,lat]},"properties":{"mesh_id":..,"node_id":..}}``;
+    map viewers read such files as a layer.  Returns the lines as written.
+    """
+    nodes = node_ops.valid_nodes(staged_nodes(spark, data_dir))
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(
+            F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates")
+        ).alias("geometry"),
+        F.struct("mesh_id", "node_id").alias("properties"),
+    )
+    out_dir = out_dir or new_folder(spark, "nodes_geojson")
+    nodes.select(F.to_json(feature).alias("value")).write.mode("overwrite").text(out_dir)
+    return spark.read.text(out_dir).select(F.col("value").alias("feature"))
+
+
 def export_faces_wkt(
     spark: SparkSession, data_dir: str, mesh_id: int | None = None, out_dir: str | None = None
 ) -> DataFrame:
