@@ -6,6 +6,8 @@ depends on the session time zone unless it says so.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,6 +69,21 @@ def parse_utc_text(text: Column) -> Column:
     )
 
 
+def utc_instant(text: str) -> Column:
+    """A timestamp literal for an ISO instant; text without an offset is UTC.
+
+    The literal is built from epoch microseconds, so it does not depend on
+    the session time zone and still folds to a constant that filters push
+    down.
+    """
+    t = dt.datetime.fromisoformat(text)
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=dt.timezone.utc)
+    delta = t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return F.timestamp_micros(F.lit(micros))
+
+
 def elapsed_ms(t0: Column, t1: Column) -> Column:
     """Milliseconds from ``t0`` to ``t1`` as a double keeping microseconds."""
     return (F.unix_micros(t1) - F.unix_micros(t0)).cast("double") / 1000.0

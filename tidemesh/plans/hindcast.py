@@ -9,14 +9,12 @@ key, and lets time and mesh bounds reach the Parquet scan.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemesh.functions.geometry import DEFAULT_BOX, Box
-from tidemesh.functions.scalars import utc_month, utc_year
+from tidemesh.functions.scalars import utc_instant, utc_month, utc_year
 from tidemesh.operators import hindcast as hc
 from tidemesh.operators import nodes as node_ops
 from tidemesh.plans.common import CURRENT_HINDCAST_CTE, VALID_NODES_CTE, sql_isnan, staged_nodes
@@ -38,15 +36,6 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hindcast_values")
 
 
-def utc_instant(text: str) -> Column:
-    """A timestamp literal for an ISO instant; naive text is read as UTC."""
-    t = dt.datetime.fromisoformat(text)
-    if t.tzinfo is None:
-        t = t.replace(tzinfo=dt.timezone.utc)
-    micros = round(t.timestamp() * 1_000_000)
-    return F.timestamp_micros(F.lit(micros))
-
-
 # --------------------------------------------------------------------------
 # Merging deliveries into the current-value table
 # --------------------------------------------------------------------------

@@ -31,6 +31,7 @@ from tidemesh.plans.common import (
     current_hindcast,
     staged_nodes,
 )
+from tidemesh.functions.scalars import utc_instant
 from tidemesh.sources.tables import read_table
 
 
@@ -323,7 +324,8 @@ def station_series(
 
     Candidate nodes are valid nodes of the station's mesh with at least one
     current value; the nearest (ties to the smaller node_id) supplies the
-    series, optionally limited to ``t0 <= time_utc < t1`` (ISO instants).
+    series, optionally limited to ``t0 <= time_utc < t1`` (ISO instants,
+    UTC when no offset is given).
     """
     current = current_hindcast(spark, data_dir)
     valid = node_ops.valid_nodes(staged_nodes(spark, data_dir))
@@ -335,9 +337,9 @@ def station_series(
     nearest = nearest.join(st.select("point_id", "mesh_id"), "point_id")
     series = current
     if t0 is not None:
-        series = series.where(F.col("time_utc") >= F.to_timestamp(F.lit(t0)))
+        series = series.where(F.col("time_utc") >= utc_instant(t0))
     if t1 is not None:
-        series = series.where(F.col("time_utc") < F.to_timestamp(F.lit(t1)))
+        series = series.where(F.col("time_utc") < utc_instant(t1))
     return nearest.join(series, ["mesh_id", "node_id"]).select(
         "point_id", "node_id", "distance_km", "time_utc", "hs", "tp", "dp"
     )
