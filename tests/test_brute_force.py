@@ -7,10 +7,13 @@ answer row by row, with no grid cells, statistics or approximations.
 from __future__ import annotations
 
 import math
+import random
+import statistics
 
 import pytest
 
 from tests.conftest import duck_rows
+from tidemesh.operators import quantiles
 from tidemesh.plans import bench_reports, hindcast, range_queries, shapes, topology
 from tidemesh.plans.common import LOADED_FACES_CTE, VALID_NODES_CTE, sql_isnan
 
@@ -212,3 +215,33 @@ def test_nested_boxes_give_nested_counts(spark, sf_mid):
 def test_nearest_distance_is_haversine(spark, sf_small):
     for r in shapes.nearest_nodes(spark, sf_small).collect():
         assert r.distance_km >= 0 and not math.isnan(r.distance_km)
+
+
+def _python_medians(rows):
+    groups = {}
+    for g, h, v in rows:
+        groups.setdefault((g, h), [])
+        if v is not None:
+            groups[(g, h)].append(v)
+    return {k: (len(vs), statistics.median(vs) if vs else None) for k, vs in groups.items()}
+
+
+@pytest.mark.parametrize("options", [{}, {"accuracy": 50}, {"margin": 0.0}])
+def test_group_medians_match_sorting(spark, options):
+    # Small built rows: one group with most of the rows, ties, null values,
+    # a null key, a group of only nulls and a single-row group.
+    rng = random.Random(7)
+    rows = []
+    for i in range(6000):
+        g = "hot" if i % 4 else rng.choice(["a", "b", None])
+        v = None if rng.random() < 0.05 else rng.choice([1.0, 2.0, 2.0, 3.0, rng.gauss(0, 10)])
+        rows.append((g, i % 2, v))
+    rows += [("only_null", 0, None), ("only_null", 0, None), ("single", 1, -4.25)]
+    df = spark.createDataFrame(rows, "g string, h int, v double")
+    got = quantiles.group_medians(df, ["g", "h"], "v", median_alias="m", count_alias="n", **options).collect()
+    want = _python_medians(rows)
+    assert {(r.g, r.h) for r in got} == set(want)
+    for r in got:
+        n, m = want[(r.g, r.h)]
+        assert r.n == n
+        assert (r.m is None and m is None) or math.isclose(r.m, m, rel_tol=0, abs_tol=1e-12)
