@@ -143,6 +143,9 @@ def test_bench_summary_stream_counts_repeats_across_batches_once(spark, sf_small
         F.max("run_at").alias("last_run_at"),
     )
     assert rows_of(got) == rows_of(direct)
+    # A restart over the same source adds nothing and keeps the summary.
+    jobs.run_bench_summary_stream(spark, src, out, ck, files_per_batch=1)
+    assert rows_of(spark.read.schema(jobs.SUMMARY_SCHEMA).parquet(out)) == rows_of(direct)
 
 
 def test_mesh_file_scan_round_trips_arrays(spark, tmp_path):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemesh.operators import hindcast as hc
+from tidemesh.operators.quantiles import group_medians
 from tidemesh.plans.hindcast import TABLE_SCHEMA, merge_deliveries
 from tidemesh.session import new_folder
 from tidemesh.sources import sinks
@@ -104,35 +105,45 @@ def run_bench_summary_stream(
 ) -> None:
     """Keep the per-range, per-method timing summary current as runs arrive.
 
-    Repeated runs are dropped by run_id across batches (the state keeps the
-    run ids seen); the aggregation state keeps each group's values, so the
-    exact median is maintained incrementally.  After every batch the whole
-    summary - one row per group, a small table - replaces the previous one.
+    Repeated runs are dropped by run_id across batches (the state store
+    keeps the run ids seen, spread over its partitions by run_id).  Each
+    batch's new runs are written to a run table under the checkpoint folder,
+    in a folder named by the batch id, so a batch replayed after a failure
+    replaces its own files and is never counted twice.  The summary is then
+    recomputed from that table with :func:`group_medians`, whose exact
+    medians never hold a whole group's values in one task (a streaming
+    aggregation would keep every value of a group in one state row), and
+    replaces the previous summary.
     """
-
-    def publish(summary: DataFrame, batch_id: int) -> None:
+    runs_dir = os.path.join(checkpoint_dir, "runs")
+
+    def publish(new_runs: DataFrame, batch_id: int) -> None:
+        new_runs.write.mode("overwrite").parquet(os.path.join(runs_dir, f"batch={batch_id}"))
+        seen = spark.read.schema(SCHEMAS["bench_runs"]).parquet(runs_dir)
+        summary = group_medians(
+            seen,
+            ["range_name", "method", "n_nodes"],
+            "exec_ms",
+            median_alias="median_ms",
+            count_alias="n_runs",
+            aggs=(F.avg("exec_ms").alias("avg_ms"), F.max("run_at").alias("last_run_at")),
+        )
         summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(summary_dir)
 
-    # The run ids seen and each group's values live in the state store; a
-    # RocksDB store keeps that state on local disk instead of the JVM heap.
-    # The provider is recorded in the checkpoint, so the session setting is
-    # put back once the query has run.
+    # The run ids seen live in the state store; a RocksDB store keeps them
+    # on local disk instead of the JVM heap.  The provider is recorded in
+    # the checkpoint, so the session setting is put back once the query has
+    # run.
     chosen = spark.conf.get(STATE_STORE_KEY, None)
     if not chosen:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
 
     runs = read_stream(spark, source, "bench_runs", files_per_batch).dropDuplicates(["run_id"])
-    summary = runs.groupBy("range_name", "method", "n_nodes").agg(
-        F.count("exec_ms").alias("n_runs"),
-        F.median("exec_ms").alias("median_ms"),
-        F.avg("exec_ms").alias("avg_ms"),
-        F.max("run_at").alias("last_run_at"),
-    )
     try:
         query = (
-            summary.writeStream.outputMode("complete")
+            runs.writeStream.outputMode("append")
             .foreachBatch(publish)
-            .option("checkpointLocation", checkpoint_dir)
+            .option("checkpointLocation", os.path.join(checkpoint_dir, "progress"))
             .trigger(availableNow=True)
             .start()
         )
