@@ -113,6 +113,44 @@ def test_merge_in_any_order_and_twice_gives_current_values(spark, sf_small):
     assert got == want
 
 
+def _local(folder):
+    return folder[len("file:"):] if folder.startswith("file:") else folder
+
+
+def _data_files(folder):
+    folder = _local(folder)
+    found = {}
+    for root, _, names in os.walk(folder):
+        for name in names:
+            if name.endswith(".parquet"):
+                path = os.path.join(root, name)
+                found[path] = os.stat(path).st_mtime_ns
+    return found
+
+
+def test_merge_replaces_only_the_months_it_touches(spark, sf_small):
+    rows = read_table(spark, sf_small, "hindcast_values")
+    table = new_folder(spark, "hindcast_months")
+    hindcast.merge_deliveries(spark, rows, table)
+    before = _data_files(table)
+    month = rows.where(F.col("time_utc").isNotNull()).select(F.min("time_utc")).first()[0]
+    one_month = hindcast.with_time_folders(rows).where(
+        (F.col("year") == month.year) & (F.col("month") == month.month)
+    )
+    # A made-up later correction of every row of that month.
+    correction = one_month.select(*hc.COLUMNS).withColumn("hs", F.col("hs") + 1.0).withColumn(
+        "ingested_at", F.lit("2099-01-01").cast("timestamp")
+    )
+    hindcast.merge_deliveries(spark, correction, table)
+    after = _data_files(table)
+    folder = os.path.join(_local(table), f"year={month.year}", f"month={month.month}")
+    kept = {p for p in before if not p.startswith(folder + os.sep)}
+    assert kept and all(after.get(p) == before[p] for p in kept)
+    assert not any(p in before for p in after if p.startswith(folder + os.sep))
+    got = rows_of(spark.read.schema(hindcast.TABLE_SCHEMA).parquet(table).select(*hc.COLUMNS))
+    assert got == rows_of(hc.current_values(rows.unionByName(correction)))
+
+
 def test_stream_upsert_over_batches_and_restart(spark, sf_small, tmp_path):
     src = str(tmp_path / "deliveries")
     rows = read_table(spark, sf_small, "hindcast_values")

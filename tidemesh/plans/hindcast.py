@@ -46,33 +46,42 @@ def unknown_node_rows(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return rows.join(node_ops.known_node_keys(nodes), ["mesh_id", "node_id"], "left_anti")
 
 
+def with_time_folders(df: DataFrame) -> DataFrame:
+    """Add the UTC ``year`` and ``month`` of ``time_utc``, the folder keys of the table."""
+    return df.withColumn("year", utc_year(F.col("time_utc"))).withColumn("month", utc_month(F.col("time_utc")))
+
+
 def merge_deliveries(
     spark: SparkSession, new_rows: DataFrame, table_dir: str, staging_dir: str | None = None
 ) -> None:
     """Merge delivered rows into the current-value table at ``table_dir``.
 
-    The table is partitioned by UTC year.  Only the years the delivery
-    touches are read, merged (latest delivery wins per key) and replaced;
-    the merged years are first written to a staging folder so the replace
-    never reads the folder it overwrites.  Merging the same or older rows
-    again leaves the table unchanged.  A ``staging_dir`` that already holds
-    a finished merge (a replayed batch) is reused instead of recomputed, so
-    a stop between the two writes loses nothing.
+    The table is kept in folders by UTC year and month.  Only the months the
+    delivery touches are read, merged (latest delivery wins per key) and
+    replaced, so a delivery of new hours or a correction of one period
+    rewrites those months, not the years around them.  The merged months
+    are first written to a staging folder so the replace never reads the
+    folder it overwrites.  Merging the same or older rows again leaves the
+    table unchanged.  A ``staging_dir`` that already holds a finished merge
+    (a replayed batch) is reused instead of recomputed, so a stop between
+    the two writes loses nothing.
     """
     if staging_dir is not None and sinks.path_exists(spark, staging_dir + "/_SUCCESS"):
         staged = spark.read.schema(TABLE_SCHEMA).parquet(staging_dir)
         sinks.write_time_clustered(staged, table_dir, only_written_partitions=True)
         return
-    new_rows = new_rows.select(*hc.COLUMNS).withColumn("year", utc_year(F.col("time_utc")))
-    # At most one value per calendar year of the hourly axis.
-    years = sorted(r[0] for r in new_rows.select("year").distinct().collect())
-    if not years:
+    new_rows = with_time_folders(new_rows.select(*hc.COLUMNS))
+    month_key = F.col("year") * 100 + F.col("month")
+    # At most one value per calendar month of the hourly axis.
+    months = sorted(r[0] for r in new_rows.select(month_key).distinct().collect())
+    if not months:
         return
     combined = new_rows
     if sinks.path_exists(spark, table_dir):
-        existing = spark.read.schema(TABLE_SCHEMA).parquet(table_dir).where(F.col("year").isin(years))
-        combined = existing.select(*hc.COLUMNS, "year").unionByName(new_rows)
-    merged = hc.current_values(combined).withColumn("year", utc_year(F.col("time_utc")))
+        # The filter names only folder columns, so it prunes folders.
+        existing = spark.read.schema(TABLE_SCHEMA).parquet(table_dir).where(month_key.isin(months))
+        combined = existing.select(*hc.COLUMNS, "year", "month").unionByName(new_rows)
+    merged = with_time_folders(hc.current_values(combined))
     staging = staging_dir or new_folder(spark, "hindcast_merge_staging")
     sinks.write_time_clustered(merged, staging)
     staged = spark.read.schema(TABLE_SCHEMA).parquet(staging)
@@ -80,7 +89,8 @@ def merge_deliveries(
 
 
 TABLE_SCHEMA = T.StructType(
-    list(SCHEMAS["hindcast_values"].fields) + [T.StructField("year", T.IntegerType())]
+    list(SCHEMAS["hindcast_values"].fields)
+    + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
 )
 
 
@@ -329,15 +339,13 @@ FROM current_values GROUP BY ALL
 def cluster_hindcast_by_time(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the current values in folders by UTC year, sorted by time.
+    """Rewrite the current values in folders by UTC year and month, sorted by time.
 
-    A time-range query then reads only its years' folders (partition
-    pruning) and, within them, skips row groups by the time statistics
-    kept as microsecond instants.
+    A time-range query then reads only its years' and months' folders
+    (partition pruning) and, within them, skips row groups by the time
+    statistics kept as microsecond instants.
     """
-    current = hc.current_values(deliveries(spark, data_dir)).withColumn(
-        "year", utc_year(F.col("time_utc"))
-    )
+    current = with_time_folders(hc.current_values(deliveries(spark, data_dir)))
     out_dir = out_dir or new_folder(spark, "hindcast_by_year")
     sinks.write_time_clustered(current, out_dir)
     return spark.read.schema(TABLE_SCHEMA).parquet(out_dir).select(*hc.COLUMNS, "year")

@@ -72,12 +72,16 @@ def file_bytes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_time_clustered(
-    df: DataFrame, path: str, only_written_partitions: bool = False, time_col: str = "time_utc"
+    df: DataFrame,
+    path: str,
+    only_written_partitions: bool = False,
+    time_col: str = "time_utc",
+    partition_cols: tuple[str, ...] = ("year", "month"),
 ) -> None:
-    """Write ``df`` in folders by its ``year`` column, rows sorted by time.
+    """Write ``df`` in folders by its ``partition_cols``, rows sorted by time.
 
     Range partitioning on time gives each task a contiguous span, so each
-    year folder gets few files whose time ranges barely overlap, and the
+    folder gets few files whose time ranges barely overlap, and the
     timestamps are stored as microsecond instants, whose min/max statistics
     Parquet readers use to skip row groups.
     """
@@ -92,7 +96,7 @@ def write_time_clustered(
         clustered = df.repartitionByRange(time_col, "mesh_id", "node_id").sortWithinPartitions(
             time_col, "mesh_id", "node_id"
         )
-        writer = clustered.write.mode("overwrite").partitionBy("year")
+        writer = clustered.write.mode("overwrite").partitionBy(*partition_cols)
         if only_written_partitions:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
