@@ -226,7 +226,10 @@ def _python_medians(rows):
     return {k: (len(vs), statistics.median(vs) if vs else None) for k, vs in groups.items()}
 
 
-@pytest.mark.parametrize("options", [{}, {"accuracy": 50}, {"margin": 0.0}])
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"small_group": 0}, {"small_group": 0, "accuracy": 50}, {"small_group": 0, "margin": 0.0}],
+)
 def test_group_medians_match_sorting(spark, options):
     # Small built rows: one group with most of the rows, ties, null values,
     # a null key, a group of only nulls and a single-row group.

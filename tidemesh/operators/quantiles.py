@@ -21,6 +21,10 @@ answered with ``percentile`` over their own rows, so the result is exact
 in every case.  Both per-group tables are small (one row per group); each
 is written once to the shared work folder, which cuts the lineage and lets
 the next pass and the final join read it without recomputing it.
+
+When the first pass shows that no group has more than ``small_group``
+values, a checked bound on what one task holds, the second pass is a plain
+``percentile`` aggregation instead of the band ranking.
 """
 
 from __future__ import annotations
@@ -68,6 +72,7 @@ def group_medians(
     aggs: tuple[Column, ...] = (),
     accuracy: int = 10_000,
     margin: float | None = None,
+    small_group: int = 1_000_000,
 ) -> DataFrame:
     """One row per group of ``keys``: the continuous median of ``value``.
 
@@ -78,6 +83,8 @@ def group_medians(
     are further aggregate columns computed in the first pass.  ``margin``
     is the share of rank on each side of the middle that the band covers
     (default ``4 / accuracy``, four times the summary's error bound).
+    Groups are ranked by the band method unless every group has at most
+    ``small_group`` non-null values.
     """
     if margin is None:
         margin = 4.0 / accuracy
@@ -92,6 +99,23 @@ def group_medians(
         ),
         "median_sketch",
     )
+    rows = df.select(*keys, x.alias(_V)).where(F.col(_V).isNotNull())
+    largest = sketch.agg(F.max(_N)).first()[0] or 0
+    if largest <= small_group:
+        found = rows.groupBy(*keys).agg(F.percentile(F.col(_V), 0.5).alias(_MED))
+    else:
+        found = _band_medians(rows, sketch, keys)
+    out = _null_safe_join(sketch, _aliased_keys(found, keys, _MED), keys, "left")
+    extra = [c for c in sketch.columns if c not in keys and c not in (_N, _BOUNDS)]
+    cols = [*keys]
+    if count_alias:
+        cols.append(F.col(_N).alias(count_alias))
+    cols.append(F.col(_MED).alias(median_alias))
+    return out.select(*cols, *extra)
+
+
+def _band_medians(rows: DataFrame, sketch: DataFrame, keys: list[str]) -> DataFrame:
+    """Median per group from the value bands of ``sketch`` (one row per group)."""
     bounds = _aliased_keys(
         sketch.where(F.col(_N) > 0),
         keys,
@@ -99,7 +123,6 @@ def group_medians(
         F.col(_BOUNDS)[0].alias(_LO),
         F.col(_BOUNDS)[1].alias(_HI),
     )
-    rows = df.select(*keys, x.alias(_V)).where(F.col(_V).isNotNull())
     # The bounds table has one row per group; adaptive execution broadcasts
     # it when its measured size allows and splits skewed partitions if not.
     tagged = _null_safe_join(rows, bounds, keys)
@@ -139,11 +162,5 @@ def group_medians(
             .agg(F.percentile(F.col(_V), 0.5).alias(_MED))
         )
         found = found.unionByName(redo)
+    return found
 
-    out = _null_safe_join(sketch, _aliased_keys(found, keys, _MED), keys, "left")
-    extra = [c for c in sketch.columns if c not in keys and c not in (_N, _BOUNDS)]
-    cols = [*keys]
-    if count_alias:
-        cols.append(F.col(_N).alias(count_alias))
-    cols.append(F.col(_MED).alias(median_alias))
-    return out.select(*cols, *extra)
