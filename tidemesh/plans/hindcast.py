@@ -336,6 +336,64 @@ FROM current_values GROUP BY ALL
 """
 
 
+def hindcast_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mesh and UTC year of the current values: how complete the hindcast is.
+
+    n_nodes and n_hours are the distinct nodes and hours with a current row,
+    n_hours_hs the hours where at least one node has a usable hs, n_rows
+    and n_hs the current rows and those with usable hs, hs_share their
+    ratio.  A year with fewer hours or nodes than its neighbours, or a low
+    share, marks a gap in the delivered data.  Distinct nodes and hours are
+    counted as groupings (one row per mesh, year and node or hour, combined
+    map-side), so no task holds a set of distinct values per group.
+    """
+    current = hc.current_values(deliveries(spark, data_dir)).withColumn("year", utc_year(F.col("time_utc")))
+    hs = hc.usable_hs(F.col("hs"))
+    by_node = (
+        current.groupBy("mesh_id", "year", "node_id")
+        .agg(F.count("*").alias("r"), F.count(hs).alias("h"))
+        .groupBy("mesh_id", "year")
+        .agg(
+            F.count("node_id").alias("n_nodes"),
+            F.sum("r").alias("n_rows"),
+            F.sum("h").alias("n_hs"),
+        )
+    )
+    by_hour = (
+        current.groupBy("mesh_id", "year", "time_utc")
+        .agg(F.count(hs).alias("h"))
+        .groupBy(F.col("mesh_id").alias("m"), F.col("year").alias("y"))
+        .agg(
+            F.count("time_utc").alias("n_hours"),
+            F.count(F.when((F.col("h") > 0) & F.col("time_utc").isNotNull(), 1)).alias("n_hours_hs"),
+        )
+    )
+    joined = by_node.join(
+        by_hour, by_node["mesh_id"].eqNullSafe(by_hour["m"]) & by_node["year"].eqNullSafe(by_hour["y"])
+    )
+    return joined.select(
+        "mesh_id",
+        "year",
+        "n_nodes",
+        "n_hours",
+        "n_hours_hs",
+        "n_rows",
+        "n_hs",
+        (F.col("n_hs") / F.col("n_rows")).alias("hs_share"),
+    )
+
+
+HINDCAST_YEAR_SUMMARY_SQL = f"""
+WITH {CURRENT_HINDCAST_CTE},
+u AS (SELECT mesh_id, node_id, time_utc, CAST(year(timezone('UTC', time_utc)) AS INTEGER) AS year,
+             {_usable_sql('hs')} AS uhs FROM current_values)
+SELECT mesh_id, year, count(DISTINCT node_id) AS n_nodes, count(DISTINCT time_utc) AS n_hours,
+       count(DISTINCT CASE WHEN uhs IS NOT NULL THEN time_utc END) AS n_hours_hs,
+       count(*) AS n_rows, count(uhs) AS n_hs, count(uhs) / count(*) AS hs_share
+FROM u GROUP BY mesh_id, year
+"""
+
+
 def cluster_hindcast_by_time(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
