@@ -248,3 +248,18 @@ def test_group_medians_match_sorting(spark, options):
         n, m = want[(r.g, r.h)]
         assert r.n == n
         assert (r.m is None and m is None) or math.isclose(r.m, m, rel_tol=0, abs_tol=1e-12)
+
+
+def test_k_best_matches_sorting(spark):
+    # Small built candidates: one station with thousands of them and many
+    # tied distances, one with fewer than k.
+    rng = random.Random(3)
+    rows = [(1, n, float(rng.randint(0, 40))) for n in range(1, 4001)]
+    rows += [(2, 7, 1.5), (2, 3, 1.5)]
+    df = spark.createDataFrame(rows, "point_id int, node_id int, distance_km double")
+    got = {(r.point_id, r.rank, r.node_id) for r in shapes.k_best(df, 5).collect()}
+    want = set()
+    for p in (1, 2):
+        best = sorted((d, n) for q, n, d in rows if q == p)[:5]
+        want |= {(p, i, n) for i, (d, n) in enumerate(best, start=1)}
+    assert got == want

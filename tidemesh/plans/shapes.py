@@ -189,6 +189,31 @@ def _block_cells(lon: Column, lat: Column, level: Column) -> Column:
     return F.array(*[cells.cell_key(cx + dx, cy + dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
 
 
+# Hash buckets of node_id that share the ranking of one station's candidates.
+TOPK_BUCKETS = 32
+
+
+def k_best(cand: DataFrame, k: int) -> DataFrame:
+    """The k candidates of each point_id with the least (distance_km, node_id), ranked 1..k.
+
+    Ranking runs in two steps: within each (point_id, node bucket) only the
+    k best survive, then the survivors of all buckets are ranked.  The k
+    best overall always survive their buckets, so the result is exact, and
+    a station with a dense neighbourhood is ranked by up to
+    ``TOPK_BUCKETS`` tasks instead of one.
+    """
+    bucket = F.pmod(F.xxhash64("node_id"), F.lit(TOPK_BUCKETS))
+    in_bucket = Window.partitionBy("point_id", "_bucket").orderBy("distance_km", "node_id")
+    survivors = (
+        cand.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(in_bucket))
+        .where(F.col("_r") <= k)
+        .drop("_bucket", "_r")
+    )
+    order = Window.partitionBy("point_id").orderBy("distance_km", "node_id")
+    return survivors.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
 def k_nearest(stations: DataFrame, nodes: DataFrame, k: int, max_cells: int = 16) -> DataFrame:
     """Exact k nearest nodes of each station: point_id, rank, node_id, distance_km.
 
@@ -202,6 +227,9 @@ def k_nearest(stations: DataFrame, nodes: DataFrame, k: int, max_cells: int = 16
        mesh with fewer than k nodes gives all of them).
     3. A radius search with that bound finds every node that can be among
        the k nearest; a rank by (distance, node_id) keeps k.
+
+    Both rankings go through :func:`k_best`, so no station's candidates
+    are ranked in a single task.
     """
     levels = F.array(*[F.lit(lv) for lv in _LEVELS])
     node_cells = nodes.select("mesh_id", "node_id", "lon", "lat", F.explode(levels).alias("level"))
@@ -233,10 +261,8 @@ def k_nearest(stations: DataFrame, nodes: DataFrame, k: int, max_cells: int = 16
         F.explode(_block_cells(F.col("s_lon"), F.col("s_lat"), F.col("level"))).alias("cell"),
     )
     cand = block.join(node_cells, ["mesh_id", "level", "cell"]).withColumn("distance_km", _distance())
-    order = Window.partitionBy("point_id").orderBy("distance_km", "node_id")
     bound = (
-        cand.withColumn("rn", F.row_number().over(order))
-        .where(F.col("rn") <= k)
+        k_best(cand, k)
         .groupBy("point_id")
         .agg(F.max("distance_km").alias("bound_km"), F.count("*").alias("n_cand"))
     )
@@ -245,8 +271,7 @@ def k_nearest(stations: DataFrame, nodes: DataFrame, k: int, max_cells: int = 16
         "bound_km", F.when(F.col("n_cand") >= k, F.col("bound_km")).otherwise(F.lit(1e9))
     )
     near = nodes_within_radius(searched, nodes, radius_col="bound_km", max_cells=max_cells)
-    ranked = near.withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select(
+    return k_best(near, k).select(
         "point_id", F.col("rank").cast("int").alias("rank"), "node_id", "distance_km"
     )
 
