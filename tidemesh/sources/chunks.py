@@ -69,6 +69,7 @@ def _coord_chunk_problem() -> Column:
 def rejected_coord_meshes(chunks: DataFrame) -> DataFrame:
     """Meshes whose coordinate chunks fail the variable or length checks: mesh_id, reason."""
     flagged = chunks.select("mesh_id", _coord_chunk_problem().alias("problem"))
+    # The set per mesh holds at most the four problem labels above.
     return (
         flagged.where(F.col("problem").isNotNull())
         .groupBy("mesh_id")
