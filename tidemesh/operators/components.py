@@ -1,67 +1,73 @@
-"""Connected pieces of a mesh by iterated min-label hooking and pointer jumping.
+"""Connected pieces of a graph by alternating star contraction.
 
-Each node starts with the least id among itself and its neighbours.  One
-round hooks every node to the least label among its neighbours, then jumps
-each label to its own label (``L(v) <- L(L(v))``) twice, which multiplies
-the reach of a label per round, so a mesh settles in a few rounds set by
-its diameter, not its size, instead of one round per hop.  Labels only decrease, so the sum of
-labels is unchanged exactly when no label changed: convergence costs one
-aggregate, not a comparison join.  Every round's labels are checkpointed
-to the shared checkpoint folder, which cuts the lineage and lets a lost
-executor recompute from the last round instead of from the start.
+Edges always point from the larger id to the smaller.  One round makes two
+moves.  The *large star* ties every neighbour above a node to the least id the
+node knows; the *small star* does the same with the neighbours below it.  Both
+keep the pieces as they are and halve long paths, so the edges settle into one
+star around each piece's least id after a number of rounds that grows with the
+logarithm of the piece, whatever order its ids run in.  Each round's edges are
+checkpointed to the shared checkpoint folder, which cuts the lineage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemesh.session import work_root
 
 
-def component_labels(edges: DataFrame, max_rounds: int = 200, jumps: int = 2) -> DataFrame:
+def _state(edges: DataFrame) -> tuple:
+    """Number and combined hash of the edges: equal exactly when nothing moved."""
+    return tuple(
+        edges.agg(F.count("*"), F.bit_xor(F.xxhash64(*edges.columns))).first()
+    )
+
+
+def connected_labels(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Least node id of each node's connected piece.
 
-    ``edges``: mesh_id, src, dst (undirected, src != dst).  Returns
-    mesh_id, node_id, component for every node on an edge.  Raises if the
-    labels have not settled after ``max_rounds`` rounds.
+    ``edges``: the columns of ``within``, then src and dst, undirected.
+    Pieces never reach across different ``within`` values.  Returns the
+    ``within`` columns, node and component for every node on an edge between
+    two different nodes; edges with a null end are left out.
     """
-    spark = edges.sparkSession
-    work_root(spark)
-    both = edges.select("mesh_id", F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        edges.select("mesh_id", F.col("dst").alias("u"), F.col("src").alias("v"))
-    )
-    both = both.checkpoint()
-    labels = (
-        both.groupBy("mesh_id", "u")
-        .agg(F.min("v").alias("m"))
-        .select("mesh_id", F.col("u").alias("node_id"), F.least("u", "m").alias("label"))
+    work_root(edges.sparkSession)
+    keys = list(within)
+    edges = (
+        edges.where("src <> dst")
+        .select(*keys, F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+        .distinct()
         .checkpoint()
     )
-    total = labels.agg(F.sum("label")).first()[0]
-    for _ in range(max_rounds):
-        lu = labels.select("mesh_id", F.col("node_id").alias("u"), F.col("label").alias("lu"))
-        offered = (
-            both.join(lu, ["mesh_id", "u"])
-            .groupBy("mesh_id", F.col("v").alias("node_id"))
-            .agg(F.min("lu").alias("offer"))
+    before, now = None, _state(edges)
+    while now != before:
+        both = edges.unionByName(edges.select(*keys, F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy(*keys, "u").agg(F.min("v").alias("m"))
+        least = least.withColumn("m", F.least("u", "m"))
+        large = (
+            both.where("v > u")
+            .join(least, [*keys, "u"])
+            .select(*keys, F.col("v").alias("u"), F.col("m").alias("v"))
+            .distinct()
         )
-        hooked = labels.join(offered, ["mesh_id", "node_id"], "left").select(
-            "mesh_id", "node_id", F.least("label", F.coalesce("offer", "label")).alias("label")
+        least = large.groupBy(*keys, "u").agg(F.min("v").alias("m"))
+        lower = large.join(least, [*keys, "u"]).where("v > m").select(*keys, F.col("v").alias("u"), "m")
+        edges = (
+            lower.unionByName(least).distinct().withColumnRenamed("m", "v").checkpoint()
         )
-        jumped = hooked
-        for _ in range(jumps):
-            parent = jumped.select(
-                "mesh_id", F.col("node_id").alias("label"), F.col("label").alias("parent_label")
-            )
-            jumped = jumped.join(parent, ["mesh_id", "label"], "left").select(
-                "mesh_id",
-                "node_id",
-                F.least("label", F.coalesce("parent_label", "label")).alias("label"),
-            )
-        labels = jumped.checkpoint()
-        new_total = labels.agg(F.sum("label")).first()[0]
-        if new_total == total:
-            return labels.select("mesh_id", "node_id", F.col("label").alias("component"))
-        total = new_total
-    raise RuntimeError(f"component labels did not settle in {max_rounds} rounds")
+        before, now = now, _state(edges)
+    roots = edges.select(*keys, F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return edges.select(
+        *keys, F.col("u").alias("node"), F.col("v").alias("component")
+    ).unionByName(roots)
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Pieces of each mesh: mesh_id, node_id, component for every node on an edge.
+
+    ``edges``: mesh_id, src, dst (undirected).
+    """
+    return connected_labels(edges, ["mesh_id"]).withColumnRenamed("node", "node_id")
