@@ -1,12 +1,14 @@
 """Compare versions of a document by invertible Bloom lookup sketches.
 
-A sketch is a small table of cells.  Every paragraph's digest is added to one
-cell in each of the table's three rows: a count, the XOR of the digests and the
-XOR of their check values.  Subtracting two sketches cancels what the versions
-share.  A cell left with a single digest gives it away; taking that digest out of
-its other cells frees further ones, until all differing digests are recovered.
-If a table is too small for that, the digests are dealt over larger tables and
-the comparison is repeated there.
+A sketch is a small table of cells in three rows.  Every paragraph's digest is
+added to one cell of each row: a count, the XOR of the digests and the XOR of
+their check values.  Subtracting two sketches cancels what the versions share.
+A cell left with a single digest gives it away; taking that digest out of the
+other rows frees further ones, until all differing digests are recovered.  Where
+some stay hidden, the comparison is repeated with larger tables.
+
+Cells are rows of a DataFrame, so adding, subtracting and peeling are grouped
+sums that stay in the partition of their document.
 """
 
 from __future__ import annotations
@@ -17,133 +19,108 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemesh.session import work_root
+
 #: Cells in each of the three rows of a fingerprint.
 WIDTH = 4
-#: Cells a row for the larger tables, tried in turn, and digests dealt to each table.
-RETRY_WIDTHS, TABLE_DIGESTS = (8, 64, 1024), 8
+#: Rows of the table in the order in which single digests are taken from them.
+PEELED = (0, 1, 2, 0, 1, 2)
+_FOUND = 3  # the row that counts recovered digests
+_KEYS = ["row", "other", "width", "line", "place"]
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's paragraphs: lines, or sentences of them."""
-    parts = F.split(text, r"\n+|(?<=[.!?|]\S{0,3}) +")
-    return F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.xxhash64(p)))
-
-
-def _cell(n: Column, key: Column, check: Column) -> Column:
-    return F.struct(n.cast("int").alias("n"), key.alias("key"), check.alias("check"))
-
+    """Distinct 64-bit digests of a text's lines, long lines in parts of 200 characters."""
+    parts = F.regexp_extract_all(text, F.lit(r"[^\n]{1,200}"), F.lit(0))
+    return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
-def _hits(key: Column, at: Column, width: int) -> Column:
-    """Whether a digest belongs to cell `at` of a table with three rows of `width` (a power of 2)."""
-    row = F.call_function("shiftrightunsigned", key, F.floor(at / width).cast("int") * 12)
-    return row.bitwiseAND(F.lit(width - 1).cast("bigint")) == at % width
 
+def fingerprint(digests: Column) -> Column:
+    """The sketch of three rows of WIDTH cells as text: count, digest and check of each."""
 
-def sketch(digests: Column, width: int) -> Column:
-    """The cells of a table that holds the given digests."""
-    nothing = _cell(F.lit(0), F.lit(0).cast("bigint"), F.lit(0).cast("bigint"))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(3 * width - 1)),
-        lambda at: F.aggregate(
-            F.filter(digests, lambda key: _hits(key, at, width)),
-            nothing,
-            lambda cell, key: _cell(
-                cell["n"] + 1, cell["key"].bitwiseXOR(key), cell["check"].bitwiseXOR(F.xxhash64(key))
+    def cell(line: int, place: int) -> Column:
+        own = F.filter(
+            digests, lambda key: F.shiftrightunsigned(key, 12 * line).bitwiseAND(F.lit(WIDTH - 1)) == place
+        )
+        return F.transform(
+            F.array(own),
+            lambda keys: F.concat_ws(
+                ".",
+                F.size(keys).cast("string"),
+                F.hex(F.aggregate(keys, F.lit(0).cast("bigint"), lambda a, k: a.bitwiseXOR(k))),
+                F.hex(F.aggregate(keys, F.lit(0).cast("bigint"), lambda a, k: a.bitwiseXOR(F.xxhash64(k)))),
             ),
-        ),
-    )
-
-
-def subtract(left: Column, right: Column) -> Column:
-    return F.zip_with(
-        left,
-        right,
-        lambda a, b: _cell(a["n"] - b["n"], a["key"].bitwiseXOR(b["key"]), a["check"].bitwiseXOR(b["check"])),
-    )
+        )[0]
 
+    return F.concat_ws("-", *[cell(line, place) for line in range(3) for place in range(WIDTH)])
 
-def count_differing(cells: Column, width: int) -> Column:
-    """Peel a difference of sketches: the number of digests in it, null if some stay hidden."""
 
-    def single(cell: Column) -> Column:
-        return (F.abs(cell["n"]) == 1) & (F.xxhash64(cell["key"]) == cell["check"])
+def _place(line: int | Column, attempt: int) -> Column:
+    line = F.lit(line) if isinstance(line, int) else line
+    return F.pmod(F.xxhash64("key", line, F.lit(attempt)), F.col("width"))
 
-    def peel(state: Column, _: Column) -> Column:
-        return F.transform(
-            F.array(F.array_distinct(F.filter(state["cells"], single))),
-            lambda found: F.struct(
-                F.when(F.size(found) == 0, state["cells"])
-                .otherwise(
-                    F.transform(
-                        state["cells"],
-                        lambda cell, at: F.aggregate(
-                            F.filter(found, lambda one: _hits(one["key"], at, width)),
-                            cell,
-                            lambda rest, one: _cell(
-                                rest["n"] - one["n"],
-                                rest["key"].bitwiseXOR(one["key"]),
-                                rest["check"].bitwiseXOR(one["check"]),
-                            ),
-                        ),
-                    )
-                )
-                .alias("cells"),
-                (state["found"] + F.size(found)).alias("found"),
-            ),
-        )[0]
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
-    rounds = F.sequence(F.lit(1), F.lit(3 + 2 * width.bit_length()))
-    return F.aggregate(
-        rounds,
-        start,
-        peel,
-        lambda end: F.when(F.forall(end["cells"], lambda c: (c["n"] == 0) & (c["check"] == 0)), end["found"]),
+def _summed(cells: DataFrame) -> DataFrame:
+    """Cells added up by place; empty ones are dropped."""
+    return (
+        cells.groupBy(*_KEYS)
+        .agg(F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check"))
+        .where("n <> 0 or key <> 0 or check <> 0")
     )
 
 
-def _differing_dealt(left: Column, right: Column) -> Column:
-    """Differing digests, counted in tables of which each gets a few of them."""
+def _peel(cells: DataFrame, line: int, attempt: int) -> DataFrame:
+    """Recover the digests that are alone in a cell of one row and take them out of the others."""
+    zero = F.lit(0).cast("bigint")
 
-    def table(a: Column, b: Column) -> Column:
-        tries = [count_differing(subtract(sketch(a, w), sketch(b, w)), w) for w in RETRY_WIDTHS]
-        return F.coalesce(*tries, F.size(a) + F.size(b))
+    def cell(line_: Column, place: Column, n: Column, key: Column, check: Column) -> Column:
+        return F.struct(
+            line_.cast("int").alias("line"), place.cast("bigint").alias("place"), n.cast("bigint").alias("n"),
+            key.alias("key"), check.alias("check"),
+        )
 
-    def deal(digests: Column, at: Column, ways: Column, shift: int) -> Column:
-        return F.filter(digests, lambda key: F.pmod(F.call_function("shiftrightunsigned", key, F.lit(shift)), ways) == at)
+    same = cell(*(F.col(c) for c in ("line", "place", "n", "key", "check")))
+    found = cell(F.lit(_FOUND), zero, F.lit(1), zero, zero)
+    taken = [cell(F.lit(k), _place(k, attempt), -F.col("n"), F.col("key"), F.col("check")) for k in range(3) if k != line]
+    single = (F.col("line") == line) & (F.abs("n") == 1) & (F.xxhash64("key") == F.col("check"))
+    moved = F.explode(F.when(single, F.array(found, *taken)).otherwise(F.array(same))).alias("c")
+    return _summed(cells.select("row", "other", "width", moved).select("row", "other", "width", "c.*"))
 
-    def total(counts: Column) -> Column:
-        return F.aggregate(counts, F.lit(0), lambda a, n: a + n)
 
-    # Dealt twice over the square root of the tables, so the cost stays near the number of digests.
-    ways = F.ceil(F.sqrt((F.size(left) + F.size(right)) / TABLE_DIGESTS)).cast("int")
-    each = F.sequence(F.lit(0), F.greatest(ways, F.lit(1)) - 1)
-    return total(
-        F.transform(
-            F.transform(each, lambda i: F.struct(deal(left, i, ways, 36).alias("a"), deal(right, i, ways, 36).alias("b"))),
-            lambda part: total(F.transform(each, lambda j: table(deal(part["a"], j, ways, 48), deal(part["b"], j, ways, 48)))),
-        )
-    )
+def differing_digests(pairs: DataFrame) -> DataFrame:
+    """Number of digests that only one side of a pair has: row, other, differing.
 
-
-def likeness(left: Column, right: Column, left_cells: Column, right_cells: Column) -> Column:
-    """Share of two versions' paragraphs that both have, 0 to 1; two empty ones are alike."""
-    differing = F.coalesce(
-        count_differing(subtract(left_cells, right_cells), WIDTH), _differing_dealt(left, right)
-    )
-    both = F.size(left) + F.size(right)
-    return F.when(both == 0, 1.0).otherwise(1 - differing / both)
-
-
-def fingerprint_text(cells: Column) -> Column:
-    """A sketch as text: count, digest and check of every cell in hexadecimal."""
-    return F.array_join(
-        F.transform(
-            cells,
-            lambda c: F.concat(F.hex(c["n"]), F.lit("."), F.hex(c["key"]), F.lit("."), F.hex(c["check"].bitwiseAND(F.lit(0xFFFFFF)))),
-        ),
-        "-",
-    )
+    ``pairs``: row, other, left, right (arrays of distinct digests).  Pairs without
+    a difference give no row.  The first table has a cell in each row for every
+    digest; each further attempt has eight times as many and places them anew.
+    """
+    done, attempt = None, 0
+    while True:
+        size = F.greatest(F.size("left") + F.size("right"), F.lit(8))
+        sides = F.explode(F.array(
+            F.struct(F.lit(1).alias("n"), F.col("left").alias("keys")),
+            F.struct(F.lit(-1).alias("n"), F.col("right").alias("keys")),
+        )).alias("side")
+        cells = (
+            pairs.select("row", "other", (size * 8**attempt).cast("bigint").alias("width"), sides)
+            .select("row", "other", "width", F.col("side.n").cast("bigint").alias("n"), F.explode("side.keys").alias("key"))
+            .withColumn("check", F.xxhash64("key"))
+            .select("*", F.explode(F.array(*map(F.lit, range(3)))).alias("line"))
+            .withColumn("place", _place(F.col("line"), attempt))
+        )
+        cells = _summed(cells)
+        for line in PEELED:
+            cells = _peel(cells, line, attempt)
+        counts = cells.groupBy("row", "other").agg(
+            F.sum(F.when(F.col("line") == _FOUND, F.col("n"))).alias("differing"),
+            F.max(F.col("line") != _FOUND).alias("hidden"),
+        ).checkpoint()
+        part = counts.where("not hidden").select("row", "other", "differing")
+        done = part if done is None else done.unionByName(part)
+        failed = counts.where("hidden").select("row", "other")
+        if failed.isEmpty():
+            return done
+        pairs, attempt = pairs.join(failed, ["row", "other"], "left_semi"), attempt + 1
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -175,24 +152,38 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 def compare_versions(versions: DataFrame) -> DataFrame:
     """Fingerprints of three texts and how much the first resembles the others.
 
-    ``versions``: doc_id, text, edited_text, next_text.  Adds fingerprint,
-    edited_fingerprint, near_edited and near_next.  Null texts count as empty.
+    ``versions``: text, edited_text, next_text and further columns, which are kept
+    in place of the texts.  Adds fingerprint, edited_fingerprint, near_edited and
+    near_next: the share of both versions' paragraphs that they have in common, 1
+    for two texts without any.  Null texts count as empty; repeated rows each
+    give a row.
     """
-    for name in ("text", "edited_text", "next_text"):
-        versions = versions.withColumn(f"_{name}", paragraph_digests(F.coalesce(name, F.lit(""))))
-    for name in ("text", "edited_text", "next_text"):
-        versions = versions.withColumn(f"_cells_{name}", sketch(F.col(f"_{name}"), WIDTH))
-    near = {
-        f"near_{name.split('_')[0]}": likeness(
-            F.col("_text"), F.col(f"_{name}"), F.col("_cells_text"), F.col(f"_cells_{name}")
-        )
-        for name in ("edited_text", "next_text")
-    }
-    return versions.select(
-        *[c for c in versions.columns if not c.startswith("_")],
-        fingerprint_text(F.col("_cells_text")).alias("fingerprint"),
-        fingerprint_text(F.col("_cells_edited_text")).alias("edited_fingerprint"),
-        *[value.alias(name) for name, value in near.items()],
+    work_root(versions.sparkSession)
+    texts = ["text", "edited_text", "next_text"]
+    kept = [c for c in versions.columns if c not in texts]
+    digests = [paragraph_digests(F.coalesce(c, F.lit(""))).alias(f"_{c}") for c in texts]
+    rows = versions.select(F.monotonically_increasing_id().alias("row"), *kept, *digests).checkpoint()
+    others = ["edited", "next"]
+    pairs = rows.repartition("row").select(
+        "row",
+        F.explode(F.array(*[
+            F.struct(F.lit(o).alias("other"), F.col("_text").alias("left"), F.col(f"_{o}_text").alias("right"))
+            for o in others
+        ])).alias("pair"),
+    ).select("row", "pair.*")
+    counts = differing_digests(pairs).groupBy("row").agg(
+        *[F.sum(F.when(F.col("other") == o, F.col("differing"))).alias(f"_{o}") for o in others]
+    )
+
+    def near(other: str) -> Column:
+        both = F.size("_text") + F.size(f"_{other}_text")
+        return F.when(both == 0, 1.0).otherwise(1 - F.coalesce(f"_{other}", F.lit(0)) / both)
+
+    return rows.join(counts, "row", "left").select(
+        *kept,
+        fingerprint(F.col("_text")).alias("fingerprint"),
+        fingerprint(F.col("_edited_text")).alias("edited_fingerprint"),
+        *[near(o).alias(f"near_{o}") for o in others],
     )
 
 
@@ -207,10 +198,10 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "edited_text",
         F.expr("concat(left(text, cast(n_chars - n_chars div 3 as int)), left(next_text, cast(n_chars div 3 as int)))"),
     )
-    return compare_versions(docs).select(
+    return compare_versions(docs.withColumn("edited_sha256", F.sha2("edited_text", 256))).select(
         "doc_id",
         "n_chars",
-        F.sha2("edited_text", 256).alias("edited_sha256"),
+        "edited_sha256",
         "fingerprint",
         "edited_fingerprint",
         "near_edited",
