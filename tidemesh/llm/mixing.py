@@ -20,8 +20,8 @@ from pyspark.sql.window import Window
 
 from tidemesh.session import work_root
 
-#: Words: runs of anything but the six ASCII blanks.
-WORD = r"[^\\x20\\x09-\\x0D]+"
+#: Words stand between runs of the six ASCII blanks.
+BLANKS = r"[\\x20\\x09-\\x0D]+"
 #: Standard weights of the sources in order of their names, repeating.
 WEIGHTS = (3, 1, 2)
 #: Relative distance from the target at which Newton's steps end.
@@ -33,7 +33,7 @@ _UNIT = 1 << 20  # rates are rounded to this fraction before they are summed up
 
 def word_count(column: str) -> str:
     """SQL for the number of words in a text; null has none."""
-    return f"cast(coalesce(regexp_count({column}, '{WORD}'), 0) as bigint)"
+    return f"cast(coalesce(size(array_remove(split({column}, '{BLANKS}'), '')), 0) as bigint)"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, copies: int) -> DataFrame:
