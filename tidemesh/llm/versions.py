@@ -126,8 +126,8 @@ def differing_digests(pairs: DataFrame) -> DataFrame:
 def with_next_text(docs: DataFrame) -> DataFrame:
     """doc_id, text (null: empty) and next_text: that of the next lower doc_id, after the last the first.
 
-    Repeated ids go by text.  Rows are dealt into ranges of ids; each range's last
-    row gets the first text of the range below from a table with a row per range.
+    Repeated ids go by text.  Rows are dealt into ranges of ids; each range has the
+    first row of the range below as a guest at its end.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -139,13 +139,16 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("part", part)
     heads = docs.groupBy("part").agg(F.max(F.struct("doc_id", "text")).alias("head"))
     by_part = Window.orderBy("part")
-    after = F.coalesce(F.lead("head.text").over(by_part), F.first("head.text").over(by_part))
-    heads = heads.select(F.col("part").alias("_part"), after.alias("after"))
-    order = Window.partitionBy("part").orderBy(F.desc("doc_id"), F.desc("text"))
+    whole = by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    above_it = F.coalesce(F.lag("part").over(by_part), F.last("part").over(whole))
+    guests = heads.select("head.*", above_it.alias("part"), F.lit(True).alias("guest"))
+    order = Window.partitionBy("part").orderBy("guest", F.desc("doc_id"), F.desc("text"))
     return (
-        docs.withColumn("next_text", F.lead("text").over(order))
-        .join(heads, F.when(F.col("next_text").isNull(), F.col("part")) == F.col("_part"), "left")
-        .select("doc_id", "text", F.coalesce("next_text", "after").alias("next_text"))
+        docs.withColumn("guest", F.lit(False))
+        .unionByName(guests)
+        .withColumn("next_text", F.lead("text").over(order))
+        .where("not guest")
+        .select("doc_id", "text", "next_text")
     )
 
 
