@@ -60,6 +60,13 @@ def test_similar_groups_match_all_pairs(docs, texts, block):
     assert got == groups_by_hand(texts)
 
 
+def test_one_of_similar_stays(docs, texts):
+    kept = jaccard.without_similar(docs.unionByName(docs.limit(3)))
+    want = [k for k, (_, group) in groups_by_hand(texts).items() if k == group]
+    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == want
+    assert kept.columns == docs.columns and kept.where("doc_id is null").count() == 1
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_left(spark):
     rng = random.Random(2)
     items = [sentence(rng, n) for n in (8, 20, 45)]
