@@ -39,8 +39,9 @@ _CARD = (
 )
 #: Everything that may be personal; each value begins where no letter or digit precedes.
 PERSONAL = (
-    rf"(?<![A-Za-z0-9._%+-]){_MAIL}"
-    rf"|(?<![A-Za-z0-9])(?:{_TOKEN}|(?<!\d\.){_ADDRESS}|{_DATE}|{_CARD}|{_PHONE})"
+    rf"(?<![A-Za-z0-9._%+-])(?=[A-Za-z0-9._%+-]){_MAIL}"
+    rf"|(?=[\d+(])(?<![A-Za-z0-9])(?:(?<!\d\.){_ADDRESS}|{_DATE}|{_CARD}|{_PHONE})"
+    rf"|(?=[TtSsPpAa])(?<![A-Za-z0-9]){_TOKEN}"
 )
 
 # Dates from 1900 to 2099: 73,049 days are 17 x 4,297, the sizes of the two halves.
@@ -228,17 +229,13 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     job are as secret as the key.
     """
     text = F.col("text")
-    parts = F.struct(
-        F.split(text, PERSONAL, -1).alias("between"),
-        F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)).alias("old"),
-    )
     # One array per step, so that each is worked out once and no column can clash.
     found = F.transform(
-        F.array(parts),
-        lambda p: F.struct(
-            p["between"].alias("between"),
-            p["old"].alias("old"),
-            F.transform(p["old"], lambda v: pseudonym(v, key)).alias("new"),
+        F.array(F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))),
+        lambda old: F.struct(
+            F.when(F.size(old) == 0, F.array(text)).otherwise(F.split(text, PERSONAL, -1)).alias("between"),
+            old.alias("old"),
+            F.transform(old, lambda v: pseudonym(v, key)).alias("new"),
         ),
     )
     result = F.transform(
