@@ -26,7 +26,9 @@ def cell_size(level: Column) -> Column:
 
 
 def cell_index(v: Column, origin: float, level: Column) -> Column:
-    return F.floor((v - F.lit(origin)) / cell_size(level))
+    """Index of the cell that holds ``v``; values off the grid count to its edge cells."""
+    held = F.least(F.greatest(v, F.lit(origin)), F.lit(origin + CELL0 - CELL0 / 2**MAX_LEVEL))
+    return F.floor((held - F.lit(origin)) / cell_size(level))
 
 
 def cell_key(cx: Column, cy: Column) -> Column:
@@ -48,7 +50,9 @@ def rect_level(xmin: Column, ymin: Column, xmax: Column, ymax: Column, max_cells
     takes the finest level.
     """
     c = max(max_cells**0.5 - 2.0, 0.5)
-    extent = F.greatest(xmax - xmin, ymax - ymin)
+    # Points beyond the grid share its edge cells, so no wider extent is needed;
+    # the cap also keeps infinite bounds out of the logarithm.
+    extent = F.least(F.greatest(xmax - xmin, ymax - ymin), F.lit(CELL0))
     raw = F.floor(F.log2(F.lit(CELL0 * c) / extent))
     level = F.least(F.greatest(raw, F.lit(0)), F.lit(MAX_LEVEL))
     return F.when(extent <= 0, F.lit(MAX_LEVEL)).otherwise(level).cast("int")

@@ -230,10 +230,12 @@ def triangle_meets_box(
 ) -> Column:
     """Closed triangle and closed literal box share at least one point.
 
-    Separating-axis test: both shapes are convex, so they are disjoint exactly
-    when their projections are disjoint on a box axis (the bounds test) or on
-    the normal of a triangle edge.  A degenerate triangle is its segment or
-    point; a zero-length edge has a zero normal and never separates.
+    Both shapes are convex, so they are disjoint exactly when a box side (the
+    bounds test) or a triangle edge separates them: all box corners lie strictly
+    on one side of the edge and the third vertex does not.  Sides come from
+    ``orient``, whose small differences keep a corner on an edge at zero.  A
+    degenerate triangle is its segment or point; a zero-length edge never
+    separates.
     """
     overlap = (
         (F.least(ax, bx, cx) <= box.xmax)
@@ -243,17 +245,16 @@ def triangle_meets_box(
     )
     corners = [(box.xmin, box.ymin), (box.xmin, box.ymax), (box.xmax, box.ymin), (box.xmax, box.ymax)]
 
-    def separated_by(px: Column, py: Column, qx: Column, qy: Column) -> Column:
-        nx, ny = py - qy, qx - px
-        tri = [nx * x + ny * y for x, y in ((ax, ay), (bx, by), (cx, cy))]
-        rect = [nx * F.lit(x) + ny * F.lit(y) for x, y in corners]
-        return (F.greatest(*tri) < F.least(*rect)) | (F.greatest(*rect) < F.least(*tri))
+    def separated_by(px: Column, py: Column, qx: Column, qy: Column, rx: Column, ry: Column) -> Column:
+        third = orient(px, py, qx, qy, rx, ry)
+        sides = [orient(px, py, qx, qy, F.lit(x), F.lit(y)) for x, y in corners]
+        return ((third <= 0) & (F.least(*sides) > 0)) | ((third >= 0) & (F.greatest(*sides) < 0))
 
     return (
         overlap
-        & ~separated_by(ax, ay, bx, by)
-        & ~separated_by(bx, by, cx, cy)
-        & ~separated_by(cx, cy, ax, ay)
+        & ~separated_by(ax, ay, bx, by, cx, cy)
+        & ~separated_by(bx, by, cx, cy, ax, ay)
+        & ~separated_by(cx, cy, ax, ay, bx, by)
     )
 
 
@@ -269,9 +270,17 @@ def haversine_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
-def distance_window(lon: Column, lat: Column, radius_km: Column) -> tuple[Column, Column, Column, Column]:
-    """A lon/lat rectangle that holds every point within ``radius_km``.
+def wrapped_lon(lon: Column) -> Column:
+    """Longitude within -180..180; values already there stay exactly as they are."""
+    return F.when(lon.between(-180.0, 180.0), lon).otherwise(F.pmod(lon + 180.0, F.lit(360.0)) - 180.0)
 
+
+def distance_window(lon: Column, lat: Column, radius_km: Column) -> tuple[Column, Column, Column]:
+    """Lon/lat rectangles that hold every point within ``radius_km``.
+
+    Returns an array of longitude ranges (``xmin``, ``xmax``) and the common
+    latitude bounds.  Ranges are for wrapped longitudes (see
+    :func:`wrapped_lon`): one that crosses the 180 degree line comes in two.
     The latitude reach is the angular radius; the longitude reach is
     ``asin(sin(theta) / cos(lat))``, or the whole circle near a pole.  A small
     relative margin keeps the window conservative under rounding.
@@ -282,9 +291,16 @@ def distance_window(lon: Column, lat: Column, radius_km: Column) -> tuple[Column
     lat_r = F.radians(lat)
     polar = (F.abs(lat_r) + theta) >= F.lit(np.pi / 2 - 1e-9)
     dlon_core = F.degrees(F.asin(F.least(F.lit(1.0), F.sin(F.least(theta, F.lit(np.pi / 2))) / F.cos(lat_r))))
-    wide = polar | (dlon_core * margin + lon > 180) | (lon - dlon_core * margin < -180)
-    xmin = F.when(wide, F.lit(-180.0)).otherwise(lon - dlon_core * margin - F.lit(1e-9))
-    xmax = F.when(wide, F.lit(180.0)).otherwise(lon + dlon_core * margin + F.lit(1e-9))
-    ymin = F.greatest(lat - dlat, F.lit(-90.0))
-    ymax = F.least(lat + dlat, F.lit(90.0))
-    return xmin, ymin, xmax, ymax
+    dlon = dlon_core * margin + F.lit(1e-9)
+    west, east = wrapped_lon(lon) - dlon, wrapped_lon(lon) + dlon
+
+    def span(xmin: Column | float, xmax: Column | float) -> Column:
+        return F.struct(F.lit(xmin).alias("xmin"), F.lit(xmax).alias("xmax"))
+
+    spans = (
+        F.when(polar, F.array(span(-180.0, 180.0)))
+        .when(east > 180, F.array(span(west, 180.0), span(-180.0, east - 360)))
+        .when(west < -180, F.array(span(west + 360, 180.0), span(-180.0, east)))
+        .otherwise(F.array(span(west, east)))
+    )
+    return spans, F.greatest(lat - dlat, F.lit(-90.0)), F.least(lat + dlat, F.lit(90.0))

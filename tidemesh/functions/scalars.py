@@ -116,12 +116,15 @@ def pretty_size(n_bytes: Column) -> Column:
 def double_text(x: Column) -> Column:
     """Plain decimal text of a double that reads back as the same double.
 
-    Spark prints doubles with the shortest round-tripping digits; values
-    that it would print in scientific notation are printed through an exact
-    decimal instead.
+    Spark prints doubles with the shortest round-tripping digits; where it
+    uses scientific notation, the decimal point is moved within those digits.
     """
     s = x.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0"
-    )
-    return F.when(F.instr(s, "E") > 0, plain).otherwise(s)
+    sign = F.regexp_extract(s, "^-", 0)
+    digits = F.regexp_replace(F.regexp_extract(s, r"^-?([\d.]+)E", 1), r"\.0$|\.", "")
+    power = F.regexp_extract(s, r"E(-?\d+)$", 1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    rest = F.substring(whole, power + 2, F.length(whole))
+    large = F.concat(sign, F.substring(whole, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(~s.contains("E"), s).when(power < 0, small).otherwise(large)

@@ -199,18 +199,22 @@ def load_time_axis(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     text = time_axis(spark).select("time_id", utc_text(F.col("time_utc")).alias("time_text"))
     loaded = text.select("time_id", "time_text", parse_utc_text(F.col("time_text")).alias("time_utc"))
     out_dir = out_dir or new_folder(spark, "times_loaded")
-    sinks.replace_table(loaded, out_dir)
-    table = spark.read.parquet(out_dir)
+    replace_time_table(loaded, out_dir)
+    return spark.read.parquet(out_dir).select("time_id", "time_text", "time_utc")
+
+
+def replace_time_table(times: DataFrame, out_dir: str) -> None:
+    """Replace the time table, unless an instant is null or repeats: then raise and keep the old one."""
     bad = (
-        table.groupBy("time_utc")
+        times.groupBy("time_utc")
         .agg(F.count("*").alias("n"))
         .where(F.col("time_utc").isNull() | (F.col("n") > 1))
         .limit(1)
         .count()
     )
     if bad:
-        raise ValueError("time_utc is null or repeats in the loaded time table")
-    return table.select("time_id", "time_text", "time_utc")
+        raise ValueError("time_utc is null or repeats in the delivered time table")
+    sinks.replace_table(times, out_dir)
 
 
 LOAD_TIME_AXIS_SQL = """
@@ -366,13 +370,24 @@ def nodes_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
             T.StructField("lat", T.DoubleType()),
         ]
     )
-    return (
+    return read_node_csv(spark, out_dir, schema)
+
+
+def read_node_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headered CSV; raises at once if any row does not fit the schema.
+
+    Spark converts only the columns a query selects, so a bad value elsewhere
+    would pass.  One pass over all columns looks for it before returning.
+    """
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
-        .csv(out_dir)
+        .csv(path)
     )
+    rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).collect()
+    return rows
 
 
 NODES_CSV_ROUNDTRIP_SQL = f"""

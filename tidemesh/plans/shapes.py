@@ -15,6 +15,7 @@ from tidemesh.functions import cells
 from tidemesh.functions.geometry import (
     WGS84,
     distance_window,
+    wrapped_lon,
     haversine_km,
     point_in_ring,
     ring_bounds,
@@ -135,19 +136,19 @@ def nodes_within_radius(
     conservative lon/lat window around each station feeds the cell join;
     the haversine distance decides.
     """
-    x0, y0, x1, y1 = distance_window(F.col("s_lon"), F.col("s_lat"), F.col(radius_col))
+    spans, y0, y1 = distance_window(F.col("s_lon"), F.col("s_lat"), F.col(radius_col))
     rects = stations.select(
         "point_id",
         "mesh_id",
         "s_lon",
         "s_lat",
         F.col(radius_col).alias("_r"),
-        x0.alias("xmin"),
+        F.inline(spans),
         y0.alias("ymin"),
-        x1.alias("xmax"),
         y1.alias("ymax"),
     )
-    pairs = spatial.points_in_rects(rects, nodes, on=["mesh_id"], max_cells=max_cells)
+    wrapped = nodes.withColumn("_lon", wrapped_lon(F.col("lon")))
+    pairs = spatial.points_in_rects(rects, wrapped, point_xy=("_lon", "lat"), on=["mesh_id"], max_cells=max_cells)
     with_d = pairs.withColumn("distance_km", _distance())
     return with_d.where(F.col("distance_km") <= F.col("_r")).select(
         "point_id", "mesh_id", "node_id", "distance_km"
