@@ -48,9 +48,8 @@ def test_alignment_is_increasing_and_equal():
 def test_every_notice_is_found_whole_anywhere(spark):
     rng = random.Random(5)
     texts = [f"{filler(rng, k * 7)} Xyz.\n{text} {filler(rng, 40)}" for k, (_, text) in enumerate(NOTICES)]
-    for k, (name, _) in enumerate(NOTICES):
-        (license_, first, _, coverage), *more = found(spark, texts[k : k + 1])[0] if k < 3 else ((name, k * 7 + 1, 0, 1.0),)
-        assert (license_, first, coverage) == (name, k * 7 + 1, 1.0) and not more
+    for k, notices in enumerate(found(spark, texts)):
+        assert [(n[0], n[1], n[3]) for n in notices] == [(NOTICES[k][0], k * 7 + 1, 1.0)]
 
 
 def test_edits_noise_repeats_and_versions(spark):
