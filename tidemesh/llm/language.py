@@ -79,6 +79,13 @@ def word_features(data: np.ndarray, split: words.Words) -> Features:
     )
 
 
+def distinct_features(data: np.ndarray, split: words.Words) -> tuple[Features, np.ndarray]:
+    """Features of every distinct word, and for each word of the text its place among them."""
+    _, one, place = np.unique(split.hashes, return_index=True, return_inverse=True)
+    distinct = words.Words(split.hashes[one], split.starts[one], split.ends[one], split.first)
+    return word_features(data, distinct), place
+
+
 def word_scores(features: Features, model: Model) -> np.ndarray:
     """Score of every language for every word."""
     grams = np.add.reduceat(model.grams[features.grams], features.first, axis=0)
@@ -96,45 +103,44 @@ def forward_backward(scores: np.ndarray, fresh: np.ndarray, switch: np.ndarray)
     blocks = -(-n // BLOCK)
     pad = blocks * BLOCK - n
     emit = np.exp(scores - scores.max(axis=1, keepdims=True))
-    emit = np.concatenate([emit, np.ones((pad, labels))]).reshape(blocks, BLOCK, labels).transpose(1, 0, 2).copy()
-    begin = np.concatenate([fresh, np.ones(pad, bool)]).reshape(blocks, BLOCK).T[:, :, None].copy()
+    # Step, language, block: sums over languages then run along whole rows of blocks.
+    emit = np.concatenate([emit, np.ones((pad, labels))]).reshape(blocks, BLOCK, labels).transpose(1, 2, 0).copy()
+    begin = np.concatenate([fresh, np.ones(pad, bool)]).reshape(blocks, BLOCK).T.copy()
     move = np.exp(switch)
 
-    def ahead(state: np.ndarray, t: int) -> np.ndarray:
-        state = np.where(begin[t], state.sum(axis=-1, keepdims=True), state @ move) * emit[t]
-        return state / state.sum(axis=-1, keepdims=True)
-
-    carry = np.broadcast_to(np.eye(labels), (blocks, labels, labels)).reshape(-1, labels).copy()
-    weight = np.zeros((blocks, labels))  # rows are scaled one by one; their logarithms keep the balance
+    carry = np.repeat(np.eye(labels)[:, :, None], blocks, axis=2)  # to language, from language, block
+    weight = np.zeros((labels, blocks))  # columns are scaled one by one; their logarithms keep the balance
     for t in range(BLOCK):
-        wide = np.repeat(begin[t], labels, axis=0)
-        carry = np.where(wide, carry.sum(axis=1, keepdims=True), carry @ move) * np.repeat(emit[t], labels, axis=0)
-        total = carry.sum(axis=1, keepdims=True)
+        moved = (move.T @ carry.reshape(labels, -1)).reshape(carry.shape)
+        carry = np.where(begin[t], carry.sum(axis=0), moved) * emit[t][:, None]
+        total = carry.sum(axis=0)
         carry /= total
-        weight += np.log(total).reshape(blocks, labels)
-    carry = carry.reshape(blocks, labels, labels) * np.exp(weight - weight.max(axis=1, keepdims=True))[:, :, None]
+        weight += np.log(total)
+    carry = (carry * np.exp(weight - weight.max(axis=0))).transpose(2, 0, 1).copy()
     left, right = np.ones((blocks, labels)), np.ones((blocks, labels))
     for k in range(1, blocks):
-        state = left[k - 1] @ carry[k - 1]
+        state = carry[k - 1] @ left[k - 1]
         left[k] = state / state.sum()
-        state = carry[blocks - k] @ right[blocks - k]
+        state = right[blocks - k] @ carry[blocks - k]
         right[blocks - k - 1] = state / state.sum()
     forward = np.empty_like(emit)
-    state = left
+    state = left = left.T.copy()
     for t in range(BLOCK):
-        forward[t] = state = ahead(state, t)
+        state = np.where(begin[t], state.sum(axis=0), move.T @ state) * emit[t]
+        state /= state.sum(axis=0)
+        forward[t] = state
     chances, pairs = np.empty_like(emit), np.zeros((labels, labels))
-    state = right
+    state = right.T.copy()
     for t in range(BLOCK - 1, -1, -1):
         both = forward[t] * state
-        chances[t] = both / both.sum(axis=1, keepdims=True)
+        chances[t] = both / both.sum(axis=0)
         heard = emit[t] * state
-        heard /= heard.sum(axis=1, keepdims=True)
+        heard /= heard.sum(axis=0)
         came = forward[t - 1] if t else left
-        steps = came[:, :, None] * move * heard[:, None, :]
-        pairs += (steps / steps.sum(axis=(1, 2), keepdims=True))[~begin[t, :, 0]].sum(axis=0)
-        state = np.where(begin[t], heard.sum(axis=1, keepdims=True), heard @ move.T)
-    return chances.transpose(1, 0, 2).reshape(-1, labels)[:n], pairs
+        steps = ((move.T @ came) * heard).sum(axis=0)
+        pairs += move * ((came * (~begin[t] / steps)) @ heard.T)
+        state = np.where(begin[t], heard.sum(axis=0), move @ heard)
+    return chances.transpose(2, 0, 1).reshape(-1, labels)[:n], pairs
 
 
 def train(texts: pa.Array, langs: list[str], steps: int = 40, run: int = 25, rate: float = 0.3) -> Model:
@@ -154,23 +160,23 @@ def train(texts: pa.Array, langs: list[str], steps: int = 40, run: int = 25, rat
     order = np.argsort(turn[part], kind="stable")
     split = words.Words(split.hashes[order], split.starts[order], split.ends[order], split.first)
     truth = label_of[doc[order]]
-    features = word_features(data, split)
+    features, place = distinct_features(data, split)
     labels, n = len(languages), len(truth)
     fresh = np.zeros(n, bool)
     fresh[:1] = True
     known = np.eye(labels)[truth]
     seen = np.zeros((labels, labels))
     np.add.at(seen, (truth[:-1], truth[1:]), 1)
-    of_gram = np.repeat(np.arange(n), np.diff(np.append(features.first, len(features.grams))))
+    of_gram = np.repeat(np.arange(len(features.first)), np.diff(np.append(features.first, len(features.grams))))
     model = Model(languages, *(np.zeros((BUCKETS, labels)) for _ in range(3)), np.zeros((labels, labels)))
     speed = [np.full_like(x, 1e-8) for x in model[1:]]
 
-    def spread(rows: np.ndarray, errors: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(rows, errors[:, k], BUCKETS) for k in range(labels)], axis=1)
+    def spread(rows: np.ndarray, errors: np.ndarray, size: int = BUCKETS) -> np.ndarray:
+        return np.stack([np.bincount(rows, errors[:, k], size) for k in range(labels)], axis=1)
 
     for _ in range(steps if labels > 1 else 0):
-        chances, pairs = forward_backward(word_scores(features, model), fresh, model.switch)
-        miss = (known - chances) / n
+        chances, pairs = forward_backward(word_scores(features, model)[place], fresh, model.switch)
+        miss = spread(place, (known - chances) / n, len(features.first))
         slopes = [
             spread(features.grams, miss[of_gram]),
             spread(features.affixes[0], miss) + spread(features.affixes[1], miss),
@@ -210,7 +216,8 @@ def label_batch(column: pa.Array, model: Model) -> tuple[list[str], np.ndarray]:
         if len(split.hashes) and model.languages:
             fresh = np.zeros(len(split.hashes) + 1, bool)
             fresh[split.first[:-1]] = True
-            chances, _ = forward_backward(word_scores(word_features(data, split), model), fresh[:-1], model.switch)
+            features, place = distinct_features(data, split)
+            chances, _ = forward_backward(word_scores(features, model)[place], fresh[:-1], model.switch)
             letters = np.concatenate([[0], np.cumsum(_LETTER[data])])
             chances *= (letters[split.ends] > letters[split.starts])[:, None]
             votes = np.diff(np.concatenate([np.zeros((1, votes.shape[1])), np.cumsum(chances, axis=0)])[split.first], axis=0)
