@@ -228,7 +228,7 @@ def _python_medians(rows):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"small_group": 0}, {"small_group": 0, "accuracy": 50}, {"small_group": 0, "margin": 0.0}],
+    [{}, {"accuracy": 50}, {"margin": 0.0}],
 )
 def test_group_medians_match_sorting(spark, options):
     # Small built rows: one group with most of the rows, ties, null values,

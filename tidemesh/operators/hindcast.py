@@ -44,6 +44,11 @@ def usable_hs(hs: Column) -> Column:
     return F.when(hs.isNotNull() & ~F.isnan(hs), hs)
 
 
+def finite(value: Column) -> Column:
+    """True for numbers: not null, infinite or NaN (which Spark orders above infinity)."""
+    return F.coalesce(F.abs(value) < F.lit(float("inf")), F.lit(False))
+
+
 def key_versions(deliveries: DataFrame) -> DataFrame:
     """Keys delivered with two or more distinct rows, with their arrival span."""
     # Copies collapse map-side in the distinct before any per-key shuffle.

@@ -9,12 +9,15 @@ key, and lets time and mesh bounds reach the Parquet scan.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tidemesh.functions.geometry import DEFAULT_BOX, Box
-from tidemesh.functions.scalars import utc_instant, utc_month, utc_year
+from tidemesh.functions.scalars import MICROS_PER_HOUR, utc_instant, utc_month, utc_year
 from tidemesh.operators import hindcast as hc
 from tidemesh.operators import nodes as node_ops
 from tidemesh.plans.common import CURRENT_HINDCAST_CTE, VALID_NODES_CTE, sql_isnan, staged_nodes
@@ -250,6 +253,104 @@ FROM s
 """
 
 
+def hindcast_storms(
+    spark: SparkSession, data_dir: str, threshold: float = 1.5, gap_hours: int = 48
+) -> DataFrame:
+    """Storms per node: start, end, number of high values, peak hs and its first hour.
+
+    High values (current hs of at least ``threshold`` metres) belong to one
+    storm while successive ones are at most ``gap_hours`` apart, whatever lies
+    between them.  Only high values reach the per-node ordering.
+    """
+    current = hc.current_values(deliveries(spark, data_dir))
+    high = current.where(hc.finite(F.col("hs")) & (F.col("hs") >= threshold))
+    micros = F.unix_micros("time_utc")
+    order = Window.partitionBy("mesh_id", "node_id").orderBy("time_utc")
+    apart = micros - F.lag(micros).over(order) > gap_hours * MICROS_PER_HOUR
+    storms = (
+        high.select("mesh_id", "node_id", "time_utc", "hs", F.coalesce(apart, F.lit(False)).cast("int").alias("fresh"))
+        .withColumn("storm", F.sum("fresh").over(order))
+        .groupBy("mesh_id", "node_id", "storm")
+        .agg(
+            F.min("time_utc").alias("start_utc"),
+            F.max("time_utc").alias("end_utc"),
+            F.count("*").alias("n_values"),
+            F.max(F.struct("hs", (-micros).alias("before"))).alias("peak"),
+        )
+    )
+    return storms.select(
+        "mesh_id",
+        "node_id",
+        "start_utc",
+        "end_utc",
+        "n_values",
+        F.col("peak.hs").alias("peak_hs"),
+        F.timestamp_micros(-F.col("peak.before")).alias("peak_utc"),
+    )
+
+
+_FINITE_HS_SQL = f"hs IS NOT NULL AND NOT {sql_isnan('hs')} AND abs(hs) <> CAST('infinity' AS DOUBLE)"
+
+HINDCAST_STORMS_SQL = f"""
+WITH {CURRENT_HINDCAST_CTE},
+high AS (SELECT mesh_id, node_id, time_utc, hs FROM current_values WHERE {_FINITE_HS_SQL} AND hs >= 1.5),
+marked AS (
+    SELECT *, time_utc - lag(time_utc) OVER (PARTITION BY mesh_id, node_id ORDER BY time_utc)
+              > INTERVAL 48 HOURS AS fresh
+    FROM high
+),
+numbered AS (
+    SELECT *, count(*) FILTER (fresh) OVER (PARTITION BY mesh_id, node_id ORDER BY time_utc) AS storm
+    FROM marked
+)
+SELECT mesh_id, node_id, min(time_utc) AS start_utc, max(time_utc) AS end_utc, count(*) AS n_values,
+       max(hs) AS peak_hs, first(time_utc ORDER BY hs DESC, time_utc) AS peak_utc
+FROM numbered GROUP BY mesh_id, node_id, storm
+"""
+
+
+def hindcast_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wave heights that each node meets once in 10, 50 and 100 years on average.
+
+    A Gumbel distribution is fitted by moments to the node's yearly maxima of
+    current hs; a node with a single year has no levels.
+    """
+    current = hc.current_values(deliveries(spark, data_dir)).where(hc.finite(F.col("hs")))
+    yearly = current.groupBy("mesh_id", "node_id", utc_year(F.col("time_utc")).alias("year")).agg(
+        F.max("hs").alias("top")
+    )
+    fitted = yearly.groupBy("mesh_id", "node_id").agg(
+        F.count("*").alias("n_years"),
+        F.avg("top").alias("mean_max"),
+        (F.stddev_samp("top") * (math.sqrt(6) / math.pi)).alias("scale"),
+    )
+    euler = 0.5772156649
+    levels = [
+        F.when(F.col("n_years") > 1, F.col("mean_max") - F.col("scale") * (euler + math.log(-math.log(1 - 1 / years))))
+        .alias(f"rl_{years}")
+        for years in (10, 50, 100)
+    ]
+    return fitted.select("mesh_id", "node_id", "n_years", "mean_max", *levels)
+
+
+HINDCAST_RETURN_LEVELS_SQL = f"""
+WITH {CURRENT_HINDCAST_CTE},
+yearly AS (
+    SELECT mesh_id, node_id, year(time_utc) AS y, max(hs) AS top
+    FROM current_values WHERE {_FINITE_HS_SQL} GROUP BY ALL
+),
+fitted AS (
+    SELECT mesh_id, node_id, count(*) AS n_years, avg(top) AS m, stddev_samp(top) * sqrt(6) / pi() AS b
+    FROM yearly GROUP BY ALL
+)
+SELECT mesh_id, node_id, n_years, m AS mean_max,
+       m - 0.5772156649 * b - b * ln(-ln(1 - 1 / 10.0)) AS rl_10,
+       m - 0.5772156649 * b - b * ln(-ln(1 - 1 / 50.0)) AS rl_50,
+       m - 0.5772156649 * b - b * ln(-ln(1 - 1 / 100.0)) AS rl_100
+FROM fitted
+"""
+
+
 def hindcast_approx_quantiles(
     spark: SparkSession, data_dir: str, accuracy: int = 10_000
 ) -> DataFrame:

@@ -25,7 +25,7 @@ from tidemesh.plans.common import (
 )
 from tidemesh.session import new_folder, work_root
 from tidemesh.sources import chunks as chunk_ops
-from tidemesh.sources import sinks
+from tidemesh.sources import mesh_files, sinks
 from tidemesh.sources.tables import LOADED_FACES, LOADED_NODES, SCHEMAS, TIME_AXIS, read_table
 from tidemesh.sources.timeaxis import require_time_variable, time_axis
 
@@ -118,6 +118,30 @@ FROM rows_ WHERE mesh_id NOT IN (SELECT mesh_id FROM bad)
 """
 
 
+def mesh_file_nodes(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Positional node rows of the delivered binary mesh files.
+
+    A file that is damaged, lacks a variable or has arrays of different
+    lengths gives no rows; it is listed with the reason in ``report_dir``.
+    Every file is decoded once: nodes and rejects are read from what was written.
+    """
+    decoded = new_folder(spark, "mesh_file_nodes")
+    mesh_files.file_nodes(read_table(spark, data_dir, "mesh_files")).write.parquet(decoded)
+    rows = spark.read.parquet(decoded)
+    rejected = rows.where("problem is not null").select("file_id", "mesh_id", "problem")
+    sinks.replace_table(rejected, report_dir or new_folder(spark, "mesh_file_rejects"))
+    return rows.where("problem is null").select("file_id", "mesh_id", "node_id", "lon", "lat")
+
+
+def mesh_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinate and face arrays of the readable delivered mesh files, as chunk rows.
+
+    Files that :func:`mesh_file_nodes` would report as unreadable are left out.
+    """
+    files = read_table(spark, data_dir, "mesh_files").where("content is not null")
+    return mesh_files.decoded_chunks(files, mesh_files.readable_npz)
+
+
 def face_conversion_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meshes the face conversion rejects, with their number of unusable rows."""
     return chunk_ops.rejected_face_meshes(read_table(spark, data_dir, "face_chunks"))

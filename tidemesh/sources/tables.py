@@ -23,6 +23,14 @@ POINT_GEOM = T.StructType(
 )
 
 SCHEMAS: dict[str, T.StructType] = {
+    "mesh_files": T.StructType(
+        [
+            T.StructField("file_id", T.LongType()),
+            T.StructField("mesh_id", T.LongType()),
+            T.StructField("file_name", T.StringType()),
+            T.StructField("content", T.BinaryType()),
+        ]
+    ),
     "mesh_catalog": T.StructType(
         [
             T.StructField("mesh_id", T.LongType()),
