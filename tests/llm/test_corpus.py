@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 import zlib
 
 import numpy as np
@@ -147,15 +148,29 @@ def test_versions_match_sets(spark, texts):
     got = versions.compare_versions(docs.selectExpr("*", "left(text, 90) as edited_text", "text as own", "next_text as following")).collect()
     assert len(got) == len(rows) + 1
 
-    def parts(text):
-        return {line[k : k + 200] for line in text.split("\n") for k in range(0, len(line), 200)}
+    def parts(text, like):
+        chosen = 2 ** min(5, max(0, int(np.log2(max(1, len(like) / 96))))) - 1
+        words = []
+        for run in text.split(" "):
+            parts = re.findall(r"\w*\W|\w+", run) if len(run) > 40 else [run]
+            words.append("".join(w + "\n" * (w != "" and zlib.crc32(w.encode()) & chosen == 0) for w in parts))
+        return {p.strip(" ") for p in " ".join(words).split("\n")} - {""}
 
     for r in got:
         for near, other in ((r.near_edited, r.own[:90]), (r.near_next, r.following)):
-            a, b = parts(r.own), parts(other)
+            a, b = parts(r.own, r.own), parts(other, r.own)
             assert near == pytest.approx(2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0)
 
 
+def test_versions_stay_alike_after_insertions_and_in_short_texts(spark):
+    rng = random.Random(12)
+    long, short, han = sentence(rng, 400), sentence(rng, 12), "".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(900))
+    pairs = [(long, "x" + long), (long, "An added sentence. " + long), (han, "x" + han), (short, short[: len(short) * 2 // 3])]
+    rows = spark.createDataFrame([(k, a, b, "") for k, (a, b) in enumerate(pairs)], "id int, text string, edited_text string, next_text string")
+    near = {r.id: r.near_edited for r in versions.compare_versions(rows).collect()}
+    assert min(near[0], near[1], near[2]) > 0.8 and near[3] > 0.5
+
+
 def test_forward_backward_equals_one_pass():
     rng = np.random.default_rng(6)
     scores, switch = rng.normal(size=(500, 3)), rng.normal(size=(3, 3))

@@ -1,6 +1,6 @@
 """Compare versions of a document by invertible Bloom lookup sketches.
 
-A sketch is a small table of cells in three rows.  Every paragraph's digest is
+A sketch is a small table of cells in three rows.  Every piece's digest is
 added to one cell of each row: a count, the XOR of the digests and the XOR of
 their check values.  Subtracting two sketches cancels what the versions share.
 A cell left with a single digest gives it away; taking that digest out of the
@@ -25,14 +25,48 @@ from tidemesh.session import work_root
 WIDTH = 4
 #: Rows of the table in the order in which single digests are taken from them.
 PEELED = (0, 1, 2, 0, 1, 2)
+#: Runs without a blank that are longer, as in scripts without blanks, are words of several parts.
+LONG_WORD = 40
+#: Parts end after a sign, a character that stands for a word or syllable, or a digit before a letter.
+_PART_END = (
+    r"(?<=[^\p{L}\p{M}\p{N}])|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+    r"|(?<=\p{N})(?=\p{L})"
+)
 _FOUND = 3  # the row that counts recovered digests
 _KEYS = ["row", "other", "width", "line", "place"]
 
 
-def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's lines, long lines in parts of 200 characters."""
-    parts = F.regexp_extract_all(text, F.lit(r"[^\n]{1,200}"), F.lit(0))
-    return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
+def cut_rarity(text: Column) -> Column:
+    """How rare the words are that end a piece: 1 in 2**rarity, about 16 pieces or more a text."""
+    size = F.coalesce(F.length(text), F.lit(0))
+    return F.least(F.floor(F.log2(F.greatest(size / 96, F.lit(1)))), F.lit(5)).cast("int")
+
+
+def cut_pieces(text: Column, rarity: Column) -> Column:
+    """The pieces of a text, each ending with its line or with a word chosen by its checksum.
+
+    An insertion therefore changes only the pieces it touches, wherever it stands.
+    """
+
+    def cut(chosen: Column) -> Column:
+        def closed(word: Column) -> Column:
+            ends = (word != "") & (F.crc32(word.cast("binary")).bitwiseAND(chosen) == 0)
+            return F.when(ends, F.concat(word, F.lit("\n"))).otherwise(word)
+
+        def closed_within(word: Column) -> Column:
+            parts = F.array_join(F.transform(F.split(word, _PART_END), closed), "")
+            return F.when(F.length(word) > LONG_WORD, parts).otherwise(closed(word))
+
+        return F.split(F.array_join(F.transform(F.split(text, " "), closed_within), " "), "\n")
+
+    # The mask is bound to a name, so that it is worked out once a text and not once a word.
+    pieces = F.transform(F.array(F.pow(F.lit(2), rarity).cast("bigint") - 1), cut)[0]
+    return F.filter(F.transform(pieces, lambda p: F.trim(p)), lambda p: p != "")
+
+
+def piece_digests(text: Column, rarity: Column) -> Column:
+    """Distinct 64-bit digests of a text's pieces."""
+    return F.array_distinct(F.transform(cut_pieces(text, rarity), lambda p: F.xxhash64(p)))
 
 
 def fingerprint(digests: Column) -> Column:
@@ -157,14 +191,15 @@ def compare_versions(versions: DataFrame) -> DataFrame:
 
     ``versions``: text, edited_text, next_text and further columns, which are kept
     in place of the texts.  Adds fingerprint, edited_fingerprint, near_edited and
-    near_next: the share of both versions' paragraphs that they have in common, 1
+    near_next: the share of both versions' pieces that they have in common, 1
     for two texts without any.  Null texts count as empty; repeated rows each
     give a row.
     """
     work_root(versions.sparkSession)
     texts = ["text", "edited_text", "next_text"]
     kept = [c for c in versions.columns if c not in texts]
-    digests = [paragraph_digests(F.coalesce(c, F.lit(""))).alias(f"_{c}") for c in texts]
+    # All texts of a row are cut alike, by the length of the first.
+    digests = [piece_digests(F.coalesce(c, F.lit("")), cut_rarity(F.col("text"))).alias(f"_{c}") for c in texts]
     rows = versions.select(F.monotonically_increasing_id().alias("row"), *kept, *digests).checkpoint()
     others = ["edited", "next"]
     pairs = rows.repartition("row").select(
@@ -178,11 +213,14 @@ def compare_versions(versions: DataFrame) -> DataFrame:
         *[F.sum(F.when(F.col("other") == o, F.col("differing"))).alias(f"_{o}") for o in others]
     )
 
+    # Sizes are taken before the join, which then need not move the next texts' digests.
+    sizes = [(F.size("_text") + F.size(f"_{o}_text")).alias(f"_{o}_size") for o in others]
+
     def near(other: str) -> Column:
-        both = F.size("_text") + F.size(f"_{other}_text")
+        both = F.col(f"_{other}_size")
         return F.when(both == 0, 1.0).otherwise(1 - F.coalesce(f"_{other}", F.lit(0)) / both)
 
-    return rows.join(counts, "row", "left").select(
+    return rows.select("row", *kept, "_text", "_edited_text", *sizes).join(counts, "row", "left").select(
         *kept,
         fingerprint(F.col("_text")).alias("fingerprint"),
         fingerprint(F.col("_edited_text")).alias("edited_fingerprint"),
