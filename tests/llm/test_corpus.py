@@ -204,6 +204,15 @@ def test_language_and_quality_on_held_out_texts(spark):
     assert np.mean([got[k].predicted == k % 2 for k, _ in rows]) > 0.95
 
 
+def test_copies_do_not_crowd_the_language_sample(spark, monkeypatch):
+    rows = [(f"text {k}", "aa") for k in range(100)] + [(f"other {k}", "bb") for k in range(100)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    copies = spark.range(50_000).selectExpr("'copied text' as text", "'aa' as lang")
+    monkeypatch.setattr(language, "train", lambda texts, langs: list(zip(texts.to_pylist(), langs, strict=True)))
+    sample = language.fit_language_model(docs.unionByName(copies), 20)
+    assert len(set(sample)) == len(sample) == 40 and {lang for _, lang in sample} == {"aa", "bb"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert jaccard.similar_groups(none).count() == 0

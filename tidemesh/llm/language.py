@@ -17,12 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemesh.llm import words
 
 #: Rows of each hashed feature table.
 BUCKETS = 1 << 15
-#: About how many documents of each language the model learns from.
+#: Most distinct texts of each language that the model learns from.
 SAMPLE_DOCS = 150
 #: Words that forward-backward takes in sequence; blocks of them run side by side.
 BLOCK = 96
@@ -193,17 +194,20 @@ def train(texts: pa.Array, langs: list[str], steps: int = 40, run: int = 25, rat
 def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
     """Learn from a sample of the labelled documents: text, lang.
 
-    About ``sample_docs`` of each language, chosen by a hash of the text, and
-    never more than twice as many in all; this bounds what the driver holds.
+    The first ``sample_docs`` distinct texts of each language by hash, so copies
+    neither crowd out other texts nor other languages.
     """
-    docs = docs.where("lang is not null and text is not null")
-    counts = dict(docs.groupBy("lang").count().collect())
+    docs = docs.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    counts = dict(docs.select("lang", "hash").distinct().groupBy("lang").count().collect())
     if not counts:
         return Model([], *(np.zeros((BUCKETS, 0), np.float32) for _ in range(3)), np.zeros((0, 0)))
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_docs / n))])
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = docs.where(chance < share[F.col("lang")]).select("text", "lang")
-    table = sample.limit(2 * sample_docs * len(counts)).toArrow().combine_chunks()
+    # About twice as many are drawn, so that enough are there to take the first of.
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, (2 * sample_docs + 50) / n))])
+    chance = F.pmod("hash", F.lit(1 << 40)) / (1 << 40)
+    drawn = docs.where(chance < share[F.col("lang")]).dropDuplicates(["lang", "hash"])
+    first = Window.partitionBy("lang").orderBy(chance, "hash")
+    sample = drawn.withColumn("place", F.row_number().over(first)).where(F.col("place") <= sample_docs)
+    table = sample.select("text", "lang").toArrow().combine_chunks()
     return train(table["text"].combine_chunks(), table["lang"].to_pylist())
 
 
