@@ -74,6 +74,23 @@ def test_edits_noise_repeats_and_versions(spark):
     assert got[0][0][3] == pytest.approx(1 - 1 / len(licenses.prepare_notices([NOTICES[2]])[0].words))
 
 
+def test_sister_licenses_keep_their_names(spark):
+    gnu = (
+        "you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by"
+        " the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        gnu.format("Lesser", "2.1"): ["LGPL-2.1-or-later"],
+        gnu.format("Affero", "3"): ["AGPL-3.0-or-later"],
+        "Licensed under CC BY-NC-ND 4.0.": ["CC-BY-NC-ND-4.0"],
+        "Licensed under CC BY-SA 3.0.": [],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1-or-later"],
+        "Licensed under CC0 1.0.": ["CC0-1.0"],
+        "Released under one two three the MIT License.": [],
+    }
+    assert [[n[0] for n in notices] for notices in found(spark, list(texts))] == list(texts.values())
+
+
 def test_empty_tables_and_templates(spark):
     assert found(spark, ["Released under the MIT License."], [("none", "..."), ("none", "")]) == [[]]
     docs = spark.createDataFrame([], "doc_id bigint, text string")

@@ -2,7 +2,8 @@
 
 A text and a template are aligned on the words that occur exactly once in both:
 the longest run of them in the same order is kept, and the gaps between them are
-aligned the same way.  The share of the template's words aligned is its coverage.
+aligned the same way.  The words aligned, as a share of the template's words or of
+the words they span in the text, whichever are more, are its coverage.
 """
 
 from __future__ import annotations
@@ -19,6 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemesh.llm import words
 
+_GRANT = (
+    "you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published"
+    " by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
+)
+_IDENTIFIERS = [
+    "MIT", "ISC", "Unlicense", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "EPL-1.0", "EPL-2.0", "CC0-1.0",
+    *[f"{name}{end}" for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for end in ("-only", "-or-later")],
+    *[f"CC-BY{part}-4.0" for part in ("", "-SA", "-ND", "-NC", "-NC-SA", "-NC-ND")],
+]
+
 #: Notices by license: one-line grants and the openings of the license texts.
 STANDARD_NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -56,8 +67,45 @@ STANDARD_NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *[
+        (
+            f"{name}-{float(version)}-or-later",
+            f"you can redistribute it and/or modify it under the terms of the GNU {title} General Public License as"
+            f" published by the Free Software Foundation, either version {version} of the License, or (at your"
+            " option) any later version",
+        )
+        for name, title, version in [
+            ("LGPL", "Library", "2"), ("LGPL", "Lesser", "2.1"),
+        ]
+    ],
+    ("LGPL-3.0-or-later", _GRANT.format("Lesser")),
+    ("AGPL-3.0-or-later", _GRANT.format("Affero")),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    *[
+        (f"CC-BY{short}-4.0", f"licensed under a Creative Commons Attribution{long} 4.0 International License")
+        for short, long in [
+            ("", ""), ("-SA", "-ShareAlike"), ("-ND", "-NoDerivatives"), ("-NC", "-NonCommercial"),
+            ("-NC-SA", "-NonCommercial-ShareAlike"), ("-NC-ND", "-NonCommercial-NoDerivatives"),
+        ]
+    ],
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "dedicated to the public domain under the Creative Commons CC0 1.0 Universal"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    *[(name, f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS],
 ]
 
+#: Words that tell a license from its sisters: a notice has those of its template and no others.
+DECISIVE = (
+    "0 1 2 3 4 5 6 7 8 9 lesser library affero by sa nd nc sharealike noderivatives noderivs noncommercial cc0"
+    " mit isc bsd apache gpl lgpl agpl mpl epl unlicense only"
+)
+
 #: Every ASCII byte that is neither letter nor digit parts words.
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[[b for b in range(128) if not chr(b).isalnum()]] = ord(" ")
@@ -71,6 +119,19 @@ class Notice(NamedTuple):
     words: list[int]  # numbers of the words in the template's own vocabulary
     vocabulary: np.ndarray  # sorted word hashes
     counts: np.ndarray  # how often the template has each
+    decisive: np.ndarray  # hashes of its decisive words, in order
+
+
+def _hashes(text: str) -> np.ndarray:
+    data, at = words.text_bytes(pa.array([text], pa.string()))
+    return words.split_words(_FOLD[data], at).hashes
+
+
+_DECISIVE_HASHES = _hashes(DECISIVE)
+
+
+def _decisive(hashes: np.ndarray) -> np.ndarray:
+    return hashes[np.isin(hashes, _DECISIVE_HASHES)]
 
 
 def prepare_notices(templates: list[tuple[str, str]]) -> list[Notice]:
@@ -81,7 +142,7 @@ def prepare_notices(templates: list[tuple[str, str]]) -> list[Notice]:
             hashes = words.split_words(_FOLD[data], at).hashes
             if len(hashes):
                 vocabulary, numbers, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-                found.append(Notice(name, number, numbers.tolist(), vocabulary, counts))
+                found.append(Notice(name, number, numbers.tolist(), vocabulary, counts, _decisive(hashes)))
     return found
 
 
@@ -126,6 +187,17 @@ def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def drawn_together(matched: list[tuple[int, int]], text: list[int]) -> list[tuple[int, int]]:
+    """The alignment with words moved next to their neighbours where the text has them there too."""
+    matched = list(matched)
+    for order, step in ((range(len(matched) - 2, -1, -1), 1), (range(1, len(matched)), -1)):
+        for k in order:
+            (a, b), (near, other) = matched[k], matched[k + step]
+            if other - b == step and text[near - step] == text[a]:
+                matched[k] = near - step, b
+    return matched
+
+
 def _notices_in(hashes: np.ndarray, notice: Notice, coverage: float) -> Iterator[tuple[float, int, int]]:
     """Coverage, first word and end word of the template's places in one document."""
     size = len(notice.words)
@@ -142,9 +214,17 @@ def _notices_in(hashes: np.ndarray, notice: Notice, coverage: float) -> Iterator
         inside = number[a:b][known[a:b]]
         if np.minimum(np.bincount(inside, minlength=len(notice.counts)), notice.counts).sum() < need:
             continue
-        matched = align(np.where(known[a:b], number[a:b], -1).tolist(), notice.words)
-        if len(matched) >= need:
-            yield len(matched) / size, a + matched[0][0], a + matched[-1][0] + 1
+        text = np.where(known[a:b], number[a:b], -1).tolist()
+        matched = drawn_together(align(text, notice.words), text)
+        # Stray words at both ends are left out where that makes the notice denser.
+        spans = [
+            ((j - i) / max(size, matched[j - 1][0] + 1 - matched[i][0]), a + matched[i][0], a + matched[j - 1][0] + 1)
+            for i in range(len(matched) - need + 1)
+            for j in range(i + need, len(matched) + 1)
+        ]
+        share, first, end = max(spans, default=(0, 0, 0), key=lambda s: (s[0], -s[1]))
+        if share >= coverage - 1e-9 and share and np.array_equal(_decisive(hashes[first:end]), notice.decisive):
+            yield share, first, end
 
 
 def find_notices(hashes: np.ndarray, notices: list[Notice], coverage: float) -> list[tuple[int, float, int, int]]:
@@ -153,7 +233,13 @@ def find_notices(hashes: np.ndarray, notices: list[Notice], coverage: float) ->
     Where places overlap, the one with the most template words aligned stays,
     of equal ones the one with the higher coverage, then the earlier template.
     """
-    found = [(k, *place) for k, notice in enumerate(notices) for place in _notices_in(hashes, notice, coverage)]
+    # Most documents lack words of most templates; sorted once, their words tell so quickly.
+    own = np.unique(hashes)
+    found = []
+    for k, notice in enumerate(notices):
+        place = np.minimum(np.searchsorted(own, notice.vocabulary), len(own) - 1)
+        if len(own) and notice.counts[own[place] == notice.vocabulary].sum() >= coverage * len(notice.words) - 1e-9:
+            found += [(k, *place) for place in _notices_in(hashes, notice, coverage)]
     found.sort(key=lambda f: (-round(f[1] * len(notices[f[0]].words)), -f[1], f[0], f[2], f[3]))
     firsts, ends, kept = [], [], []
     for notice in found:
@@ -171,7 +257,8 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]], coverage:
 
     ``docs``: doc_id, text; other columns are ignored.  ``templates``: license and
     text of each notice; ``template`` is its place in that list.  ``coverage`` is
-    the least share of a template's words that must be aligned.  Words are runs of
+    the least share of the template's words, and of the words from the first to the
+    last aligned one, that must be aligned; the ``DECISIVE`` words must all agree.  Words are runs of
     letters and digits, A-Z count as a-z; ``first_word`` and ``end_word`` count
     them from 0.  Null, empty and wordless texts have no notice; repeated rows
     each give their own.
