@@ -64,7 +64,7 @@ def pieces(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         row = end
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     room = max(PIECE_BYTES, size) + 1
     if room > PIECE_BYTES + 1:
@@ -80,12 +80,15 @@ def _power_row(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(row)
 
 
-def split_words(data: np.ndarray, at: np.ndarray) -> Words:
-    """Find and hash every word of the documents that begin at the offsets `at`."""
+def split_words(data: np.ndarray, at: np.ndarray, ink: np.ndarray | None = None) -> Words:
+    """Find and hash every word of the documents that begin at the offsets `at`.
+
+    `ink` tells which bytes belong to words; by default all but blanks do.
+    """
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none.astype(np.uint64), none, none, np.zeros(len(at), np.int64))
-    ink = ~_BLANK[data]
+    ink = ~_BLANK[data] if ink is None else ink
     cut = np.zeros(len(data) + 1, bool)
     cut[at] = True
     begins = ink.copy()
@@ -93,7 +96,7 @@ def split_words(data: np.ndarray, at: np.ndarray) -> Words:
     stops = ink.copy()
     stops[:-1] &= ~ink[1:] | cut[1:-1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    up, down = _powers(len(data))
+    up, down = powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * up[: len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
