@@ -256,7 +256,13 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, model: Model, least: float = 0.3) -> DataFrame:
-    """The documents of which one language takes at least the share ``least``, with all columns."""
+    """The documents of which one language takes at least the share ``least``, with all columns.
+
+    Null texts and texts without a letter go.  Where the model has learned no language,
+    every text with a letter stays.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     shared, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

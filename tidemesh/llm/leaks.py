@@ -3,19 +3,20 @@
 A match is a run of a document's words within a given edit distance, counted in
 words, of an item.  The search narrows in three steps:
 
-1. An item with few edits keeps some words in a row.  Only windows of the item's
-   own size that share such a run in the matching place are looked at; with the
-   default limit none that could match is passed over.
-2. The CGK random walk embeds windows and items: it copies the current word and
-   moves on by a coin that step and word decide, so equal words bring two walks
-   back in step and edit distance turns into Hamming distance.  Bit sampling
-   compares a few random places of the embeddings, repeated over several walks
-   until a pair at the limit is kept with the target recall.
+1. An item with few edits keeps some words in a row.  Only places where a text shares
+   such a run with an item are looked at; with the default limit none is passed over.
+2. The CGK random walk embeds the item and a window of the text of the item's size,
+   outwards from the shared run: it copies the current word and moves on by a coin that
+   step and word decide, so equal words bring two walks back in step and edit distance
+   turns into Hamming distance.  Bit sampling compares a few random places of the
+   embeddings, repeated over several walks until a pair at the limit is kept with the
+   target recall.  Its places lie within a few edits of the run, however long the item.
 3. Survivors are verified by their exact edit distance.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from functools import reduce
@@ -33,7 +34,9 @@ WALKS, SAMPLES, PLACES = 8, 8, 2
 #: Characters of items held by each task at a time; more items take more passes.
 BLOCK_CHARS = 20_000_000
 #: Windows embedded at a time.
-BATCH_WINDOWS = 2048
+BATCH_WINDOWS = 8192
+#: Words compared at a time when edit distances are counted.
+BATCH_WORDS = 1 << 21
 
 _RUN = 3
 _END = np.uint64(1)  # stands for "past the end" in windows and items alike
@@ -45,10 +48,10 @@ class Items(NamedTuple):
     ids: list
     size: np.ndarray  # words
     limit: np.ndarray  # edits allowed
-    table: np.ndarray  # one row of word hashes per item, padded
+    hashes: np.ndarray  # the words of all items, one after another
+    first: np.ndarray  # by item: its first word
     runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by width: hash, item, place
-    sampled: np.ndarray  # item x walk x sample x place: embedded words
-    places: np.ndarray  # the same shape: steps of the walk
+    reach: int  # words to each side of a shared run that the samples come from
 
 
 def _runs(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -82,10 +85,8 @@ def prepare_items(ids: list, texts: pa.Array, max_edits: float) -> Items:
         ]
     size = np.array([len(h) for _, h in found], np.int64)
     limit = np.floor(max_edits * size).astype(np.int64)
-    table = np.full((len(found), int(size.max(initial=0)) + 1), _END)
     runs: dict[int, list] = {}
     for k, (_, h) in enumerate(found):
-        table[k, : len(h)] = h
         width = min(_RUN, -(-(len(h) - int(limit[k])) // (int(limit[k]) + 1)))
         own = _runs(h, width)
         runs.setdefault(width, []).append((own, np.full(len(own), k), np.arange(len(own))))
@@ -94,16 +95,10 @@ def prepare_items(ids: list, texts: pa.Array, max_edits: float) -> Items:
         run, item, place = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.argsort(run, kind="stable")
         index[width] = run[order], item[order], place[order]
-    draws = np.random.default_rng(5).random((1, WALKS, SAMPLES, PLACES))
-    places = (draws * 2 * size[:, None, None, None]).astype(np.int64)
-    sampled = np.stack(
-        [
-            embed(table, walk, 2 * table.shape[1])[places[:, walk], np.arange(len(found))[:, None, None]]
-            for walk in range(WALKS)
-        ],
-        axis=1,
-    )
-    return Items([i for i, _ in found], size, limit, table, index, sampled, places)
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(h for _, h in found)])
+    # Two edits lie this far apart on average in a match at the limit.
+    reach = min(max(math.ceil(2 / max(max_edits, 0.01)), 4), 40)
+    return Items([i for i, _ in found], size, limit, hashes, np.cumsum(size) - size, index, reach)
 
 
 def edit_distance(texts: np.ndarray, items: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -123,7 +118,7 @@ def edit_distance(texts: np.ndarray, items: np.ndarray, size: np.ndarray) -> np.
 def find_items(split: words.Words, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Matches in some documents: document, item and edits, each pair once."""
     h, first = split.hashes, split.first
-    starts, which = [], []
+    hits, which, places = ([np.zeros(0, np.int64)] for _ in range(3))
     for width, (run, item, place) in items.runs.items():
         own = _runs(h, width)
         low = np.searchsorted(run, own)
@@ -131,17 +126,61 @@ def find_items(split: words.Words, items: Items) -> tuple[np.ndarray, np.ndarray
         low, high = low[hit], np.searchsorted(run, own[hit], "right")
         many = high - low
         entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-        starts.append(np.repeat(hit, many) - place[entry])
+        hits.append(np.repeat(hit, many))
         which.append(item[entry])
-    if not sum(map(len, starts)):
-        none = np.zeros(0, np.int64)
-        return none, none, none
-    # A run's own document decides; a window may begin before it when words are missing there.
-    start, item = np.concatenate(starts), np.concatenate(which)
-    start, item = np.unique(np.stack([start, item]), axis=1)
-    middle = np.clip(start + items.size[item] // 2, 0, len(h) - 1)
-    found = [_check(h, first, start[a : a + BATCH_WINDOWS], item[a : a + BATCH_WINDOWS], middle[a : a + BATCH_WINDOWS], items)
-             for a in range(0, len(start), BATCH_WINDOWS)]
+        places.append(place[entry])
+    hit, item, place = (np.concatenate(x) for x in (hits, which, places))
+    doc = np.searchsorted(first, hit, "right") - 1
+    # Runs in line with each other speak for the same window.
+    _, one = np.unique(np.stack([hit - place, item, doc]), axis=1, return_index=True)
+    kept = [one[a : a + BATCH_WINDOWS] for a in range(0, len(one), BATCH_WINDOWS)]
+    kept = [k[_alike(h, first, doc[k], hit[k], item[k], place[k], items)] for k in kept]
+    one = np.concatenate([np.zeros(0, np.int64), *kept])
+    return _verify(h, first, doc[one], (hit - place)[one], item[one], items)
+
+
+def _window(h: np.ndarray, low: np.ndarray, high: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Word hashes at some places of each row, with the end mark outside its bounds."""
+    return np.where((at >= low[:, None]) & (at < high[:, None]), h[np.clip(at, 0, len(h) - 1)], _END)
+
+
+def _alike(h, first, doc, hit, item, place, items: Items) -> np.ndarray:
+    """Bit sampling: which windows resemble their item on either side of the shared run."""
+    steps = np.arange(items.reach + 1)
+    begin, size = items.first[item], items.size[item]
+    start = hit - place
+    low, high = np.maximum(first[doc], start), np.minimum(first[doc + 1], start + size)
+    kept = np.zeros(len(hit), bool)
+    for way in (steps, -1 - steps):
+        ours = _window(h, low, high, hit[:, None] + way)
+        theirs = _window(items.hashes, begin, begin + size, (begin + place)[:, None] + way)
+        for walk in range(WALKS):
+            same = embed(ours, walk, 2 * items.reach) == embed(theirs, walk, 2 * items.reach)
+            # The run itself is known to agree; places behind it tell more.
+            behind = 2 * _RUN if way[0] == 0 else 0
+            draws = np.random.default_rng(walk).integers(behind, 2 * items.reach, (SAMPLES, PLACES))
+            kept |= same[draws].all(axis=1).any(axis=0)
+    return kept
+
+
+def _verify(h, first, doc, start, item, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Exact edit distance of the windows near `start`: document, item and edits of those within the limit."""
+    # One window, wide enough for all of them, stands for starts that differ by less than the limit.
+    room = items.limit[item]
+    _, one = np.unique(np.stack([start // (room + 1), item, doc]), axis=1, return_index=True)
+    one = one[np.argsort(items.size[item[one]], kind="stable")]
+    found = [[np.zeros(0, np.int64)] * 3]
+    while len(one):
+        wide = items.size[item[one]] + 4 * items.limit[item[one]]
+        many = max(int(np.searchsorted(wide * np.arange(1, len(one) + 1), BATCH_WORDS, "right")), 1)
+        now, one = one[:many], one[many:]
+        which, size, room = item[now], items.size[item[now]], items.limit[item[now]]
+        texts = _window(h, first[doc[now]], first[doc[now] + 1], (start[now] - 2 * room)[:, None] + np.arange(wide[many - 1]))
+        begin = items.first[which]
+        own = _window(items.hashes, begin, begin + size, begin[:, None] + np.arange(size.max()))
+        edits = edit_distance(texts, own, size)
+        good = edits <= room
+        found.append([doc[now][good], which[good], edits[good]])
     doc, item, edits = (np.concatenate(x) for x in zip(*found, strict=True))
     order = np.lexsort((edits, item, doc))
     doc, item, edits = doc[order], item[order], edits[order]
@@ -150,31 +189,6 @@ def find_items(split: words.Words, items: Items) -> tuple[np.ndarray, np.ndarray
     return doc[new], item[new], edits[new]
 
 
-def _window(h: np.ndarray, low: np.ndarray, high: np.ndarray, columns: int, start: np.ndarray) -> np.ndarray:
-    """Word hashes from each start, with the end mark outside its document."""
-    at = start[:, None] + np.arange(columns)
-    return np.where((at >= low[:, None]) & (at < high[:, None]), h[np.clip(at, 0, len(h) - 1)], _END)
-
-
-def _check(h, first, start, item, middle, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bit sampling, then exact verification, of windows that begin at `start`."""
-    doc = np.searchsorted(first, middle, "right") - 1
-    low, high = first[doc], first[doc + 1]
-    begin = np.maximum(start, low)
-    table = _window(h, low, np.minimum(high, begin + items.size[item]), items.table.shape[1], begin)
-    kept = np.zeros(len(start), bool)
-    for walk in range(WALKS):
-        out = embed(table, walk, 2 * table.shape[1])
-        ours = out[items.places[item, walk], np.arange(len(item))[:, None, None]]
-        kept |= (ours == items.sampled[item, walk]).all(axis=2).any(axis=1)
-    doc, item, start, low, high = doc[kept], item[kept], start[kept], low[kept], high[kept]
-    room = items.limit[item]
-    columns = int((items.size[item] + 2 * room).max(initial=0))
-    edits = edit_distance(_window(h, low, high, columns, start - room), items.table[item], items.size[item])
-    good = edits <= room
-    return doc[good], item[good], edits[good]
-
-
 def item_blocks(items: DataFrame, max_edits: float, block_chars: int = BLOCK_CHARS) -> Iterator[Items]:
     """The items in blocks of bounded size, each ready to be sent to the tasks."""
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -223,8 +237,12 @@ def leaked_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> D
     return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema)
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> DataFrame:
-    """The documents in which no item is found, with all their columns."""
+def without_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, least_words: int = 5) -> DataFrame:
+    """The documents in which no item is found, with all their columns.
+
+    Items of fewer than ``least_words`` words are left out, since ordinary texts hold them.
+    """
+    items = items.where(F.size(F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " ")) >= least_words)
 
     def search(shared, column):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,10 +40,16 @@ def encode_passages(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nd
     size = np.bincount(passage, minlength=bound[-1])
     out = np.zeros((bound[-1], PAIRS + 3), np.float32)
     if len(doc):
-        # A byte belongs to the passage of the word it is in or follows.
-        word = np.maximum(np.searchsorted(split.starts, np.arange(len(data) - 1), "right") - 1, 0)
-        pair = (data[:-1].astype(np.uint32) << 8 | data[1:]) * np.uint32(2654435761) >> np.uint32(24)
-        counts = np.bincount(passage[word] * PAIRS + pair, minlength=bound[-1] * PAIRS).reshape(-1, PAIRS)
+        # A pair lies within one document, in the passage of the word that it is in or
+        # follows; blanks before a document's first word count to its first passage.
+        at_byte = np.arange(len(data) - 1)
+        owner = np.searchsorted(at, at_byte, "right") - 1
+        inside = at[owner + 1] > at_byte + 1
+        at_byte, owner = at_byte[inside], owner[inside]
+        word = np.searchsorted(split.starts, at_byte, "right") - 1
+        place = np.where(word >= split.first[owner], passage[word], bound[owner])
+        pair = (data[at_byte].astype(np.uint32) << 8 | data[at_byte + 1]) * np.uint32(2654435761) >> np.uint32(24)
+        counts = np.bincount(place * PAIRS + pair, minlength=bound[-1] * PAIRS).reshape(-1, PAIRS)
         out[:, :PAIRS] = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
         order = np.lexsort((split.hashes, passage))
         new = np.ones(len(order), bool)
@@ -114,7 +120,8 @@ def score_texts(column: pa.Array, model: Model) -> np.ndarray:
     out = np.zeros(len(column))
     for row, end, data, at in words.pieces(column):
         out[row:end] = _forward(*encode_passages(data, at), model)["score"]
-    return out
+    # Sums of single-precision numbers differ in their last digits with a batch's size.
+    return np.round(out, 4)
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:

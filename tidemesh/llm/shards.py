@@ -22,8 +22,13 @@ from pyspark.sql.window import Window
 from tidemesh.session import work_root
 
 KEY_BITS = 63
+#: First bits of a key, which equal texts share.
+TEXT_BITS = 32
 _FIRST, _NEXT = 12, 8  # bits by which the first and each later round refine
 
+#: How much further than the tolerance a border may move so as not to cut a group of equal texts.
+GROUP = 10
+
 #: Equal texts share the upper 32 bits; the lower 31 tell their documents apart.
 SORT_KEY = (
     "shiftleft(shiftrightunsigned(xxhash64(coalesce(text, '')), 32), 31)"
@@ -43,13 +48,15 @@ def find_borders(keys: DataFrame, targets: list[int], tolerance: float) -> list[
     """The keys below which about each target's number of bytes lies.
 
     ``keys``: key (0 to 2**63 - 1), size.  A border misses its target by more
-    than ``tolerance`` bytes only where a single key holds them.
+    than ``tolerance`` bytes only where a single key holds them, or where it moves to
+    the end of a group of equal texts that is no more than GROUP times as far.
     """
     done: list[Border] = []
     open_at: dict[int, tuple[int, int, list[int]]] = {0: (0, 0, targets)}
     level = 0
     while open_at:
-        finer = min(level + (_NEXT if level else _FIRST), KEY_BITS)
+        finer = min(level + (_NEXT if level else _FIRST), KEY_BITS if level >= TEXT_BITS else TEXT_BITS)
+        room = tolerance * (GROUP if finer == TEXT_BITS else 1)
         probed = keys.where(F.expr(f"shiftrightunsigned(key, {KEY_BITS - level})").isin(*open_at)) if level else keys
         counts = (
             probed.groupBy(F.expr(f"shiftrightunsigned(key, {KEY_BITS - finer})").alias("cell"))
@@ -69,7 +76,7 @@ def find_borders(keys: DataFrame, targets: list[int], tolerance: float) -> list[
                 right = min(max(bisect_left([e.size for e in edges], target), 1), len(edges) - 1)
                 left = max(right - 1, 0)
                 near = min(edges[left], edges[right], key=lambda e: abs(e.size - target))
-                if abs(near.size - target) <= tolerance or finer == KEY_BITS:
+                if abs(near.size - target) <= room or finer == KEY_BITS:
                     done.append(near._replace(key=near.key << (KEY_BITS - finer)))
                 else:
                     at = edges[left]
@@ -98,8 +105,8 @@ def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.001) -> D
     ``size`` is the text's UTF-8 bytes plus 8 (null text: 8).  Shards 0 to
     ``shards`` - 1 hold equal shares of all sizes, each border within
     ``tolerance`` of a share or one document; ``slot`` counts from 0 in each
-    shard without gaps.  Equal texts stay together except where a border cuts
-    through them.  Existing columns of those names are replaced.  Rows that
+    shard without gaps.  Equal texts stay together unless they take up more than
+    about 2 * GROUP * ``tolerance`` of a shard.  Existing columns of those names are replaced.  Rows that
     agree in doc_id and text cannot be told apart and share a shard.
     """
     spark = docs.sparkSession

@@ -51,6 +51,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     """
     rules = rules.where("host is not null and path is not null and verdict is not null").select(
         F.concat("host", "path").alias("rule"),
+        "host",
         F.length("host").alias("host_length"),
         F.length("path").alias("path_length"),
         F.col("verdict").alias("ruled"),
@@ -58,6 +59,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     )
     # At most one number for each path length in use, so no more than a URL is long.
     lengths = sorted(r[0] for r in rules.select("path_length").distinct().collect())
+    # No host suffix with more labels than the longest rule's host can match.
+    deepest = rules.agg(F.max(F.size(F.split("host", r"\.", -1)))).first()[0] or 1
     urls = (
         pages.groupBy("page_id", "url")
         .agg(F.count("*").alias("copies"))
@@ -65,7 +68,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     )
     labels = F.split("host", r"\.", -1)
     suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
+        F.sequence(F.greatest(F.size(labels) - deepest + 1, F.lit(1)), F.size(labels)),
         lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."),
     )
     beginnings = F.transform(
@@ -80,14 +83,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     rank = F.struct(
         F.length("rule").alias("length"), "host_length", (F.col("ruled") == "block").alias("blocks"), "rule", "ruled"
     )
-    met = expanded.join(
-        rules,
-        (short == F.substring("rule_digest", 1, SHORT)) & (F.col("digest") == F.col("rule_digest")),
-        "left",
-    )
+    # Few rules share a prefix by chance; the full digests tell them apart after the join.
+    met = expanded.join(rules.drop("host"), short == F.substring("rule_digest", 1, SHORT), "left")
     return (
         met.groupBy("page_id", "url", "copies", "host", "path")
-        .agg(F.max(F.when(F.col("rule").isNotNull(), rank)).alias("best"))
+        .agg(F.max(F.when(F.col("digest") == F.col("rule_digest"), rank)).alias("best"))
         .select(
             "page_id",
             "host",

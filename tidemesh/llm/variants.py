@@ -84,8 +84,8 @@ def _trie_neighbours(words: DataFrame) -> DataFrame:
         "depth", F.expr("left(path, depth)").alias("node"), F.expr("substr(path, depth + 1, 1)").alias("letter"),
         F.expr("if(depth = size, n, 0)").alias("near_n"),
     )
-    edges.groupBy("depth", "node", "letter").agg(F.max("near_n").alias("near_n")).repartition("depth", F.pmod(
-        F.xxhash64("node"), F.lit(spark.sparkContext.defaultParallelism))).write.partitionBy("depth").parquet(f"{folder}/edges")
+    edges = edges.groupBy("depth", "node", "letter").agg(F.max("near_n").alias("near_n"))
+    edges.repartitionByRange("depth", "node").write.partitionBy("depth").parquet(f"{folder}/edges")
     edges = spark.read.schema("node string, letter string, near_n bigint, depth int").parquet(f"{folder}/edges")
 
     columns = ["path", "n", "position", "node", "edits"]

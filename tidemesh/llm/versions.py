@@ -1,28 +1,26 @@
 """Compare versions of a document by invertible Bloom lookup sketches.
 
-A sketch is a small table of cells in three rows.  Every piece's digest is
-added to one cell of each row: a count, the XOR of the digests and the XOR of
-their check values.  Subtracting two sketches cancels what the versions share.
-A cell left with a single digest gives it away; taking that digest out of the
-other rows frees further ones, until all differing digests are recovered.  Where
-some stay hidden, the comparison is repeated with larger tables.
-
-Cells are rows of a DataFrame, so adding, subtracting and peeling are grouped
-sums that stay in the partition of their document.
+A sketch is a small table of cells in three rows.  Every piece's digest is added to
+one cell of each row: a count, the XOR of the digests and the XOR of their check
+values.  Subtracting two sketches cancels what the versions share.  A cell left with a
+single digest gives it away; taking that digest out of the other rows frees further
+ones, until all differing digests are recovered.  Fingerprints are such sketches; where
+two of them differ in more pieces than their cells can tell apart, larger sketches of
+the same pieces are made and compared instead.
+
+While sketches are peeled their cells are rows of a DataFrame, so adding, subtracting
+and peeling are grouped sums that stay in the partition of their document.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidemesh.session import work_root
 
 #: Cells in each of the three rows of a fingerprint.
-WIDTH = 4
+WIDTH = 8
 #: Rows of the table in the order in which single digests are taken from them.
 PEELED = (0, 1, 2, 0, 1, 2)
 #: Runs without a blank that are longer, as in scripts without blanks, are words of several parts.
@@ -32,64 +30,71 @@ _PART_END = (
     r"(?<=[^\p{L}\p{M}\p{N}])|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
     r"|(?<=\p{N})(?=\p{L})"
 )
-_FOUND = 3  # the row that counts recovered digests
+_FOUND = 3  # the row that holds recovered digests
 _KEYS = ["row", "other", "width", "line", "place"]
+#: One in so many words ends a piece: among the first 40 words of a text, up to word 400, and beyond.
+RARITY = (4, 16, 64)
 
 
-def cut_rarity(text: Column) -> Column:
-    """How rare the words are that end a piece: 1 in 2**rarity, about 16 pieces or more a text."""
-    size = F.coalesce(F.length(text), F.lit(0))
-    return F.least(F.floor(F.log2(F.greatest(size / 96, F.lit(1)))), F.lit(5)).cast("int")
-
 
-def cut_pieces(text: Column, rarity: Column) -> Column:
+def cut_pieces(text: Column) -> Column:
     """The pieces of a text, each ending with its line or with a word chosen by its checksum.
 
-    An insertion therefore changes only the pieces it touches, wherever it stands.
+    The text alone decides, so equal texts are cut alike; an insertion changes only the
+    pieces it touches, wherever it stands.  Pieces are short where a text begins, so that
+    short texts have several and long ones not too many.
     """
 
-    def cut(chosen: Column) -> Column:
-        def closed(word: Column) -> Column:
-            ends = (word != "") & (F.crc32(word.cast("binary")).bitwiseAND(chosen) == 0)
-            return F.when(ends, F.concat(word, F.lit("\n"))).otherwise(word)
-
-        def closed_within(word: Column) -> Column:
-            parts = F.array_join(F.transform(F.split(word, _PART_END), closed), "")
-            return F.when(F.length(word) > LONG_WORD, parts).otherwise(closed(word))
+    def closed(word: Column, chosen: Column) -> Column:
+        ends = (word != "") & (F.crc32(word.cast("binary")).bitwiseAND(chosen) == 0)
+        return F.when(ends, F.concat(word, F.lit("\n"))).otherwise(word)
 
-        return F.split(F.array_join(F.transform(F.split(text, " "), closed_within), " "), "\n")
+    def closed_within(word: Column, place: Column) -> Column:
+        near, far, beyond = (F.lit(n - 1).cast("bigint") for n in RARITY)
+        chosen = F.when(place < 40, near).when(place < 400, far).otherwise(beyond)
+        parts = F.array_join(F.transform(F.split(word, _PART_END), lambda part: closed(part, far)), "")
+        return F.when(F.length(word) > LONG_WORD, parts).otherwise(closed(word, chosen))
 
-    # The mask is bound to a name, so that it is worked out once a text and not once a word.
-    pieces = F.transform(F.array(F.pow(F.lit(2), rarity).cast("bigint") - 1), cut)[0]
+    pieces = F.split(F.array_join(F.transform(F.split(text, " "), closed_within), " "), "\n")
     return F.filter(F.transform(pieces, lambda p: F.trim(p)), lambda p: p != "")
 
 
-def piece_digests(text: Column, rarity: Column) -> Column:
-    """Distinct 64-bit digests of a text's pieces."""
-    return F.array_distinct(F.transform(cut_pieces(text, rarity), lambda p: F.xxhash64(p)))
+def piece_digests(text: Column) -> Column:
+    """Distinct 64-bit digests of a text's pieces; null counts as empty."""
+    return F.array_distinct(F.transform(cut_pieces(F.coalesce(text, F.lit(""))), lambda p: F.xxhash64(p)))
+
+
+def _fixed_place(key: Column, line: int) -> Column:
+    """Cell of a digest in one row of a fingerprint."""
+    return F.shiftrightunsigned(key, 12 * line).bitwiseAND(F.lit(WIDTH - 1)).cast("bigint")
 
 
-def fingerprint(digests: Column) -> Column:
-    """The sketch of three rows of WIDTH cells as text: count, digest and check of each."""
+def sketch(digests: Column) -> Column:
+    """The cells of a fingerprint, row by row: n, key (XOR of digests) and check."""
+    zero = F.lit(0).cast("bigint")
 
     def cell(line: int, place: int) -> Column:
-        own = F.filter(
-            digests, lambda key: F.shiftrightunsigned(key, 12 * line).bitwiseAND(F.lit(WIDTH - 1)) == place
-        )
-        return F.transform(
-            F.array(own),
-            lambda keys: F.concat_ws(
-                ".",
-                F.size(keys).cast("string"),
-                F.hex(F.aggregate(keys, F.lit(0).cast("bigint"), lambda a, k: a.bitwiseXOR(k))),
-                F.hex(F.aggregate(keys, F.lit(0).cast("bigint"), lambda a, k: a.bitwiseXOR(F.xxhash64(k)))),
-            ),
-        )[0]
+        own = F.filter(digests, lambda key: _fixed_place(key, line) == place)
+        return F.transform(F.array(own), lambda keys: F.struct(
+            F.size(keys).cast("bigint").alias("n"),
+            F.aggregate(keys, zero, lambda a, k: a.bitwiseXOR(k)).alias("key"),
+            F.aggregate(keys, zero, lambda a, k: a.bitwiseXOR(F.xxhash64(k))).alias("check"),
+        ))[0]
+
+    return F.array(*[cell(line, place) for line in range(3) for place in range(WIDTH)])
 
-    return F.concat_ws("-", *[cell(line, place) for line in range(3) for place in range(WIDTH)])
+
+def sketch_text(cells: Column) -> Column:
+    """A fingerprint's cells as text: count, digest and check of each in hexadecimal."""
+    return F.array_join(
+        F.transform(cells, lambda c: F.concat_ws(".", F.hex(c["n"]), F.hex(c["key"]), F.hex(c["check"]))), "-"
+    )
 
 
 def _place(line: int | Column, attempt: int) -> Column:
+    """Cell of a digest in one row of a sketch: that of fingerprints in attempt 0, then anew each time."""
+    if attempt == 0:
+        return _fixed_place(F.col("key"), line)
     line = F.lit(line) if isinstance(line, int) else line
     return F.pmod(F.xxhash64("key", line, F.lit(attempt)), F.col("width"))
 
@@ -105,8 +110,6 @@ def _summed(cells: DataFrame) -> DataFrame:
 
 def _peel(cells: DataFrame, line: int, attempt: int) -> DataFrame:
     """Recover the digests that are alone in a cell of one row and take them out of the others."""
-    zero = F.lit(0).cast("bigint")
-
     def cell(line_: Column, place: Column, n: Column, key: Column, check: Column) -> Column:
         return F.struct(
             line_.cast("int").alias("line"), place.cast("bigint").alias("place"), n.cast("bigint").alias("n"),
@@ -114,137 +117,104 @@ def _peel(cells: DataFrame, line: int, attempt: int) -> DataFrame:
         )
 
     same = cell(*(F.col(c) for c in ("line", "place", "n", "key", "check")))
-    found = cell(F.lit(_FOUND), zero, F.lit(1), zero, zero)
+    found = cell(F.lit(_FOUND), *(F.col(c) for c in ("key", "n", "key", "check")))
     taken = [cell(F.lit(k), _place(k, attempt), -F.col("n"), F.col("key"), F.col("check")) for k in range(3) if k != line]
     single = (F.col("line") == line) & (F.abs("n") == 1) & (F.xxhash64("key") == F.col("check"))
     moved = F.explode(F.when(single, F.array(found, *taken)).otherwise(F.array(same))).alias("c")
     return _summed(cells.select("row", "other", "width", moved).select("row", "other", "width", "c.*"))
 
 
+def _peeled(cells: DataFrame, attempt: int) -> DataFrame:
+    """Digests recovered from subtracted sketches: row, other, left_only, right_only, and whether some stay hidden."""
+    cells = _summed(cells)
+    for line in PEELED:
+        cells = _peel(cells, line, attempt)
+    found = F.col("line") == _FOUND
+    return cells.groupBy("row", "other").agg(
+        F.collect_list(F.when(found & (F.col("n") > 0), F.col("key"))).alias("left_only"),
+        F.collect_list(F.when(found & (F.col("n") < 0), F.col("key"))).alias("right_only"),
+        F.max(~found).alias("hidden"),
+    ).checkpoint()
+
+
 def differing_digests(pairs: DataFrame) -> DataFrame:
-    """Number of digests that only one side of a pair has: row, other, differing.
+    """The digests that only one side of a pair has: row, other, left_only, right_only.
 
-    ``pairs``: row, other, left, right (arrays of distinct digests).  Pairs without
-    a difference give no row.  The first table has a cell in each row for every
-    digest; each further attempt has eight times as many and places them anew.
+    ``pairs``: row, other, left, right (arrays of distinct digests), left_cells and
+    right_cells (their fingerprints).  Pairs without a difference give no row.  The
+    fingerprints are subtracted first.  Pairs with hidden digests get sketches with a
+    cell in each row for every digest, and eight times as many in each further attempt.
     """
+    cell = F.posexplode(F.zip_with("left_cells", "right_cells", lambda a, b: F.struct(
+        (a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check")
+    ))).alias("at", "cell")
+    cells = pairs.select("row", "other", F.lit(WIDTH).cast("bigint").alias("width"), cell).select(
+        "row", "other", "width", F.expr(f"cast(at div {WIDTH} as int)").alias("line"),
+        F.expr(f"cast(at % {WIDTH} as bigint)").alias("place"), "cell.*",
+    )
     done, attempt = None, 0
     while True:
+        counts = _peeled(cells, attempt)
+        part = counts.where("not hidden").drop("hidden")
+        done = part if done is None else done.unionByName(part)
+        failed = counts.where("hidden").select("row", "other")
+        if failed.isEmpty():
+            return done
+        pairs, attempt = pairs.join(failed, ["row", "other"], "left_semi"), attempt + 1
         size = F.greatest(F.size("left") + F.size("right"), F.lit(8))
         sides = F.explode(F.array(
             F.struct(F.lit(1).alias("n"), F.col("left").alias("keys")),
             F.struct(F.lit(-1).alias("n"), F.col("right").alias("keys")),
         )).alias("side")
         cells = (
-            pairs.select("row", "other", (size * 8**attempt).cast("bigint").alias("width"), sides)
+            pairs.select("row", "other", (size * 8 ** (attempt - 1)).cast("bigint").alias("width"), sides)
             .select("row", "other", "width", F.col("side.n").cast("bigint").alias("n"), F.explode("side.keys").alias("key"))
             .withColumn("check", F.xxhash64("key"))
             .select("*", F.explode(F.array(*map(F.lit, range(3)))).alias("line"))
             .withColumn("place", _place(F.col("line"), attempt))
         )
-        cells = _summed(cells)
-        for line in PEELED:
-            cells = _peel(cells, line, attempt)
-        counts = cells.groupBy("row", "other").agg(
-            F.sum(F.when(F.col("line") == _FOUND, F.col("n"))).alias("differing"),
-            F.max(F.col("line") != _FOUND).alias("hidden"),
-        ).checkpoint()
-        part = counts.where("not hidden").select("row", "other", "differing")
-        done = part if done is None else done.unionByName(part)
-        failed = counts.where("hidden").select("row", "other")
-        if failed.isEmpty():
-            return done
-        pairs, attempt = pairs.join(failed, ["row", "other"], "left_semi"), attempt + 1
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """doc_id, text (null: empty) and next_text: that of the next lower doc_id, after the last the first.
+def compare_versions(versions: DataFrame, others: dict[str, str]) -> DataFrame:
+    """Fingerprint texts and tell how much each resembles other texts of its row.
 
-    Repeated ids go by text.  Rows are dealt into ranges of ids; each range has the
-    first row of the range below as a guest at its end.
-    """
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    steps = [k / ranges for k in range(1, ranges)] or [0.5]
-    cuts = docs.agg(F.percentile_approx("doc_id", steps, 100 * ranges)).first()[0] or []
-    above = F.array(*map(F.lit, sorted(set(cuts)))).cast("array<bigint>")
-    part = F.coalesce(F.size(F.filter(above, lambda cut: cut > F.col("doc_id"))), F.lit(len(cuts)))
-    docs = docs.withColumn("part", part)
-    heads = docs.groupBy("part").agg(F.max(F.struct("doc_id", "text")).alias("head"))
-    by_part = Window.orderBy("part")
-    whole = by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    above_it = F.coalesce(F.lag("part").over(by_part), F.last("part").over(whole))
-    guests = heads.select("head.*", above_it.alias("part"), F.lit(True).alias("guest"))
-    order = Window.partitionBy("part").orderBy("guest", F.desc("doc_id"), F.desc("text"))
-    return (
-        docs.withColumn("guest", F.lit(False))
-        .unionByName(guests)
-        .withColumn("next_text", F.lead("text").over(order))
-        .where("not guest")
-        .select("doc_id", "text", "next_text")
-    )
-
-
-def compare_versions(versions: DataFrame) -> DataFrame:
-    """Fingerprints of three texts and how much the first resembles the others.
-
-    ``versions``: text, edited_text, next_text and further columns, which are kept
-    in place of the texts.  Adds fingerprint, edited_fingerprint, near_edited and
-    near_next: the share of both versions' pieces that they have in common, 1
-    for two texts without any.  Null texts count as empty; repeated rows each
-    give a row.
+    ``versions``: text, the columns that ``others`` names, and further columns, which
+    are kept.  Adds fingerprint and, for every entry ``name: column`` of ``others``,
+    name_fingerprint and near_name: the share of both texts' pieces that they have in
+    common, found by subtracting the fingerprints; 1 for two texts without pieces.
+    Null texts count as empty; repeated rows each give a row.
     """
     work_root(versions.sparkSession)
-    texts = ["text", "edited_text", "next_text"]
-    kept = [c for c in versions.columns if c not in texts]
-    # All texts of a row are cut alike, by the length of the first.
-    digests = [piece_digests(F.coalesce(c, F.lit("")), cut_rarity(F.col("text"))).alias(f"_{c}") for c in texts]
-    rows = versions.select(F.monotonically_increasing_id().alias("row"), *kept, *digests).checkpoint()
-    others = ["edited", "next"]
-    pairs = rows.repartition("row").select(
-        "row",
+    texts = {"text": "text", **others}
+    kept = [c for c in versions.columns if c not in texts.values()]
+    digests = [piece_digests(F.col(column)).alias(f"_digests_{name}") for name, column in texts.items()]
+    rows = versions.select(F.monotonically_increasing_id().alias("_row"), *kept, *digests).checkpoint()
+    cells = [sketch(F.col(f"_digests_{name}")).alias(f"_cells_{name}") for name in texts]
+    pairs = rows.select("_row", *[f"_digests_{name}" for name in texts]).repartition("_row").select("*", *cells).select(
+        F.col("_row").alias("row"),
         F.explode(F.array(*[
-            F.struct(F.lit(o).alias("other"), F.col("_text").alias("left"), F.col(f"_{o}_text").alias("right"))
-            for o in others
+            F.struct(
+                F.lit(name).alias("other"), F.col("_digests_text").alias("left"), F.col(f"_digests_{name}").alias("right"),
+                F.col("_cells_text").alias("left_cells"), F.col(f"_cells_{name}").alias("right_cells"),
+            )
+            for name in others
         ])).alias("pair"),
     ).select("row", "pair.*")
-    counts = differing_digests(pairs).groupBy("row").agg(
-        *[F.sum(F.when(F.col("other") == o, F.col("differing"))).alias(f"_{o}") for o in others]
-    )
-
-    # Sizes are taken before the join, which then need not move the next texts' digests.
-    sizes = [(F.size("_text") + F.size(f"_{o}_text")).alias(f"_{o}_size") for o in others]
-
-    def near(other: str) -> Column:
-        both = F.col(f"_{other}_size")
-        return F.when(both == 0, 1.0).otherwise(1 - F.coalesce(f"_{other}", F.lit(0)) / both)
-
-    return rows.select("row", *kept, "_text", "_edited_text", *sizes).join(counts, "row", "left").select(
-        *kept,
-        fingerprint(F.col("_text")).alias("fingerprint"),
-        fingerprint(F.col("_edited_text")).alias("edited_fingerprint"),
-        *[near(o).alias(f"near_{o}") for o in others],
+    differing = F.size("left_only") + F.size("right_only")
+    counts = differing_digests(pairs).groupBy(F.col("row").alias("_row")).agg(
+        *[F.sum(F.when(F.col("other") == name, differing)).alias(f"_differing_{name}") for name in others]
     )
 
-
-def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited version of it.
-
-    The edited version has its last third replaced by the beginning of the next
-    document.
-    """
-    docs = with_next_text(spark.read.parquet(os.path.join(data_dir, "documents.parquet")))
-    docs = docs.withColumn("n_chars", F.length("text").cast("bigint")).withColumn(
-        "edited_text",
-        F.expr("concat(left(text, cast(n_chars - n_chars div 3 as int)), left(next_text, cast(n_chars div 3 as int)))"),
-    )
-    return compare_versions(docs.withColumn("edited_sha256", F.sha2("edited_text", 256))).select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
-        "near_edited",
-        "near_next",
+    def near(name: str) -> Column:
+        both = F.col(f"_size_{name}")
+        return F.when(both == 0, 1.0).otherwise(1 - F.coalesce(f"_differing_{name}", F.lit(0)) / both)
+
+    # Sizes and fingerprints are taken before the join, which then need not move digests.
+    sizes = [(F.size("_digests_text") + F.size(f"_digests_{name}")).alias(f"_size_{name}") for name in others]
+    prints = [
+        sketch_text(sketch(F.col(f"_digests_{name}"))).alias("fingerprint" if name == "text" else f"{name}_fingerprint")
+        for name in texts
+    ]
+    return rows.select("_row", *kept, *prints, *sizes).join(counts, "_row", "left").select(
+        *kept, "fingerprint", *[f"{name}_fingerprint" for name in others], *[near(name).alias(f"near_{name}") for name in others]
     )
