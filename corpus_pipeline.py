@@ -2,13 +2,17 @@
 
 Each stage takes (spark, docs, data_dir) and returns the documents it leaves;
 ``run`` writes every stage's result as Parquet and reads it back for the next.
+
+All columns of the documents come through unchanged, whatever their names.  Null and
+letterless texts go in the first stage; of repeated rows one stays in the second,
+and the mix may repeat it.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemesh.llm import jaccard, language, leaks, mixing, shards
@@ -18,7 +22,10 @@ SHARDS = 24
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or without a leading language."""
+    """Drop documents without letters or without a leading language.
+
+    In a table that names no languages, every document with a letter stays.
+    """
     return language.with_known_language(docs, language.fit_language_model(docs))
 
 
@@ -32,15 +39,38 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return leaks.without_leaks(docs, spark.read.parquet(os.path.join(data_dir, "benchmark.parquet")))
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """The documents with private names for all columns but doc_id, text and source.
+
+    Operators add columns of their own; this keeps them from replacing the documents'.
+    """
+    return docs.select(*[F.col(f"`{c}`").alias(private_name(docs, c)) for c in docs.columns])
+
+
+def private_name(docs: DataFrame, column: str) -> str:
+    return column if column in ("doc_id", "text", "source") else f"_own_{docs.columns.index(column)}"
+
+
+def with_names(docs: DataFrame, result: DataFrame) -> list[Column]:
+    """The documents' own columns of an operator's result, under their own names."""
+    return [result[private_name(docs, c)].alias(c) for c in docs.columns]
+
+
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and skip documents so that sources meet their target weights."""
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    return mixing.mix_sources(docs).where("copies > 0").select(*docs.columns, copies).drop("copy")
+    mixed = mixing.mix_sources(apart(docs)).where("copies > 0")
+    mixed = mixed.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return mixed.select(*with_names(docs, mixed))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Deal the documents into shards of near-equal bytes."""
-    return shards.shard_documents(docs, SHARDS)
+    """Deal the documents into shards of near-equal bytes: adds shard and slot.
+
+    Columns of the documents that have these names are replaced.
+    """
+    docs = docs.drop("shard", "slot")
+    dealt = shards.shard_documents(apart(docs), SHARDS)
+    return dealt.select(*with_names(docs, dealt), "shard", "slot")
 
 
 STAGES = [
