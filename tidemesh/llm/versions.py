@@ -21,8 +21,9 @@ from tidemesh.session import work_root
 
 #: Cells in each of the three rows of a fingerprint.
 WIDTH = 8
-#: Rows of the table in the order in which single digests are taken from them.
-PEELED = (0, 1, 2, 0, 1, 2)
+#: Rows of a sketch in the order in which single digests are taken from them; the larger
+#: sketches are sparse, so that fewer turns do.
+PEELED, PEELED_LARGE = (0, 1, 2, 0, 1, 2), (0, 1, 2, 0)
 #: Runs without a blank that are longer, as in scripts without blanks, are words of several parts.
 LONG_WORD = 40
 #: Parts end after a sign, a character that stands for a word or syllable, or a digit before a letter.
@@ -127,7 +128,7 @@ def _peel(cells: DataFrame, line: int, attempt: int) -> DataFrame:
 def _peeled(cells: DataFrame, attempt: int) -> DataFrame:
     """Digests recovered from subtracted sketches: row, other, left_only, right_only, and whether some stay hidden."""
     cells = _summed(cells)
-    for line in PEELED:
+    for line in PEELED_LARGE if attempt else PEELED:
         cells = _peel(cells, line, attempt)
     found = F.col("line") == _FOUND
     return cells.groupBy("row", "other").agg(
@@ -142,15 +143,23 @@ def differing_digests(pairs: DataFrame) -> DataFrame:
 
     ``pairs``: row, other, left, right (arrays of distinct digests), left_cells and
     right_cells (their fingerprints).  Pairs without a difference give no row.  The
-    fingerprints are subtracted first.  Pairs with hidden digests get sketches with a
-    cell in each row for every digest, and eight times as many in each further attempt.
+    fingerprints are subtracted first.  Pairs with hidden digests get sketches with four
+    cells in each row for every digest, and eight times as many in each further attempt.
     """
-    cell = F.posexplode(F.zip_with("left_cells", "right_cells", lambda a, b: F.struct(
+    left_over = F.zip_with("left_cells", "right_cells", lambda a, b: F.struct(
         (a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check")
-    ))).alias("at", "cell")
-    cells = pairs.select("row", "other", F.lit(WIDTH).cast("bigint").alias("width"), cell).select(
-        "row", "other", "width", F.expr(f"cast(at div {WIDTH} as int)").alias("line"),
-        F.expr(f"cast(at % {WIDTH} as bigint)").alias("place"), "cell.*",
+    ))
+    full = F.struct(F.lit(2).cast("bigint").alias("n"), *[F.lit(0).cast("bigint").alias(c) for c in ("key", "check")])
+    # Where no cell holds a single digest there is nothing to begin with: one full cell says so.
+    begins = F.exists("cells", lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"]))
+    same = F.forall("cells", lambda c: (c["n"] == 0) & (c["key"] == 0))
+    cells = (
+        pairs.select("row", "other", left_over.alias("cells"))
+        .select("row", "other", F.posexplode(F.when(begins | same, F.col("cells")).otherwise(F.array(full))).alias("at", "cell"))
+        .select(
+            "row", "other", F.lit(WIDTH).cast("bigint").alias("width"), F.expr(f"cast(at div {WIDTH} as int)").alias("line"),
+            F.expr(f"cast(at % {WIDTH} as bigint)").alias("place"), "cell.*",
+        )
     )
     done, attempt = None, 0
     while True:
@@ -167,7 +176,7 @@ def differing_digests(pairs: DataFrame) -> DataFrame:
             F.struct(F.lit(-1).alias("n"), F.col("right").alias("keys")),
         )).alias("side")
         cells = (
-            pairs.select("row", "other", (size * 8 ** (attempt - 1)).cast("bigint").alias("width"), sides)
+            pairs.select("row", "other", (size * 4 * 8 ** (attempt - 1)).cast("bigint").alias("width"), sides)
             .select("row", "other", "width", F.col("side.n").cast("bigint").alias("n"), F.explode("side.keys").alias("key"))
             .withColumn("check", F.xxhash64("key"))
             .select("*", F.explode(F.array(*map(F.lit, range(3)))).alias("line"))
@@ -194,15 +203,15 @@ def compare_versions(versions: DataFrame, others: dict[str, str]) -> DataFrame:
         F.col("_row").alias("row"),
         F.explode(F.array(*[
             F.struct(
-                F.lit(name).alias("other"), F.col("_digests_text").alias("left"), F.col(f"_digests_{name}").alias("right"),
+                F.lit(k).alias("other"), F.col("_digests_text").alias("left"), F.col(f"_digests_{name}").alias("right"),
                 F.col("_cells_text").alias("left_cells"), F.col(f"_cells_{name}").alias("right_cells"),
             )
-            for name in others
+            for k, name in enumerate(others)
         ])).alias("pair"),
     ).select("row", "pair.*")
     differing = F.size("left_only") + F.size("right_only")
     counts = differing_digests(pairs).groupBy(F.col("row").alias("_row")).agg(
-        *[F.sum(F.when(F.col("other") == name, differing)).alias(f"_differing_{name}") for name in others]
+        *[F.sum(F.when(F.col("other") == k, differing)).alias(f"_differing_{name}") for k, name in enumerate(others)]
     )
 
     def near(name: str) -> Column:
