@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemesh.functions.geometry import DEFAULT_BOX, Box, triangle_meets_box
-from tidemesh.operators import components
+from tidemesh.operators import components, outlines
 from tidemesh.operators import faces as face_ops
 from tidemesh.operators import nodes as node_ops
 from tidemesh.plans.common import LOADED_FACES_CTE, VALID_NODES_CTE, staged_nodes
@@ -60,6 +60,16 @@ GROUP BY ALL HAVING count(*) = 1
 """
 
 
+def mesh_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed outline polygons of each mesh: outer border, islands and holes.
+
+    One row per outline: mesh_id, its least edge (node_lo, node_hi), its nodes in order,
+    their points and its length.  See :mod:`tidemesh.operators.outlines`.
+    """
+    valid, faces = _valid_and_faces(spark, data_dir)
+    return outlines.outline_rings(faces, valid)
+
+
 def orphan_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid nodes that no loaded face uses."""
     valid, faces = _valid_and_faces(spark, data_dir)
