@@ -94,6 +94,25 @@ def loaded_faces(faces: DataFrame, nodes_valid: DataFrame) -> DataFrame:
     return build_rings(attach_vertices(single_triple_faces(faces), nodes_valid))
 
 
+def dropped_faces(faces: DataFrame, nodes_valid: DataFrame) -> DataFrame:
+    """Staged faces that the face table leaves out: mesh_id, face_id, reason.
+
+    'unknown_vertex' for a node that is not valid, 'conflicting_vertices' for a face id
+    delivered with different vertices.
+    """
+    unknown = (
+        face_vertices(single_triple_faces(faces))
+        .join(nodes_valid.select("mesh_id", "node_id"), ["mesh_id", "node_id"], "left_anti")
+        .select(*KEY, F.lit("unknown_vertex").alias("reason"))
+    )
+    conflicting = (
+        face_key_conflicts(faces)
+        .where(F.col("n_distinct") > 1)
+        .select(*KEY, F.lit("conflicting_vertices").alias("reason"))
+    )
+    return unknown.unionByName(conflicting).distinct()
+
+
 def ring_vertices(loaded: DataFrame) -> DataFrame:
     """Vertex coordinates a, b, c unpacked from a loaded face's ring."""
     r = F.col("ring")

@@ -9,7 +9,7 @@ what the caller sees is what was stored.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -227,8 +227,8 @@ def load_time_axis(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(out_dir).select("time_id", "time_text", "time_utc")
 
 
-def replace_time_table(times: DataFrame, out_dir: str) -> None:
-    """Replace the time table, unless an instant is null or repeats: then raise and keep the old one."""
+def require_distinct_times(times: DataFrame) -> None:
+    """Raise if an instant is null or repeats."""
     bad = (
         times.groupBy("time_utc")
         .agg(F.count("*").alias("n"))
@@ -238,6 +238,11 @@ def replace_time_table(times: DataFrame, out_dir: str) -> None:
     )
     if bad:
         raise ValueError("time_utc is null or repeats in the delivered time table")
+
+
+def replace_time_table(times: DataFrame, out_dir: str) -> None:
+    """Replace the time table, unless an instant is null or repeats: then raise and keep the old one."""
+    require_distinct_times(times)
     sinks.replace_table(times, out_dir)
 
 
@@ -311,22 +316,9 @@ def load_faces(
     """
     faces = read_table(spark, data_dir, "mesh_faces")
     valid = node_ops.valid_nodes(staged_nodes(spark, data_dir))
-    single = face_ops.single_triple_faces(faces)
-    loaded = face_ops.build_rings(face_ops.attach_vertices(single, valid))
-    dropped_dir = dropped_dir or new_folder(spark, "faces_dropped")
-    unknown = (
-        face_ops.face_vertices(single)
-        .join(valid.select("mesh_id", "node_id"), ["mesh_id", "node_id"], "left_anti")
-        .select("mesh_id", "face_id", F.lit("unknown_vertex").alias("reason"))
-    )
-    conflicting = (
-        face_ops.face_key_conflicts(faces)
-        .where(F.col("n_distinct") > 1)
-        .select("mesh_id", "face_id", F.lit("conflicting_vertices").alias("reason"))
-    )
-    sinks.replace_table(unknown.unionByName(conflicting).distinct(), dropped_dir)
+    sinks.replace_table(face_ops.dropped_faces(faces, valid), dropped_dir or new_folder(spark, "faces_dropped"))
     out_dir = out_dir or new_folder(spark, "faces")
-    sinks.replace_table(loaded, out_dir)
+    sinks.replace_table(face_ops.loaded_faces(faces, valid), out_dir)
     return sinks.read_back(spark, out_dir, LOADED_FACES)
 
 
@@ -420,6 +412,29 @@ SELECT mesh_id, node_id, lon, lat FROM valid_nodes
 """
 
 
+def _by_location(
+    rows: DataFrame, x: Column, y: Column, key: str, rows_per_file: int, min_files: int | None
+) -> DataFrame:
+    """Rows in compact lon/lat ranges, file by file and row group by row group."""
+    spark = rows.sparkSession
+    work_root(spark)
+    rows = rows.withColumn("_z", cells.morton_key(x, y)).checkpoint()
+    files = max(min_files or spark.sparkContext.defaultParallelism, -(-rows.count() // rows_per_file))
+    order = ["_z", "mesh_id", key]
+    return rows.repartitionByRange(files, *order).sortWithinPartitions(*order).drop("_z")
+
+
+def nodes_by_location(nodes: DataFrame, rows_per_file: int = 250_000, min_files: int | None = None) -> DataFrame:
+    """Loaded nodes arranged for writing by the Z-order key of their position."""
+    return _by_location(nodes, F.col("lon"), F.col("lat"), "node_id", rows_per_file, min_files)
+
+
+def faces_by_location(faces: DataFrame, rows_per_file: int = 250_000, min_files: int | None = None) -> DataFrame:
+    """Loaded faces arranged for writing by the Z-order key of their bounding box's centre."""
+    centre_x, centre_y = (F.expr(f"({c}min + {c}max) / 2") for c in "xy")
+    return _by_location(faces, centre_x, centre_y, "face_id", rows_per_file, min_files)
+
+
 def cluster_nodes_by_location(
     spark: SparkSession,
     data_dir: str,
@@ -435,16 +450,8 @@ def cluster_nodes_by_location(
     most of the table.  The write goes to a new folder, never the one read.
     """
     nodes = node_ops.loaded_nodes(staged_nodes(spark, data_dir))
-    nodes = nodes.withColumn("_z", cells.morton_key(F.col("lon"), F.col("lat")))
-    work_root(spark)
-    nodes = nodes.checkpoint()
-    n_rows = nodes.count()
-    files = max(min_files or spark.sparkContext.defaultParallelism, -(-n_rows // rows_per_file))
-    clustered = nodes.repartitionByRange(files, "_z", "mesh_id", "node_id").sortWithinPartitions(
-        "_z", "mesh_id", "node_id"
-    )
     out_dir = out_dir or new_folder(spark, "nodes_clustered")
-    sinks.replace_table(clustered.drop("_z"), out_dir)
+    sinks.replace_table(nodes_by_location(nodes, rows_per_file, min_files), out_dir)
     return sinks.read_back(spark, out_dir, LOADED_NODES)
 
 
@@ -464,18 +471,8 @@ def cluster_faces_by_location(
     faces = face_ops.loaded_faces(
         read_table(spark, data_dir, "mesh_faces"), node_ops.valid_nodes(staged_nodes(spark, data_dir))
     )
-    centre_x = (F.col("xmin") + F.col("xmax")) / 2
-    centre_y = (F.col("ymin") + F.col("ymax")) / 2
-    faces = faces.withColumn("_z", cells.morton_key(centre_x, centre_y))
     out_dir = out_dir or new_folder(spark, "faces_clustered")
-    work_root(spark)
-    faces = faces.checkpoint()
-    n_rows = faces.count()
-    files = max(min_files or spark.sparkContext.defaultParallelism, -(-n_rows // rows_per_file))
-    clustered = faces.repartitionByRange(files, "_z", "mesh_id", "face_id").sortWithinPartitions(
-        "_z", "mesh_id", "face_id"
-    )
-    sinks.replace_table(clustered.drop("_z"), out_dir)
+    sinks.replace_table(faces_by_location(faces, rows_per_file, min_files), out_dir)
     return sinks.read_back(spark, out_dir, LOADED_FACES)
 
 
