@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tidemesh.llm import jaccard, language, leaks, mixing, quality, shards, urls, versions
+from tidemesh.llm import jaccard, language, leaks, mixing, quality, shards, urls, versions, words
 
 DOCS = "doc_id bigint, text string, lang string, source string, size string, shard string"
 
@@ -28,9 +28,9 @@ def texts():
     near = []
     for text in base[:6]:
         for _ in range(4):
-            words = text.split(" ")
-            words[rng.randrange(len(words))] = "changed"
-            near.append(" ".join(words))
+            run = text.split(" ")
+            run[rng.randrange(len(run))] = "changed"
+            near.append(" ".join(run))
     return [*base, *near, base[0], base[0].upper(), "", None, " \n\t ", "one two", "One  two", sentence(rng, 5000)]
 
 
@@ -86,6 +86,45 @@ def test_leaks_are_found_with_edits_and_clean_texts_left(spark):
     assert leaks.without_leaks(docs, bench).count() == docs.count() - len({d for d, _ in got})
 
 
+@pytest.mark.parametrize("size", [8, 45, 300])
+@pytest.mark.parametrize("edit", ["insert", "delete", "replace"])
+def test_leaks_at_the_limit_are_found(size, edit):
+    """Items with a fifth of their words edited, among one very long item."""
+    rng = random.Random(size)
+    items = [sentence(rng, size) for _ in range(60)]
+    block = leaks.prepare_items([*range(60), 60], pa.array([*items, sentence(rng, 5000)]), 0.2)
+    texts = []
+    for item in items:
+        run = item.split(" ")
+        for _ in range(size // 5):
+            k = rng.randrange(len(run))
+            run[k : k + (edit != "insert")] = [] if edit == "delete" else ["edited"]
+        texts.append(f"{sentence(rng, 30, 'mnopq')} {' '.join(run)} {sentence(rng, 30, 'mnopq')}")
+    found = set()
+    for row, _, data, at in words.pieces(pa.array(texts)):
+        doc, item, _ = leaks.find_items(words.split_words(data, at), block)
+        found |= set(zip((doc + row).tolist(), item.tolist()))
+    assert all(doc == item for doc, item in found) and len(found) >= 0.95 * len(items)
+
+
+def test_quality_of_a_text_does_not_depend_on_its_neighbours():
+    rng = random.Random(9)
+    texts = ["ab cd", "   leading blanks", "", None, "x", " ", *(sentence(rng, rng.randint(1, 300)) for _ in range(60))]
+    inputs, bound = quality.encode_passages(*words.text_bytes(pa.array(texts)))
+    model = quality.train(inputs, bound, np.arange(len(texts)) % 2, steps=30)
+    alone = [quality.score_texts(pa.array([t], pa.string()), model)[0] for t in texts]
+    assert np.abs(quality.score_texts(pa.array(texts), model) - alone).max() <= 1e-4
+    assert np.abs(quality.score_texts(pa.array(texts[::-1]), model)[::-1] - alone).max() <= 1e-4
+
+
+def test_small_groups_of_equal_texts_share_a_shard(spark):
+    rows = [(k, f"text {k // 2} " + "w" * 50) for k in range(6000)]
+    got = shards.shard_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), 24).toPandas()
+    assert (got.groupby("text")["shard"].nunique() == 1).all()
+    sizes = got.groupby("shard")["size"].sum()
+    assert sizes.max() - sizes.min() < 0.03 * sizes.mean()
+
+
 def test_edit_distance_is_exact():
     def by_hand(text, item):
         row = [0] * (len(text) + 1)
@@ -143,31 +182,46 @@ def test_url_rules(spark):
 
 
 def test_versions_match_sets(spark, texts):
+    """Likeness found by peeling equals that of the sets of pieces, and equal texts have equal fingerprints."""
     rows = [(k, (t or "").replace(" ", "\n", 20) or t) for k, t in enumerate(texts)]
-    docs = versions.with_next_text(spark.createDataFrame([*rows, rows[3]], "doc_id bigint, text string"))
-    got = versions.compare_versions(docs.selectExpr("*", "left(text, 90) as edited_text", "text as own", "next_text as following")).collect()
+    pairs = [(k, t, texts[k - 1], (t or "")[:90]) for k, t in rows]
+    docs = spark.createDataFrame([*pairs, pairs[3]], "doc_id bigint, text string, other string, cut string")
+    docs = docs.selectExpr("*", "text as own", "other as own_other", "cut as own_cut")
+    got = versions.compare_versions(docs, {"other": "other", "cut": "cut"}).collect()
     assert len(got) == len(rows) + 1
 
-    def parts(text, like):
-        chosen = 2 ** min(5, max(0, int(np.log2(max(1, len(like) / 96))))) - 1
+    def parts(text):
         words = []
-        for run in text.split(" "):
-            parts = re.findall(r"\w*\W|\w+", run) if len(run) > 40 else [run]
-            words.append("".join(w + "\n" * (w != "" and zlib.crc32(w.encode()) & chosen == 0) for w in parts))
+        for k, run in enumerate((text or "").split(" ")):
+            rare = versions.RARITY[sum(k >= bound for bound in versions.BOUNDS)] if len(run) <= 40 else versions.RARITY[1]
+            cut = re.findall(r"\w*\W|\w+", run) if len(run) > 40 else [run]
+            words.append("".join(w + "\n" * (w != "" and zlib.crc32(w.encode()) % rare == 0) for w in cut))
         return {p.strip(" ") for p in " ".join(words).split("\n")} - {""}
 
+    prints = {}
     for r in got:
-        for near, other in ((r.near_edited, r.own[:90]), (r.near_next, r.following)):
-            a, b = parts(r.own, r.own), parts(other, r.own)
+        for near, other in ((r.near_other, r.own_other), (r.near_cut, r.own_cut)):
+            a, b = parts(r.own), parts(other)
             assert near == pytest.approx(2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0)
+        for text, print_ in ((r.own, r.fingerprint), (r.own_other, r.other_fingerprint), (r.own_cut, r.cut_fingerprint)):
+            assert prints.setdefault(text or "", print_) == print_
+
+
+def test_differing_digests_are_recovered(spark):
+    left, right = list(range(1, 200)), list(range(3, 230))
+    for a, b in ((left, right), ([5, 6, 7], [6, 7, 8]), ([], [1])):
+        rows = spark.createDataFrame([(0, 0, a, b)], "row bigint, other int, left array<bigint>, right array<bigint>")
+        cells = {f"{c}_cells": versions.sketch(rows[c]) for c in ("left", "right")}
+        got = versions.differing_digests(rows.withColumns(cells)).first()
+        assert (set(got.left_only), set(got.right_only)) == (set(a) - set(b), set(b) - set(a))
 
 
 def test_versions_stay_alike_after_insertions_and_in_short_texts(spark):
     rng = random.Random(12)
     long, short, han = sentence(rng, 400), sentence(rng, 12), "".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(900))
     pairs = [(long, "x" + long), (long, "An added sentence. " + long), (han, "x" + han), (short, short[: len(short) * 2 // 3])]
-    rows = spark.createDataFrame([(k, a, b, "") for k, (a, b) in enumerate(pairs)], "id int, text string, edited_text string, next_text string")
-    near = {r.id: r.near_edited for r in versions.compare_versions(rows).collect()}
+    rows = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "id int, text string, later string")
+    near = {r.id: r.near_later for r in versions.compare_versions(rows, {"later": "later"}).collect()}
     assert min(near[0], near[1], near[2]) > 0.8 and near[3] > 0.5
 
 

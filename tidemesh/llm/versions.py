@@ -33,8 +33,8 @@ _PART_END = (
 )
 _FOUND = 3  # the row that holds recovered digests
 _KEYS = ["row", "other", "width", "line", "place"]
-#: One in so many words ends a piece: among the first 40 words of a text, up to word 400, and beyond.
-RARITY = (4, 16, 64)
+#: One in so many words ends a piece: among a text's first words, up to the second bound, and beyond.
+RARITY, BOUNDS = (2, 8, 64), (16, 160)
 
 
 
@@ -52,7 +52,7 @@ def cut_pieces(text: Column) -> Column:
 
     def closed_within(word: Column, place: Column) -> Column:
         near, far, beyond = (F.lit(n - 1).cast("bigint") for n in RARITY)
-        chosen = F.when(place < 40, near).when(place < 400, far).otherwise(beyond)
+        chosen = F.when(place < BOUNDS[0], near).when(place < BOUNDS[1], far).otherwise(beyond)
         parts = F.array_join(F.transform(F.split(word, _PART_END), lambda part: closed(part, far)), "")
         return F.when(F.length(word) > LONG_WORD, parts).otherwise(closed(word, chosen))
 
