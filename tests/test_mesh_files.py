@@ -44,3 +44,13 @@ def test_mesh_file_nodes_rejects_whole_files(spark, tmp_tables):
 
     scan = loading.mesh_file_scan(spark, folder).where("kind = 'coords'").collect()
     assert sorted(r.file_id for r in scan) == [0, 1, 5, 6, 7]
+
+
+def test_a_member_marked_as_encrypted_stops_no_other_file(spark, tmp_tables):
+    # A made-up file with one changed byte: the flag that marks archive members as encrypted.
+    lon = np.array([113.1])
+    good = archive(node_LON=lon, node_LAT=lon, SCHISM_hgrid_face_nodes=np.array([[1.0, 1.0, 1.0, np.nan]]))
+    entry = good.index(b"PK\x01\x02")
+    marked = good[: entry + 8] + b"\x01" + good[entry + 9 :]
+    folder = tmp_tables(mesh_files=[(0, 7, "marked", marked), (1, 7, "good", good)])
+    assert [r.file_id for r in loading.mesh_file_nodes(spark, folder).collect()] == [1]

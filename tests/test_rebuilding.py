@@ -8,9 +8,7 @@ import os
 import pytest
 
 from tests.conftest import assert_same_rows, sorted_rows, write_tables
-from tidemesh.plans import rebuilding
-from tidemesh.plans.range_queries import nodes_in_box
-from tidemesh.sources import sinks
+from tidemesh.plans import range_queries, rebuilding, topology
 from tidemesh.sources.releases import Release, last_release, read_released
 
 NAN = float("nan")
@@ -131,3 +129,36 @@ def test_reports_match_sql(spark, request, folder):
     data = request.getfixturevalue(folder)
     assert_same_rows(rebuilding.convert_pending_meshes(spark, data), data, rebuilding.CONVERT_PENDING_MESHES_SQL)
     assert_same_rows(rebuilding.rebuild_mesh_tables(spark, data), data, rebuilding.REBUILD_MESH_TABLES_SQL)
+
+
+@pytest.fixture(scope="module")
+def released(spark, sf_small, tmp_path_factory):
+    tables = str(tmp_path_factory.mktemp("tables"))
+    rebuilding.rebuild_mesh_tables(spark, sf_small, tables)
+    return tables
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        range_queries.nodes_in_box,
+        range_queries.box_count,
+        range_queries.range_counts,
+        range_queries.box_counts,
+        topology.faces_in_box,
+        topology.faces_intersecting_box,
+    ],
+)
+def test_queries_read_released_tables(spark, sf_small, released, query):
+    """Same rows as from staged data, except for the meshes that the rebuild converted."""
+    def rows(df):
+        staged = {r[0] for r in spark.read.parquet(f"{sf_small}/mesh_nodes.parquet").select("mesh_id").distinct().collect()}
+        return sorted_rows(r for r in df.collect() if r.mesh_id in staged)
+
+    assert rows(query(spark, sf_small, tables_dir=released)) == rows(query(spark, sf_small))
+
+
+def test_a_box_over_released_nodes_is_one_pruned_scan(spark, sf_small, released):
+    box = range_queries.nodes_in_box(spark, sf_small, 114.10, 22.25, 114.25, 22.35, tables_dir=released)
+    plan = box._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "GreaterThanOrEqual(lon,114.1" in plan

@@ -7,20 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemesh.operators import faces as face_ops
 from tidemesh.operators import hindcast as hindcast_ops
 from tidemesh.operators import nodes as node_ops
-from tidemesh.sources.tables import read_table
+from tidemesh.sources.releases import read_released
+from tidemesh.sources.tables import LOADED_FACES, LOADED_NODES, read_table
 
 
 def staged_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mesh_nodes")
 
 
-def valid_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid nodes of every mesh: mesh_id, node_id, lon, lat."""
+def valid_nodes(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Valid nodes of every mesh: mesh_id, node_id, lon, lat.
+
+    With ``tables_dir`` they come from the node table that the last rebuild released
+    there, without checking staged rows again.
+    """
+    if tables_dir is not None:
+        return read_released(spark, tables_dir, "nodes", LOADED_NODES).select("mesh_id", "node_id", "lon", "lat")
     return node_ops.valid_nodes(staged_nodes(spark, data_dir))
 
 
-def loaded_faces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Faces as the face load keeps them, with ring and bounds."""
+def loaded_faces(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Faces as the face load keeps them, with ring and bounds; from released tables if given."""
+    if tables_dir is not None:
+        return read_released(spark, tables_dir, "faces", LOADED_FACES)
     return face_ops.loaded_faces(
         read_table(spark, data_dir, "mesh_faces"), valid_nodes(spark, data_dir)
     )

@@ -1,7 +1,9 @@
 """Box queries over mesh nodes: the single box, the standard boxes, many boxes.
 
 The single-box plans compare stored doubles with literals, so the bounds
-reach the Parquet scan as pushed filters.  Many boxes are answered in one
+reach the Parquet scan as pushed filters.  Given the folder of rebuilt tables
+(``tables_dir``), a query reads the loaded node table, whose files are laid out by
+location, instead of checking staged rows again.  Many boxes are answered in one
 pass by the grid-cell equi-join of :mod:`tidemesh.operators.spatial`.
 """
 
@@ -34,12 +36,16 @@ def nodes_in_box(
     xmax: float = _D.xmax,
     ymax: float = _D.ymax,
     mesh_id: int | None = None,
+    tables_dir: str | None = None,
 ) -> DataFrame:
     """Every valid node inside a closed lon/lat box: mesh_id, node_id, lon, lat.
 
     Reversed bounds match nothing; a zero-area box matches the nodes exactly
     on its point.
     """
+    if tables_dir is not None:
+        loaded = mesh_filter(valid_nodes(spark, data_dir, tables_dir), mesh_id)
+        return loaded.where(Box(xmin, ymin, xmax, ymax).contains(F.col("lon"), F.col("lat")))
     nodes = mesh_filter(staged_nodes(spark, data_dir), mesh_id)
     return node_ops.valid_nodes_in_box(nodes, Box(xmin, ymin, xmax, ymax))
 
@@ -58,10 +64,11 @@ def box_count(
     ymin: float = _D.ymin,
     xmax: float = _D.xmax,
     ymax: float = _D.ymax,
+    tables_dir: str | None = None,
 ) -> DataFrame:
     """Per mesh with a valid node: n = its valid nodes inside the box (0 allowed)."""
     box = Box(xmin, ymin, xmax, ymax)
-    return valid_nodes(spark, data_dir).groupBy("mesh_id").agg(
+    return valid_nodes(spark, data_dir, tables_dir).groupBy("mesh_id").agg(
         F.count_if(box.contains(F.col("lon"), F.col("lat"))).alias("n")
     )
 
@@ -74,7 +81,7 @@ FROM valid_nodes GROUP BY mesh_id
 """
 
 
-def range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_counts(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Valid nodes per mesh in each standard box and in the whole mesh.
 
     One scan and one aggregation compute all six counts as conditional
@@ -84,7 +91,7 @@ def range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(box.contains(F.col("lon"), F.col("lat"))).alias(name)
         for name, box in STANDARD_BOXES.items()
     ] + [F.count("*").alias(FULL_MESH)]
-    wide = valid_nodes(spark, data_dir).groupBy("mesh_id").agg(*counts)
+    wide = valid_nodes(spark, data_dir, tables_dir).groupBy("mesh_id").agg(*counts)
     names = list(STANDARD_BOXES) + [FULL_MESH]
     long = wide.unpivot("mesh_id", names, "rng", "n")
     return long.orderBy("rng", "mesh_id")
@@ -219,7 +226,9 @@ def query_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "query_boxes")
 
 
-def box_join(spark: SparkSession, data_dir: str, max_cells: int = 16, salt: int = 1) -> DataFrame:
+def box_join(
+    spark: SparkSession, data_dir: str, max_cells: int = 16, salt: int = 1, tables_dir: str | None = None
+) -> DataFrame:
     """Every query box matched to the valid nodes of its own mesh inside it.
 
     Boxes with a null or reversed bound match nothing.  All boxes are
@@ -228,7 +237,7 @@ def box_join(spark: SparkSession, data_dir: str, max_cells: int = 16, salt: int
     """
     boxes = query_boxes(spark, data_dir).select("box_id", "mesh_id", "xmin", "ymin", "xmax", "ymax")
     pairs = spatial.points_in_rects(
-        boxes, valid_nodes(spark, data_dir), on=["mesh_id"], max_cells=max_cells, salt=salt
+        boxes, valid_nodes(spark, data_dir, tables_dir), on=["mesh_id"], max_cells=max_cells, salt=salt
     )
     return pairs.select("box_id", "node_id", "lon", "lat")
 
@@ -241,10 +250,10 @@ FROM query_boxes b JOIN valid_nodes v
 """
 
 
-def box_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_counts(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Valid nodes of its own mesh inside each query box; 0 when none match."""
     boxes = query_boxes(spark, data_dir)
-    matched = box_join(spark, data_dir).groupBy("box_id").agg(F.count("*").alias("n"))
+    matched = box_join(spark, data_dir, tables_dir=tables_dir).groupBy("box_id").agg(F.count("*").alias("n"))
     return boxes.join(matched, "box_id", "left").select(
         "box_id", "mesh_id", "range_name", F.coalesce("n", F.lit(0)).alias("n")
     )

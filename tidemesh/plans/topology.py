@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemesh.functions.geometry import DEFAULT_BOX, Box, triangle_meets_box
 from tidemesh.operators import components, outlines
 from tidemesh.operators import faces as face_ops
 from tidemesh.operators import nodes as node_ops
-from tidemesh.plans.common import LOADED_FACES_CTE, VALID_NODES_CTE, staged_nodes
+from tidemesh.plans.common import LOADED_FACES_CTE, VALID_NODES_CTE, loaded_faces, mesh_filter, staged_nodes
 from tidemesh.session import work_root
 from tidemesh.sources.tables import read_table
 
@@ -209,6 +209,16 @@ def mesh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("mesh_id", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names])
 
 
+def _bounds_meet(box: Box) -> Column:
+    """A face's stored bounds and a box overlap or touch."""
+    return (
+        (F.col("xmin") <= box.xmax)
+        & (F.col("xmax") >= box.xmin)
+        & (F.col("ymin") <= box.ymax)
+        & (F.col("ymax") >= box.ymin)
+    )
+
+
 def faces_in_box(
     spark: SparkSession,
     data_dir: str,
@@ -217,18 +227,12 @@ def faces_in_box(
     x2: float = _D.xmax,
     y2: float = _D.ymax,
     mesh_id: int | None = None,
+    tables_dir: str | None = None,
 ) -> DataFrame:
     """Loaded faces whose bounding box overlaps the envelope (touching counts)."""
     box = Box.from_corners(x1, y1, x2, y2)
-    _, faces = _valid_and_faces(spark, data_dir)
-    if mesh_id is not None:
-        faces = faces.where(F.col("mesh_id") == mesh_id)
-    return faces.where(
-        (F.col("xmin") <= box.xmax)
-        & (F.col("xmax") >= box.xmin)
-        & (F.col("ymin") <= box.ymax)
-        & (F.col("ymax") >= box.ymin)
-    ).select("mesh_id", "face_id")
+    faces = mesh_filter(loaded_faces(spark, data_dir, tables_dir), mesh_id)
+    return faces.where(_bounds_meet(box)).select("mesh_id", "face_id")
 
 
 FACES_IN_BOX_SQL = f"""
@@ -246,13 +250,13 @@ def faces_intersecting_box(
     x2: float = _D.xmax,
     y2: float = _D.ymax,
     mesh_id: int | None = None,
+    tables_dir: str | None = None,
 ) -> DataFrame:
     """Loaded faces whose closed triangle shares a point with the closed envelope."""
     box = Box.from_corners(x1, y1, x2, y2)
-    _, faces = _valid_and_faces(spark, data_dir)
-    if mesh_id is not None:
-        faces = faces.where(F.col("mesh_id") == mesh_id)
-    v = face_ops.ring_vertices(faces)
+    faces = mesh_filter(loaded_faces(spark, data_dir, tables_dir), mesh_id)
+    # The stored bounds let a scan of the loaded table skip files.
+    v = face_ops.ring_vertices(faces.where(_bounds_meet(box)))
     c = {k: F.col(k) for k in ("ax", "ay", "bx", "by", "cx", "cy")}
     return v.where(
         triangle_meets_box(c["ax"], c["ay"], c["bx"], c["by"], c["cx"], c["cy"], box)

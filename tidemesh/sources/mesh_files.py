@@ -12,9 +12,6 @@ installed.
 from __future__ import annotations
 
 import io
-import struct
-import zipfile
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,11 +25,6 @@ from tidemesh.sources.chunks import FACES_VAR, LAT_VAR, LON_VAR
 
 Decoder = Callable[[bytes], dict[str, np.ndarray]]
 
-#: What decoders raise on bytes that are cut off or not a mesh file.
-DAMAGE = (
-    ValueError, OSError, EOFError, KeyError, TypeError, AttributeError, NotImplementedError,
-    zipfile.BadZipFile, zlib.error, struct.error,
-)
 #: Nodes that leave a task in one batch.
 NODE_BATCH = 65_536
 
@@ -59,7 +51,7 @@ def readable_npz(content: bytes) -> dict[str, np.ndarray]:
     """Arrays of an ``.npz`` archive; none if it is damaged."""
     try:
         return npz_decoder(content)
-    except DAMAGE:
+    except Exception:  # damaged bytes can make a decoder raise anything
         return {}
 
 
@@ -153,7 +145,7 @@ def _node_arrays(content: bytes | None, decoder: Decoder) -> tuple[str | None, n
         if missing:
             return f"lacks {', '.join(missing)}", none, none
         lon, lat = (np.asarray(arrays[name], np.float64).ravel() for name in (LON_VAR, LAT_VAR))
-    except DAMAGE as exc:
+    except Exception as exc:  # damaged bytes can make a decoder raise anything
         return f"unreadable: {type(exc).__name__}", none, none
     if lon.size != lat.size:
         return f"{lon.size} longitudes, {lat.size} latitudes", none, none

@@ -1,6 +1,6 @@
-"""Streaming jobs: the current hindcast table and the live timing summary.
+"""Streaming jobs: the current hindcast table, monthly wave maps and the live timing summary.
 
-Both read Parquet files as they land in a folder, with a fixed schema, and
+All read Parquet files as they land in a folder, with a fixed schema, and
 keep their progress in a checkpoint folder, so a restart after a stop
 resumes after the last committed batch: nothing is lost and nothing is
 applied twice.
@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from tidemesh.operators import hindcast as hc
 from tidemesh.operators.quantiles import group_medians
-from tidemesh.plans.hindcast import TABLE_SCHEMA, merge_deliveries
-from tidemesh.session import new_folder
+from tidemesh.plans.common import CURRENT_HINDCAST_CTE, VALID_NODES_CTE, sql_isnan, valid_nodes
+from tidemesh.plans.hindcast import TABLE_SCHEMA, merge_deliveries, with_time_folders
+from tidemesh.session import new_folder, work_root
 from tidemesh.sources import sinks
 from tidemesh.sources.tables import SCHEMAS, table_path
 
@@ -34,6 +35,19 @@ SUMMARY_SCHEMA = T.StructType(
 )
 SUMMARY_COLUMNS = SUMMARY_SCHEMA.fieldNames()
 
+# Side of a wave map's cells in degrees.
+MAP_CELL = 0.25
+MAP_KEY = ["mesh_id", "cell_x", "cell_y", "year", "month"]
+WAVE_MAPS = T.StructType(
+    [
+        T.StructField("mesh_id", T.LongType()),
+        *[T.StructField(name, T.IntegerType()) for name in MAP_KEY[1:]],
+        T.StructField("n_values", T.LongType()),
+        T.StructField("mean_hs", T.DoubleType()),
+        T.StructField("max_hs", T.DoubleType()),
+    ]
+)
+
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -96,6 +110,81 @@ def hindcast_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(table_dir).select(*hc.COLUMNS)
 
 
+def run_wave_map_stream(
+    spark: SparkSession,
+    source: str,
+    nodes: DataFrame,
+    maps_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = 1,
+) -> None:
+    """Keep monthly wave-height maps current with every delivered batch, then stop.
+
+    ``nodes``: mesh_id, node_id, lon, lat of the valid nodes.  Greatest values cannot be
+    taken back from a sum, so the job keeps the current value of every node and hour, in
+    folders by month, and each batch renews the maps of the months it touches from them.
+    A correction thus replaces the old value wherever it counted, however late it comes,
+    and the maps do not depend on how rows are batched.  A batch that is replayed after a
+    stop merges to the same values and writes the same maps.
+    """
+    work_root(spark)
+    cells = nodes.select(
+        "mesh_id", "node_id",
+        *[F.floor(F.col(c) / MAP_CELL).cast("int").alias(f"cell_{axis}") for c, axis in (("lon", "x"), ("lat", "y"))],
+    ).checkpoint()
+    current_dir = os.path.join(checkpoint_dir, "current")
+
+    def renew(batch: DataFrame, batch_id: int) -> None:
+        # At most one row per calendar month of the hourly axis.
+        months = [tuple(r) for r in with_time_folders(batch.select("time_utc")).select("year", "month").distinct().collect()]
+        if not months:
+            return
+        merge_deliveries(spark, batch, current_dir, staging_dir=os.path.join(checkpoint_dir, "staging", f"batch={batch_id}"))
+        touched = (F.col("year") * 100 + F.col("month")).isin([100 * y + m for y, m in months])
+        values = spark.read.schema(TABLE_SCHEMA).parquet(current_dir).where(touched).where(hc.finite(F.col("hs")))
+        maps = values.join(cells, ["mesh_id", "node_id"]).groupBy(*MAP_KEY).agg(
+            F.count("*").alias("n_values"), F.avg("hs").alias("mean_hs"), F.max("hs").alias("max_hs")
+        )
+        # A row without values stands for every month, so that one left empty is replaced too.
+        marks = spark.createDataFrame(months, "year int, month int").withColumn("n_values", F.lit(0).cast("bigint"))
+        sinks.replace_table(
+            maps.unionByName(marks, allowMissingColumns=True), maps_dir, ["year", "month"], only_written_partitions=True
+        )
+
+    stream = read_stream(spark, source, "hindcast_values", files_per_batch)
+    query = (
+        stream.writeStream.foreachBatch(renew)
+        .option("checkpointLocation", os.path.join(checkpoint_dir, "progress"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def read_wave_maps(spark: SparkSession, maps_dir: str) -> DataFrame:
+    """The maps as :func:`run_wave_map_stream` left them, one row per mesh, cell and month with a value."""
+    return spark.read.schema(WAVE_MAPS).parquet(maps_dir).where("n_values > 0").select(*WAVE_MAPS.fieldNames())
+
+
+def wave_map_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly wave-height maps on a quarter-degree grid, kept from the delivery stream."""
+    maps_dir, checkpoint_dir = new_folder(spark, "wave_maps"), new_folder(spark, "wave_maps_checkpoint")
+    nodes = valid_nodes(spark, data_dir)
+    run_wave_map_stream(spark, table_path(data_dir, "hindcast_values"), nodes, maps_dir, checkpoint_dir)
+    return read_wave_maps(spark, maps_dir)
+
+
+WAVE_MAP_STREAM_SQL = f"""
+WITH {VALID_NODES_CTE}, {CURRENT_HINDCAST_CTE}
+SELECT mesh_id, CAST(floor(lon / 0.25) AS INTEGER) AS cell_x, CAST(floor(lat / 0.25) AS INTEGER) AS cell_y,
+       CAST(year(time_utc AT TIME ZONE 'UTC') AS INTEGER) AS year, CAST(month(time_utc AT TIME ZONE 'UTC') AS INTEGER) AS month,
+       count(*) AS n_values, avg(hs) AS mean_hs, max(hs) AS max_hs
+FROM current_values JOIN valid_nodes USING (mesh_id, node_id)
+WHERE hs IS NOT NULL AND NOT {sql_isnan('hs')} AND abs(hs) < 'inf'::DOUBLE
+GROUP BY ALL
+"""
+
+
 def run_bench_summary_stream(
     spark: SparkSession,
     source: str,
