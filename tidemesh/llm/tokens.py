@@ -30,12 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tidemesh.session import new_folder
+from tidemesh.session import new_folder, work_root
 
 #: Most words in the transducer, and the longest of them in characters.
 LEXICON_WORDS, LEXICON_CHARS = 200_000, 64
 #: Characters encoded at a time; a longer word is one piece of its own.
 PIECE_CHARS = 1 << 20
+#: Most words beyond the lexicon whose ids a task remembers.
+MERGED_WORDS = 200_000
 #: Bytes from which on a word is merged with a heap.
 LONG_WORD = 100
 #: Words of a text as byte-level vocabularies cut them.
@@ -266,8 +268,10 @@ def take_runs(pool: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarr
     return pool[np.repeat(shift, size) + np.arange(size.sum())]
 
 
-def encode_words(words: list[str], lexicon: Lexicon, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all words in order, and how many each word has."""
+def encode_words(
+    words: list[str], lexicon: Lexicon, vocabulary: Vocabulary, merged: dict[bytes, list[int]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words in order, and how many each word has; `merged` remembers unseen words."""
     slot = dict.fromkeys(words)
     for k, word in enumerate(slot):
         slot[word] = k
@@ -281,22 +285,29 @@ def encode_words(words: list[str], lexicon: Lexicon, vocabulary: Vocabulary) ->
     texts, more, end = list(slot), [], len(lexicon.ids)
     for k in np.flatnonzero(number < 0):
         special = vocabulary.special.get(texts[k])
-        ids = merge_word(distinct[k], vocabulary) if special is None else [special]
+        ids = merged.get(distinct[k]) if special is None else [special]
+        if ids is None:
+            ids = merge_word(distinct[k], vocabulary)
+            if len(merged) < MERGED_WORDS and len(ids) < LONG_WORD:
+                merged[distinct[k]] = ids
         start[k], size[k] = end + len(more), len(ids)
         more += ids
     pool = np.concatenate([lexicon.ids, np.array(more, np.int64)]).astype(np.int32)
     return take_runs(pool, start[at], size[at]), size[at]
 
 
-def encode_batch(texts: pa.Array, lexicon: Lexicon, vocabulary: Vocabulary) -> pa.Array:
-    """A list of ids for every text; null counts as empty."""
+def encode_batch(
+    texts: pa.Array, lexicon: Lexicon, vocabulary: Vocabulary, merged: dict[bytes, list[int]] | None = None
+) -> pa.Array:
+    """A list of ids for every text; null counts as empty.  `merged` may be shared by batches."""
+    merged = {} if merged is None else merged
     special = _special_pattern(vocabulary)
     found, many = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
     waiting: list[str] = []
     rows: list[tuple[int, int]] = []
 
     def encode() -> None:
-        ids, size = encode_words(waiting, lexicon, vocabulary)
+        ids, size = encode_words(waiting, lexicon, vocabulary, merged)
         found.append(ids)
         owner = np.repeat([r for r, _ in rows], [n for _, n in rows]).astype(np.int64)
         many[:] += np.bincount(owner, size, minlength=len(many)).astype(np.int64)
@@ -315,7 +326,11 @@ def encode_batch(texts: pa.Array, lexicon: Lexicon, vocabulary: Vocabulary) -> p
 
 
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, words: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of all texts, at most ``words`` of up to LEXICON_CHARS characters."""
+    """The most frequent words of all texts, at most ``words`` of up to LEXICON_CHARS characters.
+
+    Words are graded by frequency; whole grades are taken, so that no more than the
+    result reaches the driver.  Words that occur once are not frequent.
+    """
     special = _special_pattern(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -329,8 +344,15 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, words: int = LEXICON
                 [pa.array(list(some), pa.string()), pa.array(list(some.values()), pa.int64())], ["word", "n"]
             )
 
+    work_root(docs.sparkSession)
     counts = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(words).collect()]
+    graded = counts.where("n > 1").select("word", F.floor(F.log2("n") * 32).alias("grade")).checkpoint()
+    room, least = words, None
+    for grade, size in sorted(graded.groupBy("grade").count().collect(), reverse=True):
+        if size > room:
+            break
+        room, least = room - size, grade
+    return [r.word for r in graded.where(F.col("grade") >= least).select("word").collect()] if least is not None else []
 
 
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, words: int = LEXICON_WORDS) -> str:
@@ -350,9 +372,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, lexicon: str) -> D
     kept = docs.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[bytes, list[int]] = {}
         for batch in batches:
             *others, texts = batch.columns
-            ids = encode_batch(texts, open_lexicon(lexicon), shared.value)
+            ids = encode_batch(texts, open_lexicon(lexicon), shared.value, merged)
             yield pa.RecordBatch.from_arrays([*others, ids], [*batch.schema.names[:-1], "ids"])
 
     return docs.mapInArrow(run, kept.withColumn("ids", F.array().cast("array<int>")).schema)
