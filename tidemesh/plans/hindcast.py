@@ -378,18 +378,19 @@ def hindcast_approx_quantiles(
 def hindcast_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query box: nodes with a current row, usable hs count, mean and max hs.
 
-    Current values are first reduced to one row per node (count, sum, max of
-    usable hs), so the box-to-node pairs join one row per node rather than
-    every hourly value.
+    The boxes are matched to nodes first, so only deliveries for nodes in some
+    box are merged.  Their current values are reduced to one row per node
+    (count, sum, max of usable hs) before they meet the boxes again.
     """
-    current = hc.current_values(deliveries(spark, data_dir))
+    boxes = read_table(spark, data_dir, "query_boxes").select("box_id", "mesh_id")
+    pairs = box_join(spark, data_dir).join(boxes, "box_id").select("box_id", "mesh_id", "node_id")
+    rows = deliveries(spark, data_dir).select(*KEY, *hc.PAYLOAD)
+    matched = pairs.select("mesh_id", "node_id").distinct()
+    current = hc.current_values(rows.join(matched, ["mesh_id", "node_id"], "left_semi"))
     hs = hc.usable_hs(F.col("hs"))
     per_node = current.groupBy("mesh_id", "node_id").agg(
         F.count(hs).alias("n"), F.sum(hs).alias("s"), F.max(hs).alias("m")
     )
-    pairs = box_join(spark, data_dir)
-    boxes = read_table(spark, data_dir, "query_boxes").select("box_id", "mesh_id")
-    pairs = pairs.join(boxes, "box_id").select("box_id", "mesh_id", "node_id")
     joined = pairs.join(per_node, ["mesh_id", "node_id"])
     agg = joined.groupBy("box_id").agg(
         F.count("*").alias("n_nodes"),

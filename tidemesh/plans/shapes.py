@@ -21,8 +21,10 @@ from tidemesh.functions.geometry import (
     ring_bounds,
     ring_problem,
     triangle_contains,
+    orient,
 )
 from tidemesh.operators import faces as face_ops
+from tidemesh.operators import hindcast as hindcast_ops
 from tidemesh.operators import nodes as node_ops
 from tidemesh.operators import spatial
 from tidemesh.plans.common import (
@@ -33,6 +35,7 @@ from tidemesh.plans.common import (
     staged_nodes,
 )
 from tidemesh.functions.scalars import utc_instant
+from tidemesh.session import work_root
 from tidemesh.sources.tables import read_table
 
 
@@ -233,35 +236,23 @@ def k_nearest(stations: DataFrame, nodes: DataFrame, k: int, max_cells: int = 16
     are ranked in a single task.
     """
     levels = F.array(*[F.lit(lv) for lv in _LEVELS])
-    node_cells = nodes.select("mesh_id", "node_id", "lon", "lat", F.explode(levels).alias("level"))
-    node_cells = node_cells.withColumn("cell", cells.point_cell(F.col("lon"), F.col("lat"), F.col("level")))
-    counts = node_cells.groupBy("mesh_id", "level", "cell").agg(F.count("*").alias("n"))
-
+    around = F.explode(_block_cells(F.col("s_lon"), F.col("s_lat"), F.col("level"))).alias("cell")
     st_blocks = stations.select(
         "point_id", "mesh_id", F.explode(levels).alias("level"), "s_lon", "s_lat"
-    ).select(
-        "point_id",
-        "mesh_id",
-        "level",
-        F.explode(_block_cells(F.col("s_lon"), F.col("s_lat"), F.col("level"))).alias("cell"),
-    )
-    per_level = (
-        st_blocks.join(counts, ["mesh_id", "level", "cell"], "inner")
-        .groupBy("point_id", "level")
-        .agg(F.sum("n").alias("n"))
-    )
+    ).select("point_id", "mesh_id", "level", around)
+    # Nine cells per station and level; while they are few, nodes are kept or left where they are read.
+    block_bytes = (stations.agg(F.sum(spatial.row_bytes(stations))).first()[0] or 0) * 9
+    keys = ["mesh_id", "level", "cell"]
+    wanted = spatial.sent_if_small(st_blocks.select(*keys).distinct(), block_bytes * len(_LEVELS))
+    node_cells = nodes.select("mesh_id", "node_id", "lon", "lat", F.explode(levels).alias("level"))
+    node_cells = node_cells.withColumn("cell", cells.point_cell(F.col("lon"), F.col("lat"), F.col("level")))
+    counts = node_cells.join(wanted, keys, "left_semi").groupBy(*keys).agg(F.count("*").alias("n"))
+    per_level = st_blocks.join(counts, keys).groupBy("point_id", "level").agg(F.sum("n").alias("n"))
     chosen = per_level.where(F.col("n") >= k).groupBy("point_id").agg(F.max("level").alias("level"))
     st = stations.join(chosen, "point_id", "left").withColumn("level", F.coalesce("level", F.lit(0)))
 
-    block = st.select(
-        "point_id",
-        "mesh_id",
-        "s_lon",
-        "s_lat",
-        "level",
-        F.explode(_block_cells(F.col("s_lon"), F.col("s_lat"), F.col("level"))).alias("cell"),
-    )
-    cand = block.join(node_cells, ["mesh_id", "level", "cell"]).withColumn("distance_km", _distance())
+    block = st.select("point_id", "mesh_id", "s_lon", "s_lat", "level", around)
+    cand = spatial.sent_if_small(block, block_bytes).join(node_cells, keys).withColumn("distance_km", _distance())
     bound = (
         k_best(cand, k)
         .groupBy("point_id")
@@ -298,22 +289,31 @@ SELECT point_id, CAST(rank AS INTEGER) AS rank, node_id, distance_km FROM r WHER
 """
 
 
-def point_in_face(spark: SparkSession, data_dir: str, max_cells: int = 16) -> DataFrame:
-    """The loaded triangle of its own mesh holding each station.
+def faces_at_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded triangle of a station's own mesh that holds it, edges included.
 
-    n_faces counts every closed triangle containing the station (two or more
-    on shared edges and vertices); face_id is the least, null when none.
+    Returns the face's columns with its corners ``ax`` to ``cy``, and the station's
+    point_id, lon and lat.
     """
     valid = node_ops.valid_nodes(staged_nodes(spark, data_dir))
     faces = face_ops.ring_vertices(
         face_ops.loaded_faces(read_table(spark, data_dir, "mesh_faces"), valid)
-    ).select("mesh_id", "face_id", "ax", "ay", "bx", "by", "cx", "cy", "xmin", "ymin", "xmax", "ymax")
+    ).drop("ring", "srid")
     st = _stations(spark, data_dir).select("point_id", "mesh_id", "lon", "lat")
-    pairs = spatial.points_in_rects(faces, st, on=["mesh_id"], max_cells=max_cells)
-    c = {n: F.col(n) for n in ("ax", "ay", "bx", "by", "cx", "cy")}
-    hits = pairs.where(
-        triangle_contains(F.col("lon"), F.col("lat"), c["ax"], c["ay"], c["bx"], c["by"], c["cx"], c["cy"])
+    pairs = spatial.rects_around_points(faces, st, on=["mesh_id"])
+    return pairs.where(
+        triangle_contains(F.col("lon"), F.col("lat"), *[F.col(c) for c in ("ax", "ay", "bx", "by", "cx", "cy")])
     )
+
+
+def point_in_face(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded triangle of its own mesh holding each station.
+
+    n_faces counts every closed triangle containing the station (two or more
+    on shared edges and vertices); face_id is the least, null when none.
+    """
+    st = _stations(spark, data_dir)
+    hits = faces_at_stations(spark, data_dir)
     per_station = hits.groupBy("point_id").agg(
         F.min("face_id").alias("face_id"), F.count("*").alias("n_faces")
     )
@@ -386,3 +386,126 @@ best AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY point_id ORDER
 SELECT b.point_id, b.node_id, b.distance_km, c.time_utc, c.hs, c.tp, c.dp
 FROM best b JOIN current_values c ON c.mesh_id = b.mesh_id AND c.node_id = b.node_id
 """
+
+
+#: Borders between the 16 direction sectors; the first is centred on north.
+SECTOR_BORDERS = [11.25 + 22.5 * k for k in range(16)]
+
+
+def wave_rose(series: DataFrame) -> DataFrame:
+    """How often waves of each height class come from each of 16 directions.
+
+    ``series``: point_id, hs, dp.  Returns point_id, sector, hs_class, n_values and
+    share for every combination that occurs.  ``sector`` k is centred on k * 22.5
+    degrees and holds its lower border; ``hs_class`` c holds heights from c / 2 up to
+    (c + 1) / 2.  Values with a null, infinite or NaN height or direction do not count.
+    Heights beyond any integer class share the class null.
+    """
+    direction = F.pmod("dp", F.lit(360.0))
+    # Comparing with exact borders keeps a direction just below one out of the next sector.
+    passed = F.size(F.filter(F.array(*map(F.lit, SECTOR_BORDERS)), lambda border: border <= direction))
+    counts = (
+        series.where(hindcast_ops.finite(F.col("hs")) & hindcast_ops.finite(F.col("dp")))
+        .groupBy("point_id", (passed % 16).alias("sector"), F.floor(F.col("hs") * 2).try_cast("int").alias("hs_class"))
+        .agg(F.count("*").alias("n_values"))
+    )
+    # One row per sector and class is left of each station.
+    total = F.sum("n_values").over(Window.partitionBy("point_id"))
+    return counts.withColumn("share", F.col("n_values") / total)
+
+
+def station_wave_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wave rose of each station, from the series of its nearest node with values."""
+    return wave_rose(station_series(spark, data_dir))
+
+
+STATION_WAVE_ROSE_SQL = f"""
+WITH series AS ({STATION_SERIES_SQL}),
+classed AS (
+    SELECT point_id, CAST(floor(((dp % 360 + 360) % 360 + 11.25) / 22.5) AS INTEGER) % 16 AS sector,
+           CAST(floor(hs / 0.5) AS INTEGER) AS hs_class
+    FROM series WHERE isfinite(hs) AND isfinite(dp)
+)
+SELECT point_id, sector, hs_class, count(*) AS n_values,
+       count(*) / sum(count(*)) OVER (PARTITION BY point_id) AS share
+FROM classed GROUP BY point_id, sector, hs_class
+"""
+
+
+def corner_weights(hits: DataFrame) -> DataFrame:
+    """Linear weights of a triangle's corners at a point in it: point_id, mesh_id, node_id, weight.
+
+    ``hits``: rows of :func:`faces_at_stations`.  Of several triangles the one with the
+    least face_id counts; they agree on shared edges.  Triangles without area are left out.
+    """
+    px, py, ax, ay, bx, by, cx, cy = [F.col(c) for c in ("lon", "lat", "ax", "ay", "bx", "by", "cx", "cy")]
+    area = orient(ax, ay, bx, by, cx, cy)
+    corners = {
+        "node_a": orient(bx, by, cx, cy, px, py) / area,
+        "node_b": orient(cx, cy, ax, ay, px, py) / area,
+        "node_c": orient(ax, ay, bx, by, px, py) / area,
+    }
+    weights = F.array(
+        *[F.struct(F.col(node).alias("node_id"), weight.alias("weight")) for node, weight in corners.items()]
+    )
+    one = hits.where(area != 0).groupBy("point_id", "mesh_id").agg(F.min_by(weights, "face_id").alias("corners"))
+    return one.select("point_id", "mesh_id", F.inline("corners")).where("weight > 0")
+
+
+def station_waves(
+    spark: SparkSession, data_dir: str, t0: str | None = None, t1: str | None = None
+) -> DataFrame:
+    """Wave height at each station, interpolated between the corners of its triangle.
+
+    One row per station and hour with a usable height at some corner: point_id,
+    time_utc, hs and wet_share.  Corners without a usable height (dry, or not
+    delivered) are left out and the others' weights scaled up; ``wet_share`` is the
+    weight that had values, 1 where nothing was missing.  Stations outside the mesh
+    have no rows.  ``t0 <= time_utc < t1`` limits the hours.
+    """
+    # Read twice below: to pick the corners' deliveries, then to weigh their current values.
+    work_root(spark)
+    corners = corner_weights(faces_at_stations(spark, data_dir)).checkpoint()
+    size = corners.agg(F.sum(spatial.row_bytes(corners))).first()[0] or 0
+    rows = read_table(spark, data_dir, "hindcast_values")
+    if t0 is not None:
+        rows = rows.where(F.col("time_utc") >= utc_instant(t0))
+    if t1 is not None:
+        rows = rows.where(F.col("time_utc") < utc_instant(t1))
+    nodes = spatial.sent_if_small(corners.select("mesh_id", "node_id").distinct(), size)
+    current = hindcast_ops.current_values(rows.join(nodes, ["mesh_id", "node_id"], "left_semi"))
+    return (
+        current.where(hindcast_ops.finite(F.col("hs")))
+        .join(spatial.sent_if_small(corners, size), ["mesh_id", "node_id"])
+        .groupBy("point_id", "time_utc")
+        .agg(F.sum(F.col("weight") * F.col("hs")).alias("weighted"), F.sum("weight").alias("wet_share"))
+        .select("point_id", "time_utc", (F.col("weighted") / F.col("wet_share")).alias("hs"), "wet_share")
+    )
+
+
+STATION_WAVES_SQL = f"""
+WITH {VALID_NODES_CTE}, {LOADED_FACES_CTE}, {CURRENT_HINDCAST_CTE},
+cand AS (
+    SELECT s.point_id, f.*,
+           (f.bx - f.ax) * (f.cy - f.ay) - (f.by_ - f.ay) * (f.cx - f.ax) AS area,
+           (f.cx - f.bx) * (s.lat - f.by_) - (f.cy - f.by_) * (s.lon - f.bx) AS da,
+           (f.ax - f.cx) * (s.lat - f.cy) - (f.ay - f.cy) * (s.lon - f.cx) AS db,
+           (f.bx - f.ax) * (s.lat - f.ay) - (f.by_ - f.ay) * (s.lon - f.ax) AS dc
+    FROM query_points s JOIN loaded_faces f ON f.mesh_id = s.mesh_id
+     AND s.lon BETWEEN f.xmin AND f.xmax AND s.lat BETWEEN f.ymin AND f.ymax
+),
+best AS (
+    SELECT DISTINCT * FROM cand
+    WHERE area <> 0 AND NOT ((da < 0 OR db < 0 OR dc < 0) AND (da > 0 OR db > 0 OR dc > 0))
+    QUALIFY dense_rank() OVER (PARTITION BY point_id, mesh_id ORDER BY face_id) = 1
+),
+corners AS (
+    SELECT point_id, mesh_id, unnest([node_a, node_b, node_c]) AS node_id,
+           unnest([da / area, db / area, dc / area]) AS weight
+    FROM best
+)
+SELECT k.point_id, c.time_utc, sum(k.weight * c.hs) / sum(k.weight) AS hs, sum(k.weight) AS wet_share
+FROM corners k JOIN current_values c USING (mesh_id, node_id)
+WHERE k.weight > 0 AND c.hs IS NOT NULL AND isfinite(c.hs)
+GROUP BY k.point_id, c.time_utc
+"""
