@@ -61,6 +61,17 @@ def test_similar_groups_match_all_pairs(docs, texts, block):
     assert got == groups_by_hand(texts)
 
 
+def test_near_copies_in_many_blocks_need_few_links(spark):
+    rows = [(1, key, 100, 0, [*range(97), *range(1000 * key, 1000 * key + 3)]) for key in range(1, 401)]
+    sets = spark.createDataFrame(rows, "family bigint, key bigint, size int, lead bigint, shingles array<bigint>")
+    links = [(r.src, r.dst) for r in jaccard.class_links(sets, 80, block_shingles=1000).collect()]
+    group = {key: key for key in range(1, 401)}
+    for a, b in links:
+        old, new = group[a], group[b]
+        group = {key: new if g == old else g for key, g in group.items()}
+    assert len(links) == 399 and len(set(group.values())) == 1
+
+
 def test_one_of_similar_stays(docs, texts):
     kept = jaccard.without_similar(docs.unionByName(docs.limit(3)))
     want = [k for k, (_, group) in groups_by_hand(texts).items() if k == group]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import re
 
 import pytest
@@ -72,6 +73,39 @@ def test_values_at_both_ends_and_side_by_side(renewed):
     assert replaced == 5 and first == second and " 12 " in text
 
 
+def remainder(account):
+    number = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97
+
+
+def test_accounts_keep_country_layout_and_check(renewed):
+    accounts = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"]
+    got = renewed(accounts)
+    for old, (new, replaced) in zip(accounts, got, strict=True):
+        assert new != old and replaced == 1 and form(new) == form(old) and new[:2] == old[:2]
+        assert remainder(new) == 1
+    assert got[0][0] == got[1][0].replace(" ", "")
+    assert renewed(["DE88370400440532013000"]) == [("DE88370400440532013000", 0)]
+
+
+def test_social_security_numbers_stay_valid_and_distinct(renewed):
+    parts = itertools.product((1, 123, 665, 667, 899), (1, 99), (1, 9999))
+    numbers = [f"{area:03}-{group:02}-{serial:04}" for area, group, serial in parts]
+    got = [new for new, _ in renewed(numbers)]
+    assert len(set(got)) == len(numbers) and not set(got) & set(numbers)
+    for new in got:
+        assert re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", new)
+    invalid = ["000-12-3456", "666-12-3456", "912-12-3456", "123-00-4567", "123-45-0000"]
+    assert renewed(invalid) == [(n, 0) for n in invalid]
+
+
+def test_dates_without_leading_zeros_and_national_phones(renewed):
+    (short, _), (padded, _), (dotted, _), (phone, _) = renewed(["7/3/2021", "07/03/2021", "7.3.2021", "020 7946 0958"])
+    assert short == "/".join(str(int(part)) for part in padded.split("/")) != "7/3/2021"
+    assert dotted.split(".") == short.split("/")
+    assert form(phone) == "999 9999 9999" and phone != "020 7946 0958"
+
+
 def test_number_permutation_loses_nothing(spark):
     new = pseudonyms.permute_number(F.col("id"), (17, 43), "k", "test")
     assert sorted(r[0] for r in spark.range(17 * 43).select(new).collect()) == list(range(17 * 43))

@@ -1,8 +1,8 @@
 """Replace personal data in texts by format-preserving pseudonyms.
 
-Card numbers, phone numbers, IP addresses, dates, mail addresses and access
-tokens are found by shape and checked (card numbers by their check digit, dates
-by the calendar).  A keyed Feistel network then permutes each within its own
+Card numbers, bank accounts (IBAN), social security numbers, phone numbers, IP
+addresses, dates, mail addresses and access tokens are found by shape and checked
+(cards and accounts by their check digits, dates by the calendar).  A keyed Feistel network then permutes each within its own
 format: equal values get equal pseudonyms in every document, different values
 different ones, and a pseudonym passes the check its value passed.
 """
@@ -28,10 +28,15 @@ _TOKEN = (
     r"[\"']?[ \t]{0,3}[:=][ \t]{0,3}[\"']?[A-Za-z0-9_+/-]{16,}+"
 )
 _ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
-_DATE = r"(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)"
+_DATE = (
+    r"(?:\d{4}-\d{1,2}-\d{1,2}|\d{4}/\d{1,2}/\d{1,2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?!\d)"
+)
+# Area 001 to 899 but 666, group 01 to 99, serial number 0001 to 9999.
+_SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
+_ACCOUNT = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])"
 _PHONE = (
     r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}"
-    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"
+    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|0\d{2,4} \d{3,4} \d{3,4})(?!\d)"
 )
 _CARD = (
     r"(?:\d{13,19}|\d{4} \d{4} \d{4} \d{4}|\d{4}-\d{4}-\d{4}-\d{4}|\d{4} \d{6} \d{5}|\d{4}-\d{6}-\d{5})"
@@ -40,12 +45,15 @@ _CARD = (
 #: Everything that may be personal; each value begins where no letter or digit precedes.
 PERSONAL = (
     rf"(?<![A-Za-z0-9._%+-])(?=[A-Za-z0-9._%+-]){_MAIL}"
-    rf"|(?=[\d+(])(?<![A-Za-z0-9])(?:(?<!\d\.){_ADDRESS}|{_DATE}|{_CARD}|{_PHONE})"
+    rf"|(?=[\d+(])(?<![A-Za-z0-9])(?:(?<!\d\.){_ADDRESS}|{_DATE}|{_SOCIAL}|{_CARD}|{_PHONE})"
+    rf"|(?=[A-Z])(?<![A-Za-z0-9]){_ACCOUNT}"
     rf"|(?=[TtSsPpAa])(?<![A-Za-z0-9]){_TOKEN}"
 )
 
 # Dates from 1900 to 2099: 73,049 days are 17 x 4,297, the sizes of the two halves.
 _FIRST_DAY, _DAY_HALVES = "1900-01-01", (17, 4297)
+# 898 areas with 99 groups each, and the serial numbers of a group.
+_SOCIAL_HALVES = (898 * 99, 9999)
 
 
 def _digest(key: str, kind: str, round_: Column, half: Column) -> Column:
@@ -146,6 +154,42 @@ def _card(value: Column, key: str) -> Column:
     return F.when(F.right(digits, F.lit(1)) == check_digit(payload), with_digits(value, renewed)).otherwise(value)
 
 
+def account_remainder(number: Column) -> Column:
+    """Remainder by 97 of an account number, whose letters count as 10 to 35."""
+
+    def append(rest: Column, c: Column) -> Column:
+        return F.when(c >= "A", rest * 100 + F.ascii(c) - 55).otherwise(rest * 10 + F.ascii(c) - 48) % 97
+
+    return F.aggregate(F.split(number, ""), F.lit(0), append)
+
+
+def _account(value: Column, key: str) -> Column:
+    number = F.replace(value, F.lit(" "))
+    country, own = F.substring(number, 1, 2), F.substring(number, F.lit(5), F.length(number))
+
+    def completed(new: Column) -> Column:
+        check = 98 - account_remainder(F.concat(new, country, F.lit("00")))
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), new)
+
+    renewed = F.transform(F.array(permute_text(own, key, "account")), completed)[0]
+    grouped = F.when(value.contains(" "), F.regexp_replace(renewed, "(.{4})(?=.)", "$1 ")).otherwise(renewed)
+    valid = account_remainder(F.concat(own, F.substring(number, 1, 4))) == 1
+    return F.when(valid, grouped).otherwise(value)
+
+
+def _social(value: Column, key: str) -> Column:
+    area, group, serial = [F.substring(value, at, width).cast("bigint") for at, width in ((1, 3), (5, 2), (8, 4))]
+    place = area - F.when(area > 666, 2).otherwise(1)
+    number = (place * 99 + group - 1) * 9999 + serial - 1
+
+    def written(n: Column) -> Column:
+        new = F.floor(n / (99 * 9999))
+        parts = (new + F.when(new >= 665, 2).otherwise(1), 3), (F.floor(n / 9999) % 99 + 1, 2), (n % 9999 + 1, 4)
+        return F.concat_ws("-", *[F.lpad(part.cast("string"), width, "0") for part, width in parts])
+
+    return F.transform(F.array(permute_number(number, _SOCIAL_HALVES, key, "social")), written)[0]
+
+
 def _phone(value: Column, key: str) -> Column:
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
     rest = F.substring(value, F.length(country) + 1, F.length(value))
@@ -191,7 +235,9 @@ def _date(value: Column, key: str) -> Column:
         .when(~year_first & known("day"), renewed("day"))
         .when(~year_first & known("month"), renewed("month"))
     )
-    return F.coalesce(new, value)
+    # A day or month of one digit shows that the form has no leading zeros.
+    short = value.rlike(r"(?<!\d)\d(?!\d)")
+    return F.coalesce(F.when(short, F.regexp_replace(new, r"(?<!\d)0", "")).otherwise(new), value)
 
 
 def _mail(value: Column, key: str) -> Column:
@@ -210,9 +256,11 @@ def pseudonym(value: Column, key: str) -> Column:
     """Pseudonym of one value found by ``PERSONAL``; values that fail their check stay."""
     return (
         F.when(value.contains("@"), _mail(value, key))
+        .when(value.rlike(f"^{_ACCOUNT}$"), _account(value, key))
         .when(value.rlike("^[A-Za-z]"), _token(value, key))
         .when(value.rlike(f"^{_ADDRESS}$"), _address(value, key))
         .when(value.rlike(f"^{_DATE}$"), _date(value, key))
+        .when(value.rlike(f"^{_SOCIAL}$"), _social(value, key))
         .when(value.rlike(f"^{_CARD}$"), _card(value, key))
         .otherwise(_phone(value, key))
     )
@@ -224,8 +272,8 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     All other columns stay.  Null texts stay null with 0 replaced; texts without
     personal data stay as they are.  Equal rows give equal results.  Slashed
     dates are read day first and, where the calendar has no such day, month
-    first.  Of phone numbers the country code stays, of mail addresses the
-    domain.  The key stands in the query plan, so plans and event logs of the
+    first.  Of phone and account numbers the country code stays, of mail addresses
+    the domain.  The key stands in the query plan, so plans and event logs of the
     job are as secret as the key.
     """
     text = F.col("text")
