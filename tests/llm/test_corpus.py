@@ -284,3 +284,13 @@ def test_empty_tables(spark, docs):
     assert shards.shard_documents(none, 3).count() == 0
     assert mixing.mix_sources(none).count() == 0
     assert language.identify_languages(none, language.fit_language_model(none)).count() == 0
+
+
+def test_chance_phrases_tie_no_families(spark):
+    rng = random.Random(5)
+    # Made-up sets in a ring, each sharing one rare shingle with the next; the last two are near copies.
+    rows = [(key, 100, [key, (key + 1) % 40, *range(1000 * key + 1000, 1000 * key + 1019)]) for key in range(40)]
+    rare = [rng.randrange(10**6, 10**7) for _ in range(21)]
+    rows += [(100, 100, rare), (101, 100, [*rare[:20], 99])]
+    classes = spark.createDataFrame(rows, "key bigint, size bigint, rare array<bigint>")
+    assert [tuple(r) for r in jaccard.family_edges(classes, 80).collect()] == [(100, 101)]
