@@ -128,6 +128,20 @@ def _data_files(folder):
     return found
 
 
+def test_unknown_nodes_are_found_without_exchanging_deliveries(spark):
+    rows = spark.createDataFrame([(1, 1, 0.5), (1, 9, 1.5), (1, 9, 1.5), (2, None, 2.5)], "mesh_id long, node_id int, hs double")
+    nodes = spark.createDataFrame([(1, 1), (2, 9)], "mesh_id long, node_id int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = hindcast.unknown_node_rows(rows, nodes)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(found) == rows_of(rows.where("node_id is null or node_id = 9"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_merge_replaces_only_the_months_it_touches(spark, sf_small):
     rows = read_table(spark, sf_small, "hindcast_values")
     table = new_folder(spark, "hindcast_months")

@@ -22,12 +22,14 @@ from tidemesh.operators import hindcast as hc
 from tidemesh.operators import nodes as node_ops
 from tidemesh.plans.common import CURRENT_HINDCAST_CTE, VALID_NODES_CTE, sql_isnan, staged_nodes
 from tidemesh.plans.range_queries import box_join
-from tidemesh.session import new_folder
+from tidemesh.session import new_folder, work_root
 from tidemesh.sources import sinks
 from tidemesh.sources.tables import SCHEMAS, read_table
 
 _D = DEFAULT_BOX
 KEY = hc.KEY
+# Unknown nodes that are sent to every task; more are joined by an exchange.
+SENT_NODES = 500_000
 
 
 def _usable_sql(c: str) -> str:
@@ -45,8 +47,19 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_node_rows(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Delivered rows whose (mesh_id, node_id) is not a staged node."""
-    return rows.join(node_ops.known_node_keys(nodes), ["mesh_id", "node_id"], "left_anti")
+    """Delivered rows whose (mesh_id, node_id) is not a staged node.
+
+    The unknown nodes are found first, among the distinct ones.  They are few as a rule
+    and then go to every task, so that the deliveries are not exchanged.
+    """
+    work_root(rows.sparkSession)
+    named = rows.select("mesh_id", "node_id").distinct()
+    unknown = named.join(node_ops.known_node_keys(nodes), ["mesh_id", "node_id"], "left_anti")
+    unknown = unknown.select(F.col("mesh_id").alias("unknown_mesh"), F.col("node_id").alias("unknown_node")).checkpoint()
+    if unknown.count() <= SENT_NODES:
+        unknown = F.broadcast(unknown)
+    same = F.col("mesh_id").eqNullSafe(F.col("unknown_mesh")) & F.col("node_id").eqNullSafe(F.col("unknown_node"))
+    return rows.join(unknown, same, "left_semi")
 
 
 def with_time_folders(df: DataFrame) -> DataFrame:
@@ -64,14 +77,17 @@ def merge_deliveries(
     replaced, so a delivery of new hours or a correction of one period
     rewrites those months, not the years around them.  The merged months
     are first written to a staging folder so the replace never reads the
-    folder it overwrites.  Merging the same or older rows again leaves the
-    table unchanged.  A ``staging_dir`` that already holds a finished merge
+    folder it overwrites; a table that does not exist yet is written at
+    once.  Merging the same or older rows again leaves the table unchanged.  A ``staging_dir`` that already holds a finished merge
     (a replayed batch) is reused instead of recomputed, so a stop between
     the two writes loses nothing.
     """
     if staging_dir is not None and sinks.path_exists(spark, staging_dir + "/_SUCCESS"):
-        staged = spark.read.schema(TABLE_SCHEMA).parquet(staging_dir)
-        sinks.write_time_clustered(staged, table_dir, only_written_partitions=True)
+        sinks.replace_time_folders(spark.read.schema(TABLE_SCHEMA).parquet(staging_dir), table_dir)
+        return
+    if not sinks.path_exists(spark, table_dir):
+        if not new_rows.isEmpty():
+            sinks.write_time_clustered(with_time_folders(hc.current_values(new_rows)), table_dir)
         return
     new_rows = with_time_folders(new_rows.select(*hc.COLUMNS))
     month_key = F.col("year") * 100 + F.col("month")
@@ -79,16 +95,13 @@ def merge_deliveries(
     months = sorted(r[0] for r in new_rows.select(month_key).distinct().collect())
     if not months:
         return
-    combined = new_rows
-    if sinks.path_exists(spark, table_dir):
-        # The filter names only folder columns, so it prunes folders.
-        existing = spark.read.schema(TABLE_SCHEMA).parquet(table_dir).where(month_key.isin(months))
-        combined = existing.select(*hc.COLUMNS, "year", "month").unionByName(new_rows)
+    # The filter names only folder columns, so it prunes folders.
+    existing = spark.read.schema(TABLE_SCHEMA).parquet(table_dir).where(month_key.isin(months))
+    combined = existing.select(*hc.COLUMNS, "year", "month").unionByName(new_rows)
     merged = with_time_folders(hc.current_values(combined))
     staging = staging_dir or new_folder(spark, "hindcast_merge_staging")
     sinks.write_time_clustered(merged, staging)
-    staged = spark.read.schema(TABLE_SCHEMA).parquet(staging)
-    sinks.write_time_clustered(staged, table_dir, only_written_partitions=True)
+    sinks.replace_time_folders(spark.read.schema(TABLE_SCHEMA).parquet(staging), table_dir)
 
 
 TABLE_SCHEMA = T.StructType(

@@ -85,18 +85,33 @@ def write_time_clustered(
     timestamps are stored as microsecond instants, whose min/max statistics
     Parquet readers use to skip row groups.
     """
+    # mesh and node break ties, so one crowded hour can still be split
+    # across range partitions
+    clustered = df.repartitionByRange(time_col, "mesh_id", "node_id").sortWithinPartitions(
+        time_col, "mesh_id", "node_id"
+    )
+    _write_folders(clustered, path, partition_cols, only_written_partitions)
+
+
+def replace_time_folders(
+    clustered: DataFrame, path: str, time_col: str = "time_utc", partition_cols: tuple[str, ...] = ("year", "month")
+) -> None:
+    """Replace the folders at ``path`` that a table of :func:`write_time_clustered` holds.
+
+    Its files already keep to few folders each, so they are sorted where they are read.
+    """
+    ordered = clustered.sortWithinPartitions(*partition_cols, time_col, "mesh_id", "node_id")
+    _write_folders(ordered, path, partition_cols, only_written_partitions=True)
+
+
+def _write_folders(df: DataFrame, path: str, partition_cols: tuple[str, ...], only_written_partitions: bool) -> None:
     refuse_self_overwrite(df, path)
     spark = df.sparkSession
     key = "spark.sql.parquet.outputTimestampType"
     before = spark.conf.get(key)
     spark.conf.set(key, "TIMESTAMP_MICROS")
     try:
-        # mesh and node break ties, so one crowded hour can still be split
-        # across range partitions
-        clustered = df.repartitionByRange(time_col, "mesh_id", "node_id").sortWithinPartitions(
-            time_col, "mesh_id", "node_id"
-        )
-        writer = clustered.write.mode("overwrite").partitionBy(*partition_cols)
+        writer = df.write.mode("overwrite").partitionBy(*partition_cols)
         if only_written_partitions:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
