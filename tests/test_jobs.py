@@ -200,6 +200,17 @@ def test_bench_summary_stream_counts_repeats_across_batches_once(spark, sf_small
     assert rows_of(spark.read.schema(jobs.SUMMARY_SCHEMA).parquet(out)) == rows_of(direct)
 
 
+def _batches(progress):
+    return [n for n in os.listdir(os.path.join(_local(progress), "progress", "commits")) if n.isdigit()]
+
+
+def test_small_files_of_runs_share_a_batch(spark, sf_small, tmp_path):
+    src, out, ck = str(tmp_path / "runs"), new_folder(spark, "summary"), new_folder(spark, "summary_ck")
+    _split_files(spark, read_table(spark, sf_small, "bench_runs"), src, 3)
+    jobs.run_bench_summary_stream(spark, src, out, ck)
+    assert len(_batches(ck)) == 1
+
+
 def test_mesh_file_scan_round_trips_arrays(spark, tmp_path):
     folder = tmp_path / "meshes"
     folder.mkdir()

@@ -35,6 +35,9 @@ SUMMARY_SCHEMA = T.StructType(
 )
 SUMMARY_COLUMNS = SUMMARY_SCHEMA.fieldNames()
 
+# Size of the files that one batch takes.
+BATCH_BYTES = 1 << 30
+
 # Side of a wave map's cells in degrees.
 MAP_CELL = 0.25
 MAP_KEY = ["mesh_id", "cell_x", "cell_y", "year", "month"]
@@ -65,9 +68,15 @@ def stream_source(spark: SparkSession, path: str) -> str:
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None) -> DataFrame:
+    """Rows of the files at ``source``, by ``files_per_batch`` or else by BATCH_BYTES at a time.
+
+    Every batch renews what it touches of the history, so many small files share one.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(stream_source(spark, source))
 
 
@@ -190,7 +199,7 @@ def run_bench_summary_stream(
     source: str,
     summary_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep the per-range, per-method timing summary current as runs arrive.
 
