@@ -211,6 +211,16 @@ def test_small_files_of_runs_share_a_batch(spark, sf_small, tmp_path):
     assert len(_batches(ck)) == 1
 
 
+def test_small_deliveries_share_a_batch(spark, sf_small, tmp_path):
+    src, table, ck = str(tmp_path / "deliveries"), new_folder(spark, "stream_table"), new_folder(spark, "stream_ck")
+    rows = read_table(spark, sf_small, "hindcast_values")
+    _split_files(spark, rows, src, 3)
+    jobs.run_hindcast_upsert_stream(spark, src, table, ck)
+    assert len(_batches(ck)) == 1
+    read = spark.read.schema(hindcast.TABLE_SCHEMA).parquet(table).select(*hc.COLUMNS)
+    assert rows_of(read) == rows_of(hc.current_values(rows))
+
+
 def test_mesh_file_scan_round_trips_arrays(spark, tmp_path):
     folder = tmp_path / "meshes"
     folder.mkdir()
