@@ -51,6 +51,16 @@ def test_maps_do_not_depend_on_batches(spark, tmp_path, size, files, backwards):
     assert sorted_rows(jobs.read_wave_maps(spark, maps).collect()) == sorted_rows(WANT)
 
 
+def test_small_deliveries_share_a_batch_and_a_month_one_file(spark, tmp_path):
+    source, maps, progress = (str(tmp_path / n) for n in ("in", "maps", "progress"))
+    nodes = spark.createDataFrame([(m, 1, 114.0 + m, 22.0) for m in range(40)], SCHEMAS["mesh_nodes"])
+    deliver(spark, source, [value(1, at(1), 1.0, 1, mesh=m) for m in range(40)], 10)
+    jobs.run_wave_map_stream(spark, source, nodes, maps, progress)
+    assert [n for n in os.listdir(f"{progress}/progress/commits") if n.isdigit()] == ["0"]
+    assert len([n for n in os.listdir(f"{maps}/year=2001/month=1") if n.endswith(".parquet")]) == 1
+    assert jobs.read_wave_maps(spark, maps).count() == 40
+
+
 def test_a_stop_between_merge_and_maps_is_made_good(spark, tmp_path, monkeypatch):
     source, maps, progress = (str(tmp_path / n) for n in ("in", "maps", "progress"))
     nodes = spark.createDataFrame(NODES, SCHEMAS["mesh_nodes"])

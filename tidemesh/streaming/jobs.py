@@ -125,7 +125,7 @@ def run_wave_map_stream(
     nodes: DataFrame,
     maps_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep monthly wave-height maps current with every delivered batch, then stop.
 
@@ -156,9 +156,9 @@ def run_wave_map_stream(
         )
         # A row without values stands for every month, so that one left empty is replaced too.
         marks = spark.createDataFrame(months, "year int, month int").withColumn("n_values", F.lit(0).cast("bigint"))
-        sinks.replace_table(
-            maps.unionByName(marks, allowMissingColumns=True), maps_dir, ["year", "month"], only_written_partitions=True
-        )
+        # One task writes a month, so that folders do not get a small file from every task.
+        renewed = maps.unionByName(marks, allowMissingColumns=True).repartition("year", "month")
+        sinks.replace_table(renewed, maps_dir, ["year", "month"], only_written_partitions=True)
 
     stream = read_stream(spark, source, "hindcast_values", files_per_batch)
     query = (
